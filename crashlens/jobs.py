@@ -13,6 +13,14 @@ from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
+from crashlens.plans.report import run_report
+from crashlens.sources.csv import (
+    read_answer_table,
+    read_answer_value,
+    write_answer_table,
+    write_answer_value,
+)
+from crashlens.sources.storage import fresh_dir
 from crashlens.sources.tables import CrashTables, load_crash_tables, table_summary
 
 
@@ -204,3 +212,31 @@ def orphan_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crash_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(load_crash_tables(spark, data_dir))
+
+
+# ----------------------------------------------------- report and sinks
+
+
+def crash_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ten answers under a new folder of the shared folder; return their rows."""
+    out = fresh_dir(spark, "crash_report")
+    return run_report(load_crash_tables(spark, data_dir), out)
+
+
+def answer_table_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the body-style answer (labels only) twice in one folder and read it back."""
+    t = _tables(spark, data_dir, "person", "units")
+    labels = A.top_ethnicity_per_body_style(t.person, t.units).select("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID")
+    out = fresh_dir(spark, "answer_table")
+    write_answer_table(labels, out)
+    write_answer_table(labels, out)
+    return read_answer_table(spark, out)
+
+
+def answer_value_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the two-wheeler count twice as a bare value and read it back."""
+    count = A.two_wheeler_count(_tables(spark, data_dir, "units").units)
+    out = fresh_dir(spark, "answer_value")
+    write_answer_value(count, out)
+    write_answer_value(count, out)
+    return read_answer_value(spark, out)
