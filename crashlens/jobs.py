@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crashlens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
+from crashlens.plans import vehicles as V
 from crashlens.plans.report import run_report
+from crashlens.plans.risk import fatality_risk
 from crashlens.sources.csv import (
     read_answer_table,
     read_answer_value,
@@ -240,3 +243,31 @@ def answer_value_write(spark: SparkSession, data_dir: str) -> DataFrame:
     write_answer_value(count, out)
     write_answer_value(count, out)
     return read_answer_value(spark, out)
+
+
+# --------------------------------------------------- estimates and models
+
+
+def approx_distinct_crashes_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    units = _tables(spark, data_dir, "units").units
+    return approx_distinct_per_group(units, "VEH_MAKE_ID", "CRASH_ID", rsd=0.02, out="crashes")
+
+
+def approx_distinct_driver_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    person = _tables(spark, data_dir, "person").person
+    return approx_distinct(person, "DRVR_ZIP", rsd=0.01, out="zips")
+
+
+def approx_make_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
+    units = _tables(spark, data_dir, "units").units
+    return heavy_hitters(units, "VEH_MAKE_ID", min_share=0.01, out="share")
+
+
+def repeat_vehicle_crash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.repeat_vehicle_crash_groups(_tables(spark, data_dir, "units").units)
+
+
+def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the fatality model, store it under the shared folder and score held-out persons."""
+    t = _tables(spark, data_dir, "person", "units")
+    return fatality_risk(t.person, t.units, fresh_dir(spark, "fatality_model"))

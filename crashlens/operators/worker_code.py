@@ -1,0 +1,20 @@
+"""Make Python code that runs inside Spark tasks travel with the task.
+
+Functions handed to ``mapInPandas`` or ``applyInPandasWithState`` are pickled
+on the driver.  By default a function from an importable module is pickled by
+reference, so every Python worker would have to import this package.  Modules
+registered here are pickled by value instead, so the tasks run on executors
+where the package is not installed.  Deployments that ship the package with
+``--py-files`` lose nothing by it.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Pickle the named module's functions by value when Spark sends them to workers."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
