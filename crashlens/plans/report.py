@@ -17,9 +17,11 @@ mid-write, or computed from older inputs, is computed and stored again, and
 any number of stops and restarts ends with the same stored answers as one
 clean run.
 
-The input signature is the row count and an order-independent sum of 64-bit
-row hashes per table, computed by one Spark job over the four tables the
-report reads.
+An answer's input signature is the row count and an order-independent sum of
+64-bit row hashes of each table that answer reads, computed by one Spark job
+over the four tables of the report.  An answer whose tables did not change
+keeps its stored result on resume, which is what lets a refresh after new
+rows arrive recompute only the answers those rows can change.
 """
 
 from __future__ import annotations
@@ -134,10 +136,25 @@ def answer_rows(tables: CrashTables, names: Iterable[str] = ANSWER_NAMES) -> Dat
     return out
 
 
-def input_signature(tables: CrashTables) -> str:
-    """Row count and order-independent content hash of each table the report reads."""
+# Tables each answer reads.
+ANSWER_INPUTS = {
+    "Analysis1": ("person",),
+    "Analysis2": ("units",),
+    "Analysis3": ("person", "units"),
+    "Analysis4": ("person", "units"),
+    "Analysis5": ("person",),
+    "Analysis6": ("person", "units"),
+    "Analysis7": ("person", "units"),
+    "Analysis8": ("person", "units"),
+    "Analysis9": ("units", "damages"),
+    "Analysis10": ("person", "units", "charges"),
+}
+
+
+def table_signatures(tables: CrashTables, names: Iterable[str] = REPORT_TABLES) -> dict[str, str]:
+    """Per table: row count and order-independent sum of 64-bit row hashes."""
     parts = []
-    for name in REPORT_TABLES:
+    for name in names:
         df = tables.get(name)
         row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
         parts.append(
@@ -150,7 +167,11 @@ def input_signature(tables: CrashTables) -> str:
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return ";".join(f"{r['t']}:{r['rows']}:{r['h']}" for r in union.collect())
+    return {r["t"]: f"{r['t']}:{r['rows']}:{r['h']}" for r in union.collect()}
+
+
+def answer_signature(name: str, signatures: dict[str, str]) -> str:
+    return ";".join(signatures[t] for t in ANSWER_INPUTS[name])
 
 
 def _stored_signature(spark: SparkSession, marker: str) -> str | None:
@@ -193,18 +214,20 @@ def run_report(
     spark = tables.person.sparkSession
     out = out.rstrip("/")
     names = list(names)
-    signature = input_signature(tables)
+    signatures = table_signatures(tables)
+    current = {name: answer_signature(name, signatures) for name in names}
     for name in names:
         marker = f"{out}/_answers/{name}.done"
-        if resume and _stored_signature(spark, marker) == signature:
+        if resume and _stored_signature(spark, marker) == current[name]:
             continue
-        _store(spark, name, _ANSWERS[name][0](tables), out, signature)
+        _store(spark, name, _ANSWERS[name][0](tables), out, current[name])
         if after_store is not None:
             after_store(name)
     stored = spark.read.schema(ANSWER_SCHEMA + ", inputs string").parquet(
         *[f"{out}/_answers/{name}" for name in names]
     )
-    return stored.filter(F.col("inputs") == signature).select(*ANSWER_COLUMNS)
+    expected = spark.createDataFrame(list(current.items()), "analysis string, inputs string")
+    return stored.join(F.broadcast(expected), ["analysis", "inputs"], "left_semi").select(*ANSWER_COLUMNS)
 
 
 def resume_report(tables: CrashTables, out: str, **kwargs) -> DataFrame:
