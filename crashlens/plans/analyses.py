@@ -319,3 +319,15 @@ GROUP BY VEH_MAKE_ID
 TOP_MAKES_SPEEDING_SQL = f"""
 SELECT * FROM ({SPEEDING_TRIPLES_PER_MAKE_SQL}) ORDER BY n DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 """
+
+BODY_STYLE_ETHNICITY_LABELS_SQL = f"""
+SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM ({TOP_ETHNICITY_PER_BODY_STYLE_SQL})
+"""
+
+TWO_WHEELER_COUNT_TEXT_SQL = f"""
+SELECT CAST(n AS VARCHAR) AS value FROM ({TWO_WHEELER_COUNT_SQL})
+"""
+
+MAKE_FREQUENCY_SQL = """
+SELECT VEH_MAKE_ID, count(*) AS n FROM units GROUP BY VEH_MAKE_ID
+"""

@@ -233,3 +233,35 @@ def run_report(
 def resume_report(tables: CrashTables, out: str, **kwargs) -> DataFrame:
     """Finish the report in ``out`` after a stop, computing only what is missing or stale."""
     return run_report(tables, out, resume=True, **kwargs)
+
+
+def _value_sql(name: str, sql: str) -> str:
+    return (
+        f"SELECT '{name}' AS analysis, CAST(1 AS INTEGER) AS place, CAST(NULL AS VARCHAR) AS label, "
+        f"CAST(NULL AS VARCHAR) AS label2, CAST(n AS BIGINT) AS n FROM ({sql})"
+    )
+
+
+def _ranked_sql(name: str, sql: str, key: str) -> str:
+    return (
+        f"SELECT '{name}', CAST(row_number() OVER (ORDER BY n DESC, {key} ASC NULLS LAST) AS INTEGER), "
+        f"{key}, CAST(NULL AS VARCHAR), CAST(n AS BIGINT) FROM ({sql})"
+    )
+
+
+REPORT_ROWS_SQL = "\nUNION ALL\n".join(
+    [
+        _value_sql("Analysis1", A.MALE_FATALITY_CRASH_COUNT_SQL),
+        _value_sql("Analysis2", A.TWO_WHEELER_COUNT_SQL),
+        _ranked_sql("Analysis3", A.TOP_MAKES_FATAL_NO_AIRBAG_SQL, "VEH_MAKE_ID"),
+        _value_sql("Analysis4", A.LICENSED_HIT_AND_RUN_COUNT_SQL),
+        _ranked_sql("Analysis5", A.TOP_STATE_NON_FEMALE_SQL, "DRVR_LIC_STATE_ID"),
+        f"SELECT 'Analysis6', place, VEH_MAKE_ID, CAST(NULL AS VARCHAR), n FROM ({A.INJURY_MAKES_RANK_BAND_SQL})",
+        "SELECT 'Analysis7', CAST(row_number() OVER (ORDER BY VEH_BODY_STYL_ID ASC NULLS LAST, "
+        "PRSN_ETHNICITY_ID ASC NULLS LAST) AS INTEGER), VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID, n "
+        f"FROM ({A.TOP_ETHNICITY_PER_BODY_STYLE_SQL})",
+        _ranked_sql("Analysis8", A.TOP_ZIPS_ALCOHOL_SQL, "DRVR_ZIP"),
+        _value_sql("Analysis9", A.INSURED_SEVERE_NO_PROPERTY_COUNT_SQL),
+        _ranked_sql("Analysis10", A.TOP_MAKES_SPEEDING_SQL, "VEH_MAKE_ID"),
+    ]
+)

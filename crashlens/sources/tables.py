@@ -160,3 +160,11 @@ def table_summary(tables: CrashTables) -> DataFrame:
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+TABLE_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS row_count, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{name}') "
+    "AS column_count"
+    for name in TABLE_NAMES
+)
