@@ -63,9 +63,9 @@ def spark(scratch: str):
 
 @pytest.fixture()
 def fresh(scratch: str):
-    """A new folder for one test's output."""
+    """A new, not yet existing folder path for one test's output."""
 
     def make(name: str) -> str:
-        return tempfile.mkdtemp(prefix=f"{name}-", dir=scratch)
+        return str(Path(tempfile.mkdtemp(prefix=f"{name}-", dir=scratch)) / "out")
 
     return make
