@@ -213,6 +213,15 @@ def orphan_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.orphan_person_rows(t.person, t.units)
 
 
+def repeated_person_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.repeated_person_rows(_tables(spark, data_dir, "person").person)
+
+
+def orphan_charge_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "charges", "person")
+    return C.orphan_charge_rows(t.charges, t.person)
+
+
 def crash_dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_summary(load_crash_tables(spark, data_dir))
 

@@ -36,3 +36,29 @@ ORPHAN_PERSON_ROWS_SQL = """
 SELECT CRASH_ID, UNIT_NBR, PRSN_NBR FROM person p
 WHERE NOT EXISTS (SELECT 1 FROM units u WHERE u.CRASH_ID = p.CRASH_ID AND u.UNIT_NBR = p.UNIT_NBR)
 """
+
+
+def repeated_person_rows(person: DataFrame) -> DataFrame:
+    """Person rows delivered more than once: their key and number of copies."""
+    grouped = person.groupBy(*person.columns).agg(F.count(F.lit(1)).alias("copies"))
+    return grouped.filter(F.col("copies") >= 2).select("CRASH_ID", "UNIT_NBR", "PRSN_NBR", "copies")
+
+
+REPEATED_PERSON_ROWS_SQL = """
+SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, copies FROM (SELECT *, count(*) AS copies FROM person GROUP BY ALL)
+WHERE copies >= 2
+"""
+
+
+def orphan_charge_rows(charges: DataFrame, person: DataFrame) -> DataFrame:
+    """Charges rows (repeats kept) whose (CRASH_ID, UNIT_NBR, PRSN_NBR) names no person row."""
+    return drop_matching(charges, person, ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]).select(
+        "CRASH_ID", "UNIT_NBR", "PRSN_NBR", "CHARGE"
+    )
+
+
+ORPHAN_CHARGE_ROWS_SQL = """
+SELECT CRASH_ID, UNIT_NBR, PRSN_NBR, CHARGE FROM charges c
+WHERE NOT EXISTS (SELECT 1 FROM person p WHERE p.CRASH_ID = c.CRASH_ID AND p.UNIT_NBR = c.UNIT_NBR
+                  AND p.PRSN_NBR = c.PRSN_NBR)
+"""

@@ -91,6 +91,8 @@ CASES = {
     "make_measures": (lambda t: PR.make_measures(t.person, t.units, t.charges), PR.MAKE_MEASURES_SQL),
     "repeated_unit_rows": (lambda t: C.repeated_unit_rows(t.units), C.REPEATED_UNIT_ROWS_SQL),
     "orphan_person_rows": (lambda t: C.orphan_person_rows(t.person, t.units), C.ORPHAN_PERSON_ROWS_SQL),
+    "repeated_person_rows": (lambda t: C.repeated_person_rows(t.person), C.REPEATED_PERSON_ROWS_SQL),
+    "orphan_charge_rows": (lambda t: C.orphan_charge_rows(t.charges, t.person), C.ORPHAN_CHARGE_ROWS_SQL),
     "crash_dataset_load": (table_summary, TABLE_SUMMARY_SQL),
     "repeat_vehicle_crash_groups": (lambda t: repeat_vehicle_crash_groups(t.units), REPEAT_VEHICLE_CRASH_GROUPS_SQL),
 }
