@@ -7,7 +7,9 @@ hash partitioning on the key is reused by the sort-merge join, so the dedupe
 adds no exchange.  When the key set turns out small at run time, adaptive
 execution switches the join to a broadcast; when one key holds a large share
 of the left side, adaptive skew handling splits that partition (left semi and
-left anti joins allow splitting the left side).  No size is assumed up front.
+left anti joins allow splitting the left side).  For a selective key set over
+a large left table, Spark's runtime bloom filter prunes left rows before the
+shuffle.  No size is assumed up front and nothing is broadcast by hint.
 """
 
 from __future__ import annotations
