@@ -172,28 +172,50 @@ GROUP BY CRASH_ID
 # -------------------------------------------------------------- make measures
 
 
-def make_measures(person: DataFrame, units: DataFrame, charges: DataFrame) -> DataFrame:
+def make_measures(
+    person: DataFrame, units: DataFrame, charges: DataFrame, states: int = 25, colours: int = 10
+) -> DataFrame:
     """Per make of units: the three make counts of the report, before any top-k cut.
 
-    The measures and the list of makes are unioned and summed per make in one
-    aggregate, which keeps the null make as a group without null-safe joins.
+    One pass per table.  Units are counted per (crash, make) as cars, as
+    complete rows and as rows of a top colour; persons per crash as killed
+    drivers without airbag, injured persons and licensed persons of a top
+    state; charges per crash as speeding charges.  A make's measures are then
+    sums over its crashes: cars of fatal crashes, complete rows of injury
+    crashes and coloured rows x speeding charges x licensed persons.  The
+    top-k colour and state lists are bounded by k and broadcast; the null make
+    is a group of its own.
     """
-    zero = F.lit(0).cast("bigint")
-    makes = units.select("VEH_MAKE_ID", zero.alias("f"), zero.alias("i"), zero.alias("s"))
-    fatal = frequency(A.fatal_no_airbag_car_rows(person, units), "VEH_MAKE_ID").select(
-        "VEH_MAKE_ID", F.col("n").alias("f"), zero.alias("i"), zero.alias("s")
-    )
-    injury = A.injury_make_counts(person, units).select(
-        "VEH_MAKE_ID", zero.alias("f"), F.col("n").alias("i"), zero.alias("s")
+    top_colours = R.top_vehicle_colours(units, colours).select("VEH_COLOR_ID", F.lit(True).alias("_top_colour"))
+    top_states = R.top_licence_states(person, states).select("DRVR_LIC_STATE_ID", F.lit(True).alias("_top_state"))
+    unit_counts = (
+        units.join(F.broadcast(top_colours), "VEH_COLOR_ID", "left")
+        .groupBy("CRASH_ID", "VEH_MAKE_ID")
+        .agg(
+            count_where(P.is_car()).alias("cars"),
+            count_where(R.has_no_nulls(units)).alias("complete"),
+            count_where(F.col("_top_colour")).alias("coloured"),
+        )
     )
-    speeding = A.speeding_triples_per_make(person, units, charges).select(
-        "VEH_MAKE_ID", zero.alias("f"), zero.alias("i"), F.col("n").alias("s")
+    person_counts = (
+        person.join(F.broadcast(top_states), "DRVR_LIC_STATE_ID", "left")
+        .groupBy("CRASH_ID")
+        .agg(
+            count_where(P.is_killed_driver_without_airbag()).alias("fatal"),
+            count_where(P.is_injury()).alias("injured"),
+            count_where(P.holds_valid_licence() & F.col("_top_state")).alias("licensed"),
+        )
     )
-    combined = makes.unionByName(fatal).unionByName(injury).unionByName(speeding)
-    return combined.groupBy("VEH_MAKE_ID").agg(
-        F.sum("f").alias("fatal_no_airbag_cars"),
-        F.sum("i").alias("injury_units"),
-        F.sum("s").alias("speeding_triples"),
+    speeding = charges.filter(P.is_speeding_charge()).groupBy("CRASH_ID").agg(F.count(F.lit(1)).alias("speeding"))
+    crash_counts = person_counts.join(speeding, "CRASH_ID", "full")
+    joined = unit_counts.join(crash_counts, "CRASH_ID", "left")
+    zero = F.lit(0).cast("bigint")
+    return joined.groupBy("VEH_MAKE_ID").agg(
+        F.sum(F.when(F.col("fatal") > 0, F.col("cars")).otherwise(zero)).alias("fatal_no_airbag_cars"),
+        F.sum(F.when(F.col("injured") > 0, F.col("complete")).otherwise(zero)).alias("injury_units"),
+        F.sum(
+            F.col("coloured") * F.coalesce(F.col("speeding"), zero) * F.coalesce(F.col("licensed"), zero)
+        ).alias("speeding_triples"),
     )
 
 

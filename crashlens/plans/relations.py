@@ -8,7 +8,9 @@ names) that states what it returns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.functions import predicates as P
@@ -30,6 +32,18 @@ WHERE VEH_BODY_STYL_ID IN ('PASSENGER CAR, 4-DOOR', 'PASSENGER CAR, 2-DOOR', 'SP
 """
 
 
+def has_no_nulls(df: DataFrame) -> Column:
+    """True for rows with a value in every column (NaN counts as missing, as in ``dropna``)."""
+    checks = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        check = value.isNotNull()
+        if field.dataType.simpleString() in ("float", "double"):
+            check = check & ~F.isnan(value)
+        checks.append(check)
+    return reduce(lambda a, b: a & b, checks, F.lit(True))
+
+
 def complete_rows(units: DataFrame) -> DataFrame:
     """Units rows with a value in every column of the table (all columns read)."""
     return units.dropna(how="any")

@@ -27,8 +27,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable; set a folder only if none is set."""
-    sc = spark.sparkContext
+    """Make ``DataFrame.checkpoint()`` usable; set a folder only if none is set.
+
+    A Spark Connect session has no SparkContext on the client; there the
+    server's ``spark.checkpoint.dir`` applies as configured.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return shared_dir(spark)
     current = sc.getCheckpointDir()
     if current:
         return current
