@@ -27,6 +27,7 @@ rows arrive recompute only the answers those rows can change.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,25 +205,45 @@ def run_report(
     resume: bool = False,
     names: Iterable[str] = ANSWER_NAMES,
     after_store: Callable[[str], None] | None = None,
+    parallel: int = 8,
 ) -> DataFrame:
     """Compute and store the named answers under ``out``; return their rows.
 
     With ``resume`` an answer whose marker matches the current inputs is kept
-    as stored and not computed again.  ``after_store`` is called with each
-    answer's name once it is stored.
+    as stored and not computed again.  Up to ``parallel`` answers run at once:
+    each is its own Spark job, so their stages share the cluster instead of
+    queueing behind one another.  ``after_store`` is called with each
+    answer's name once it is stored; an exception from it (or from any
+    answer) stops the run after the answers already in flight.
     """
     spark = tables.person.sparkSession
     out = out.rstrip("/")
     names = list(names)
     signatures = table_signatures(tables)
     current = {name: answer_signature(name, signatures) for name in names}
-    for name in names:
-        marker = f"{out}/_answers/{name}.done"
-        if resume and _stored_signature(spark, marker) == current[name]:
-            continue
+    pending = [
+        name
+        for name in names
+        if not (resume and _stored_signature(spark, f"{out}/_answers/{name}.done") == current[name])
+    ]
+
+    def compute(name: str) -> str:
         _store(spark, name, _ANSWERS[name][0](tables), out, current[name])
-        if after_store is not None:
-            after_store(name)
+        return name
+
+    if parallel <= 1:
+        for name in pending:
+            compute(name)
+            if after_store is not None:
+                after_store(name)
+    else:
+        pool = ThreadPoolExecutor(max_workers=parallel)
+        try:
+            for done in pool.map(compute, pending):
+                if after_store is not None:
+                    after_store(done)
+        finally:
+            pool.shutdown(wait=True, cancel_futures=True)
     stored = spark.read.schema(ANSWER_SCHEMA + ", inputs string").parquet(
         *[f"{out}/_answers/{name}" for name in names]
     )

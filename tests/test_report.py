@@ -60,9 +60,9 @@ def test_resume_after_stops_and_older_inputs_equals_clean_run(spark, tables, cle
             raise _Stop
 
     with pytest.raises(_Stop):
-        run_report(tables, out, after_store=stop_after)
+        run_report(tables, out, after_store=stop_after, parallel=1)
     computed = []
-    rows = resume_report(tables, out, after_store=computed.append)
+    rows = resume_report(tables, out, after_store=computed.append, parallel=1)
     assert sorted_rows(rows) == clean[1]
     # Analysis5 reads only person, which the older run did not change, so its
     # stored answer is still current; the rest after the stop are recomputed.
@@ -79,3 +79,8 @@ def test_resume_recomputes_only_answers_whose_tables_changed(spark, tables, scra
     computed = []
     resume_report(changed, out, after_store=computed.append)
     assert computed == ["Analysis9"]
+
+
+def test_parallel_and_sequential_runs_store_the_same_answers(spark, tables, clean, scratch):
+    rows = run_report(tables, f"{scratch}/report_sequential", parallel=1)
+    assert sorted_rows(rows) == clean[1]
