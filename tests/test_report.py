@@ -84,3 +84,13 @@ def test_resume_recomputes_only_answers_whose_tables_changed(spark, tables, scra
 def test_parallel_and_sequential_runs_store_the_same_answers(spark, tables, clean, scratch):
     rows = run_report(tables, f"{scratch}/report_sequential", parallel=1)
     assert sorted_rows(rows) == clean[1]
+
+
+def test_command_line_stores_the_report(spark, sf0001, fresh, capsys):
+    from crashlens.cli import main
+
+    out = fresh("cli_report")
+    assert main(["--input", sf0001, "--output", out, "--parallel", "2"]) == 0
+    printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
+    assert {line[0] for line in printed} == set(ANSWER_NAMES)
+    assert read_answer_value(spark, f"{out}/Analysis2").count() == 1
