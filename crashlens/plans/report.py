@@ -92,45 +92,50 @@ def _style_rows(name: str, df: DataFrame) -> DataFrame:
 # How each answer is computed and which header its stored labels carry
 # (None for single values).
 _ANSWERS: dict[str, tuple[Callable[[CrashTables], DataFrame], tuple[str, ...] | None]] = {
-    "Analysis1": (lambda t: _value_rows("Analysis1", A.male_fatality_crash_count(t.person)), None),
-    "Analysis2": (lambda t: _value_rows("Analysis2", A.two_wheeler_count(t.units)), None),
-    "Analysis3": (
-        lambda t: _ranked_rows("Analysis3", A.top_makes_fatal_no_airbag(t.person, t.units), "VEH_MAKE_ID"),
-        ("VEH_MAKE_ID",),
-    ),
-    "Analysis4": (lambda t: _value_rows("Analysis4", A.licensed_hit_and_run_count(t.person, t.units)), None),
-    "Analysis5": (
-        lambda t: _ranked_rows("Analysis5", A.top_state_non_female(t.person), "DRVR_LIC_STATE_ID"),
-        ("DRVR_LIC_STATE_ID",),
-    ),
-    "Analysis6": (
-        lambda t: _band_rows("Analysis6", A.injury_makes_rank_band(t.person, t.units)),
-        ("VEH_MAKE_ID",),
-    ),
+    "Analysis1": (lambda t: A.male_fatality_crash_count(t.person), None),
+    "Analysis2": (lambda t: A.two_wheeler_count(t.units), None),
+    "Analysis3": (lambda t: A.top_makes_fatal_no_airbag(t.person, t.units), ("VEH_MAKE_ID",)),
+    "Analysis4": (lambda t: A.licensed_hit_and_run_count(t.person, t.units), None),
+    "Analysis5": (lambda t: A.top_state_non_female(t.person), ("DRVR_LIC_STATE_ID",)),
+    "Analysis6": (lambda t: A.injury_makes_rank_band(t.person, t.units), ("VEH_MAKE_ID",)),
     "Analysis7": (
-        lambda t: _style_rows("Analysis7", A.top_ethnicity_per_body_style(t.person, t.units)),
+        lambda t: A.top_ethnicity_per_body_style(t.person, t.units),
         ("VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"),
     ),
-    "Analysis8": (
-        lambda t: _ranked_rows("Analysis8", A.top_zips_alcohol(t.person, t.units), "DRVR_ZIP"),
-        ("DRVR_ZIP",),
-    ),
-    "Analysis9": (
-        lambda t: _value_rows("Analysis9", A.insured_severe_no_property_count(t.units, t.damages)),
-        None,
-    ),
-    "Analysis10": (
-        lambda t: _ranked_rows("Analysis10", A.top_makes_speeding(t.person, t.units, t.charges), "VEH_MAKE_ID"),
-        ("VEH_MAKE_ID",),
-    ),
+    "Analysis8": (lambda t: A.top_zips_alcohol(t.person, t.units), ("DRVR_ZIP",)),
+    "Analysis9": (lambda t: A.insured_severe_no_property_count(t.units, t.damages), None),
+    "Analysis10": (lambda t: A.top_makes_speeding(t.person, t.units, t.charges), ("VEH_MAKE_ID",)),
 }
 
 ANSWER_NAMES = tuple(_ANSWERS)
 
+# Label column of each ranked answer.
+_RANKED_KEYS = {
+    "Analysis3": "VEH_MAKE_ID",
+    "Analysis5": "DRVR_LIC_STATE_ID",
+    "Analysis8": "DRVR_ZIP",
+    "Analysis10": "VEH_MAKE_ID",
+}
+
+
+def as_answer_rows(name: str, answer: DataFrame) -> DataFrame:
+    """An analysis result as report rows: analysis, place, label, label2, n."""
+    if name == "Analysis6":
+        return _band_rows(name, answer)
+    if name == "Analysis7":
+        return _style_rows(name, answer)
+    if name in _RANKED_KEYS:
+        return _ranked_rows(name, answer, _RANKED_KEYS[name])
+    return _value_rows(name, answer)
+
+
+def compute_answer(name: str, tables: CrashTables) -> DataFrame:
+    return as_answer_rows(name, _ANSWERS[name][0](tables))
+
 
 def answer_rows(tables: CrashTables, names: Iterable[str] = ANSWER_NAMES) -> DataFrame:
     """The rows of the named answers as one lazy DataFrame (nothing stored)."""
-    parts = [_ANSWERS[name][0](tables) for name in names]
+    parts = [compute_answer(name, tables) for name in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -199,47 +204,46 @@ def _store(spark: SparkSession, name: str, rows: DataFrame, out: str, signature:
     )
 
 
-def run_report(
-    tables: CrashTables,
+def store_answers(
+    spark: SparkSession,
     out: str,
+    compute: Callable[[str], DataFrame],
+    signatures: dict[str, str],
     resume: bool = False,
-    names: Iterable[str] = ANSWER_NAMES,
     after_store: Callable[[str], None] | None = None,
     parallel: int = 8,
 ) -> DataFrame:
-    """Compute and store the named answers under ``out``; return their rows.
-
-    With ``resume`` an answer whose marker matches the current inputs is kept
-    as stored and not computed again.  Up to ``parallel`` answers run at once:
-    each is its own Spark job, so their stages share the cluster instead of
-    queueing behind one another.  ``after_store`` is called with each
-    answer's name once it is stored; an exception from it (or from any
+    """Store the answers named in ``signatures`` under ``out``; return their rows.
+
+    ``compute`` gives an answer's rows; ``signatures`` identify the inputs
+    each answer is computed from.  With ``resume`` an answer whose marker
+    matches its signature is kept as stored.  Up to ``parallel`` answers run
+    at once: each is its own Spark job, so their stages share the cluster
+    instead of queueing behind one another.  ``after_store`` is called with
+    each answer's name once it is stored; an exception from it (or from any
     answer) stops the run after the answers already in flight.
     """
-    spark = tables.person.sparkSession
     out = out.rstrip("/")
-    names = list(names)
-    signatures = table_signatures(tables)
-    current = {name: answer_signature(name, signatures) for name in names}
+    names = list(signatures)
     pending = [
         name
         for name in names
-        if not (resume and _stored_signature(spark, f"{out}/_answers/{name}.done") == current[name])
+        if not (resume and _stored_signature(spark, f"{out}/_answers/{name}.done") == signatures[name])
     ]
 
-    def compute(name: str) -> str:
-        _store(spark, name, _ANSWERS[name][0](tables), out, current[name])
+    def run(name: str) -> str:
+        _store(spark, name, compute(name), out, signatures[name])
         return name
 
     if parallel <= 1:
         for name in pending:
-            compute(name)
+            run(name)
             if after_store is not None:
                 after_store(name)
     else:
         pool = ThreadPoolExecutor(max_workers=parallel)
         try:
-            for done in pool.map(compute, pending):
+            for done in pool.map(run, pending):
                 if after_store is not None:
                     after_store(done)
         finally:
@@ -247,10 +251,37 @@ def run_report(
     stored = spark.read.schema(ANSWER_SCHEMA + ", inputs string").parquet(
         *[f"{out}/_answers/{name}" for name in names]
     )
-    expected = spark.createDataFrame(list(current.items()), "analysis string, inputs string")
+    expected = spark.createDataFrame(list(signatures.items()), "analysis string, inputs string")
     return stored.join(F.broadcast(expected), ["analysis", "inputs"], "left_semi").select(*ANSWER_COLUMNS)
 
 
+def run_report(
+    tables: CrashTables,
+    out: str,
+    resume: bool = False,
+    names: Iterable[str] = ANSWER_NAMES,
+    after_store: Callable[[str], None] | None = None,
+    parallel: int = 8,
+) -> DataFrame:
+    """Compute and store the named answers under ``out``; return their rows.
+
+    With ``resume`` an answer whose stored signature matches the current
+    content of the tables it reads is kept and not computed again.
+    """
+    spark = tables.person.sparkSession
+    signatures = table_signatures(tables)
+    current = {name: answer_signature(name, signatures) for name in names}
+    return store_answers(
+        spark,
+        out,
+        lambda name: compute_answer(name, tables),
+        current,
+        resume=resume,
+        after_store=after_store,
+        parallel=parallel,
+    )
+
+
 def resume_report(tables: CrashTables, out: str, **kwargs) -> DataFrame:
     """Finish the report in ``out`` after a stop, computing only what is missing or stale."""
     return run_report(tables, out, resume=True, **kwargs)

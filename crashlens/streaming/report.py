@@ -1,19 +1,20 @@
 """Keep the crash report current while crash rows keep arriving.
 
-A refresh cycle has two steps:
+The report's answers are functions of additive per-crash summaries
+(``crashlens.plans.summaries``): counts per (crash, label) of units, persons,
+charges and damages.  Each summary is maintained by a Structured Streaming
+aggregation over its table's stream.  The aggregation's state holds the
+running count per key, so each micro-batch touches only the keys its rows
+belong to, and every epoch writes the keys it changed to a change log
+(``crashlens.streaming.store``).  A refresh then reads the current count per
+key and derives the ten answers from them, storing each answer whole with
+the same stored form as the batch report.
 
-1. Land: every table's arriving rows are appended to a landed table by a
-   Structured Streaming query with the file sink.  The sink's commit log and
-   the query checkpoint make each row land exactly once across stops and
-   restarts, and readers of the landed table see only committed files.
-2. Report: the resumable report (``crashlens.plans.report``) runs over the
-   landed tables.  Each answer is recomputed only when a table it reads has
-   changed since its stored result, and each answer is replaced whole.
-
-No lateness bound is applied: rows of a crash may arrive in any order and in
-any cycle, and the answers after the last cycle equal the batch report over
-all rows.  A scheduler runs ``refresh_report`` as often as the answers should
-move; a cycle cut short is simply run again.
+No watermark is set: a crash's rows may arrive in any order and at any time,
+so no row may be dropped as late, and the state holds one entry per (crash,
+label) key.  For many crashes run the session with the RocksDB state store
+provider.  Restarts continue from the query checkpoints; a replayed epoch
+overwrites its own change-log folder, so no row counts twice.
 """
 
 from __future__ import annotations
@@ -21,54 +22,62 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import LongType, StructField, StructType
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
+
+from crashlens.plans.report import REPORT_TABLES, store_answers
+from crashlens.plans.summaries import SUMMARIES, answers_from_summaries
+from crashlens.streaming.store import epoch_writer, latest_epoch, latest_per_key
+
 
-from crashlens.plans.report import REPORT_TABLES, run_report
-from crashlens.sources.tables import TABLE_NAMES, CrashTables, conform_types
+def _summary_store(state: str, name: str) -> str:
+    return f"{state}/summaries/{name}"
 
 
-def land(stream: DataFrame, landed: str, checkpoint: str):
-    """Append the stream's available rows to the landed Parquet table."""
-    return (
-        stream.writeStream.format("parquet")
-        .option("path", landed)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
+def start_summary_streams(
+    streams: Mapping[str, DataFrame], state: str, available_now: bool = True
+) -> list[StreamingQuery]:
+    """Start one streaming aggregation per summary over its table's stream."""
+    queries = []
+    for summary in SUMMARIES:
+        writer = (
+            summary.build(streams[summary.table])
+            .writeStream.outputMode("update")
+            .foreachBatch(epoch_writer(_summary_store(state, summary.name)))
+            .option("checkpointLocation", f"{state}/checkpoints/{summary.name}")
+        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        queries.append(writer.start())
+    return queries
 
 
-def landed_tables(spark: SparkSession, state: str, schemas: Mapping[str, StructType]) -> CrashTables:
-    """The landed tables; a table with no landed rows yet is empty."""
-    tables = {}
-    for name in TABLE_NAMES:
-        schema = schemas.get(name, StructType([StructField("CRASH_ID", LongType())]))
-        try:
-            df = spark.read.parquet(f"{state}/landed/{name}")
-        except AnalysisException:
-            df = spark.createDataFrame([], schema)
-        tables[name] = conform_types(df)
-    return CrashTables(**tables)
+def current_summaries(spark: SparkSession, streams: Mapping[str, DataFrame], state: str) -> dict[str, DataFrame]:
+    """The current count per key of every summary."""
+    current = {}
+    for summary in SUMMARIES:
+        empty = spark.createDataFrame([], streams[summary.table].schema)
+        schema = summary.build(empty).schema
+        current[summary.name] = latest_per_key(spark, _summary_store(state, summary.name), schema, summary.keys)
+    return current
 
 
 def refresh_report(
-    spark: SparkSession, streams: Mapping[str, DataFrame], state: str, out: str
+    spark: SparkSession, streams: Mapping[str, DataFrame], state: str, out: str, parallel: int = 8
 ) -> DataFrame:
-    """Run one cycle: land what has arrived on each stream, then update the answers.
+    """Run one cycle: fold the rows that arrived into the summaries, then update the answers.
 
     ``streams`` maps the report's tables (person, units, charges, damages) to
-    streaming DataFrames; ``state`` holds landed tables and checkpoints.
-    Returns the answer rows as stored.
+    streaming DataFrames; ``state`` holds the summaries and checkpoints.
+    Answers are stored again only when a summary changed since they were
+    stored.  Returns the answer rows as stored.
     """
     state = state.rstrip("/")
     missing = [t for t in REPORT_TABLES if t not in streams]
     if missing:
         raise ValueError(f"no stream for tables: {', '.join(missing)}")
-    queries = [
-        land(streams[name], f"{state}/landed/{name}", f"{state}/checkpoints/{name}") for name in REPORT_TABLES
-    ]
-    for q in queries:
-        q.awaitTermination()
-    schemas = {name: streams[name].schema for name in REPORT_TABLES}
-    return run_report(landed_tables(spark, state, schemas), out, resume=True)
+    for query in start_summary_streams(streams, state):
+        query.awaitTermination()
+    epochs = ";".join(f"{s.name}:{latest_epoch(spark, _summary_store(state, s.name))}" for s in SUMMARIES)
+    answers = answers_from_summaries(current_summaries(spark, streams, state))
+    signatures = {name: epochs for name in answers}
+    return store_answers(spark, out, lambda name: answers[name], signatures, resume=True, parallel=parallel)

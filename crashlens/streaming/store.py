@@ -16,6 +16,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 EPOCH = "epoch"
@@ -30,14 +31,24 @@ def epoch_writer(store: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def _read(spark: SparkSession, store: str, schema: str) -> DataFrame:
+def _read(spark: SparkSession, store: str, schema: str | StructType) -> DataFrame:
     try:
         return spark.read.parquet(store)
     except AnalysisException:
+        if isinstance(schema, StructType):
+            return spark.createDataFrame([], StructType([*schema.fields, StructField(EPOCH, LongType())]))
         return spark.createDataFrame([], f"{schema}, {EPOCH} bigint")
 
 
-def latest_snapshot(spark: SparkSession, store: str, schema: str) -> DataFrame:
+def latest_epoch(spark: SparkSession, store: str) -> int | None:
+    """The most recent epoch written to the store (None before the first)."""
+    try:
+        return spark.read.parquet(store).agg(F.max(EPOCH)).first()[0]
+    except AnalysisException:
+        return None
+
+
+def latest_snapshot(spark: SparkSession, store: str, schema: str | StructType) -> DataFrame:
     """Rows of the most recent epoch (empty, with ``schema``, before any epoch)."""
     df = _read(spark, store, schema)
     last = df.agg(F.max(EPOCH).alias("last")).first()["last"]
@@ -46,7 +57,9 @@ def latest_snapshot(spark: SparkSession, store: str, schema: str) -> DataFrame:
     return df.filter(F.col(EPOCH) == last).drop(EPOCH)
 
 
-def latest_per_key(spark: SparkSession, store: str, schema: str, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(
+    spark: SparkSession, store: str, schema: str | StructType, keys: Sequence[str]
+) -> DataFrame:
     """Per key, the row written by the latest epoch that changed it."""
     df = _read(spark, store, schema)
     values = [c for c in df.columns if c not in keys and c != EPOCH]
