@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.report import REPORT_TABLES, store_answers
 from crashlens.plans.summaries import SUMMARIES, answers_from_summaries
-from crashlens.streaming.store import epoch_writer, latest_epoch, latest_per_key
+from crashlens.streaming.store import compact, epoch_writer, latest_epoch, latest_per_key
 
 
 def _summary_store(state: str, name: str) -> str:
@@ -61,6 +61,13 @@ def current_summaries(spark: SparkSession, streams: Mapping[str, DataFrame], sta
     return current
 
 
+def compact_summaries(spark: SparkSession, streams: Mapping[str, DataFrame], state: str) -> None:
+    """Snapshot every summary's current counts so later reads skip older epochs."""
+    for summary in SUMMARIES:
+        schema = summary.build(spark.createDataFrame([], streams[summary.table].schema)).schema
+        compact(spark, _summary_store(state.rstrip("/"), summary.name), schema, summary.keys)
+
+
 def refresh_report(
     spark: SparkSession, streams: Mapping[str, DataFrame], state: str, out: str, parallel: int = 8
 ) -> DataFrame:

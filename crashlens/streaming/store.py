@@ -8,6 +8,12 @@ attempt instead of adding to it.  Two read views are provided:
 * snapshots: a complete-mode result per epoch; the answer is the latest epoch;
 * change logs: update-mode rows per epoch; the answer holds, per key, the row
   of the latest epoch that changed that key.
+
+A change log grows with every epoch that touches a key.  ``compact`` writes
+the latest row per key up to an epoch as a snapshot beside the log
+(``<store>_compacted/upto=<epoch>``); readers then take the newest snapshot
+plus only the epochs after it, pruning older epoch folders by partition.
+Nothing is deleted.
 """
 
 from __future__ import annotations
@@ -57,11 +63,47 @@ def latest_snapshot(spark: SparkSession, store: str, schema: str | StructType) -
     return df.filter(F.col(EPOCH) == last).drop(EPOCH)
 
 
+UPTO = "upto"
+
+
+def _compacted(store: str) -> str:
+    return f"{store.rstrip('/')}_compacted"
+
+
+def _latest_compaction(spark: SparkSession, store: str) -> int | None:
+    try:
+        return spark.read.parquet(_compacted(store)).agg(F.max(UPTO)).first()[0]
+    except AnalysisException:
+        return None
+
+
 def latest_per_key(
     spark: SparkSession, store: str, schema: str | StructType, keys: Sequence[str]
 ) -> DataFrame:
     """Per key, the row written by the latest epoch that changed it."""
     df = _read(spark, store, schema)
+    upto = _latest_compaction(spark, store)
+    if upto is not None:
+        snapshot = (
+            spark.read.parquet(_compacted(store))
+            .filter(F.col(UPTO) == upto)
+            .drop(UPTO)
+            .withColumn(EPOCH, F.lit(upto).cast(df.schema[EPOCH].dataType))
+        )
+        df = snapshot.unionByName(df.filter(F.col(EPOCH) > upto))
     values = [c for c in df.columns if c not in keys and c != EPOCH]
     latest = F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest")
     return df.groupBy(*keys).agg(latest).select(*keys, "_latest.*")
+
+
+def compact(spark: SparkSession, store: str, schema: str | StructType, keys: Sequence[str]) -> int | None:
+    """Snapshot the latest row per key up to the newest epoch; return that epoch.
+
+    Idempotent: compacting again at the same epoch rewrites the same snapshot.
+    """
+    upto = latest_epoch(spark, store)
+    if upto is None:
+        return None
+    current = latest_per_key(spark, store, schema, keys)
+    current.write.mode("overwrite").parquet(f"{_compacted(store)}/{UPTO}={upto}")
+    return upto

@@ -13,7 +13,7 @@ from crashlens.plans.report import run_report
 from crashlens.sources.tables import load_crash_tables
 from crashlens.streaming import counts
 from crashlens.streaming.ingest import UNITS_COLUMNS, ingested_units, quarantined_lines, start_units_ingest
-from crashlens.streaming.report import refresh_report
+from crashlens.streaming.report import compact_summaries, refresh_report
 from tests.helpers import rows, sorted_rows
 
 
@@ -105,8 +105,30 @@ def test_report_refresh_cycles_end_at_the_batch_report(spark, sf0001, fresh):
     for n in names:
         split[n][0].coalesce(1).write.mode("append").parquet(f"{base}/landing/{n}")
     refresh_report(spark, streams(), f"{base}/state", f"{base}/out")
+    compact_summaries(spark, streams(), f"{base}/state")
     for n in names:
         split[n][1].coalesce(1).write.mode("append").parquet(f"{base}/landing/{n}")
     streamed = refresh_report(spark, streams(), f"{base}/state", f"{base}/out")
     batch = run_report(tables, f"{base}/batch")
     assert sorted_rows(streamed) == sorted_rows(batch)
+
+
+def test_compacted_change_log_reads_the_same_counts(spark, fresh):
+    from crashlens.streaming.store import compact, epoch_writer, latest_per_key
+
+    store = fresh("changelog")
+    write = epoch_writer(store)
+    schema = "k string, n bigint"
+    write(spark.createDataFrame([("a", 1), ("b", 1), (None, 4)], schema), 0)
+    write(spark.createDataFrame([("a", 2)], schema), 1)
+    assert compact(spark, store, schema, ["k"]) == 1
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    expected = [("a", 2), ("b", 5), ("c", 1), (None, 4)]
+    assert sorted_rows(latest_per_key(spark, store, schema, ["k"])) == sorted_rows(
+        spark.createDataFrame(expected, schema)
+    )
+    assert compact(spark, store, schema, ["k"]) == 2
+    assert sorted_rows(latest_per_key(spark, store, schema, ["k"])) == sorted_rows(
+        spark.createDataFrame(expected, schema)
+    )
