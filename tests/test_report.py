@@ -94,3 +94,28 @@ def test_command_line_stores_the_report(spark, sf0001, fresh, capsys):
     printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
     assert {line[0] for line in printed} == set(ANSWER_NAMES)
     assert read_answer_value(spark, f"{out}/Analysis2").count() == 1
+
+
+def test_answers_do_not_depend_on_partitioning_or_row_order(spark, tables):
+    from pyspark.sql import functions as F
+
+    from crashlens.sources.tables import CrashTables
+
+    shuffled = CrashTables(
+        **{
+            name: tables.get(name).repartition(7).orderBy(F.xxhash64(*tables.get(name).columns))
+            for name in tables.__dataclass_fields__
+        }
+    )
+    assert sorted_rows(answer_rows(shuffled)) == sorted_rows(answer_rows(tables))
+
+
+def test_csv_extract_gives_the_same_report(spark, tables, fresh):
+    folder = fresh("csv_extract")
+    exact = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    for name in tables.__dataclass_fields__:
+        tables.get(name).write.options(**exact).csv(f"{folder}/{name}.csv")
+    from_csv = load_crash_tables(spark, folder, fmt="csv")
+    assert from_csv.units.columns == tables.units.columns
+    assert dict(from_csv.person.dtypes)["CRASH_ID"] == "bigint"
+    assert sorted_rows(answer_rows(from_csv)) == sorted_rows(answer_rows(tables))
