@@ -15,6 +15,7 @@ from crashlens.plans import checks as C
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
 from crashlens.plans import vehicles as V
+from crashlens.plans import views as VW
 from crashlens.plans.report import run_report
 from crashlens.plans.risk import fatality_risk
 from crashlens.sources.csv import (
@@ -280,3 +281,92 @@ def fatality_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fatality model, store it under the shared folder and score held-out persons."""
     t = _tables(spark, data_dir, "person", "units")
     return fatality_risk(t.person, t.units, fresh_dir(spark, "fatality_model"))
+
+
+# ---------------------------------------------------------- everyday views
+
+
+def unit_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.unit_makes(_tables(spark, data_dir, "units").units)
+
+
+def units_without_towing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.units_without_towing_text(_tables(spark, data_dir, "units").units)
+
+
+def killed_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.killed_persons(_tables(spark, data_dir, "person").person)
+
+
+def non_female_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.non_female_persons(_tables(spark, data_dir, "person").person)
+
+
+def ordinary_or_commercial_licence_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.ordinary_or_commercial_licence_persons(_tables(spark, data_dir, "person").person)
+
+
+def injured_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.injured_persons(_tables(spark, data_dir, "person").person)
+
+
+def recorded_property_damages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.recorded_property_damages(_tables(spark, data_dir, "damages").damages)
+
+
+def multiple_death_persons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.multiple_death_persons(_tables(spark, data_dir, "person").person)
+
+
+def units_with_damage_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.units_with_damage_level(_tables(spark, data_dir, "units").units)
+
+
+def insured_severe_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.insured_severe_units(_tables(spark, data_dir, "units").units)
+
+
+def units_in_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "units")
+    return VW.units_in_fatal_crashes(t.person, t.units)
+
+
+def damage_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.damage_crashes(_tables(spark, data_dir, "damages").damages)
+
+
+def unit_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.unit_row_count(_tables(spark, data_dir, "units").units)
+
+
+def make_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.make_frequency(_tables(spark, data_dir, "units").units)
+
+
+def colour_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.colour_frequency(_tables(spark, data_dir, "units").units)
+
+
+def deaths_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.deaths_per_crash(_tables(spark, data_dir, "person").person)
+
+
+def crashes_over_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.crashes_over_deaths(_tables(spark, data_dir, "person").person)
+
+
+def driver_zips_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.driver_zips_per_state(_tables(spark, data_dir, "person").person)
+
+
+def top_makes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.top_makes(_tables(spark, data_dir, "units").units)
+
+
+def commonest_make_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
+    return VW.commonest_make_per_crash(_tables(spark, data_dir, "units").units)
+
+
+def speeding_triples_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "units", "charges")
+    return A.speeding_triples_per_make(t.person, t.units, t.charges)

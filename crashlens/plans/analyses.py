@@ -327,7 +327,3 @@ SELECT VEH_BODY_STYL_ID, PRSN_ETHNICITY_ID FROM ({TOP_ETHNICITY_PER_BODY_STYLE_S
 TWO_WHEELER_COUNT_TEXT_SQL = f"""
 SELECT CAST(n AS VARCHAR) AS value FROM ({TWO_WHEELER_COUNT_SQL})
 """
-
-MAKE_FREQUENCY_SQL = """
-SELECT VEH_MAKE_ID, count(*) AS n FROM units GROUP BY VEH_MAKE_ID
-"""

@@ -15,6 +15,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
+from crashlens.plans import views as VW
 from crashlens.plans.vehicles import REPEAT_VEHICLE_CRASH_GROUPS_SQL, repeat_vehicle_crash_groups
 from crashlens.sources.tables import TABLE_SUMMARY_SQL, load_crash_tables, table_summary
 from tests.helpers import duck, duck_rows, normalise
@@ -95,6 +96,33 @@ CASES = {
     "orphan_charge_rows": (lambda t: C.orphan_charge_rows(t.charges, t.person), C.ORPHAN_CHARGE_ROWS_SQL),
     "crash_dataset_load": (table_summary, TABLE_SUMMARY_SQL),
     "repeat_vehicle_crash_groups": (lambda t: repeat_vehicle_crash_groups(t.units), REPEAT_VEHICLE_CRASH_GROUPS_SQL),
+    "speeding_triples_per_make": (
+        lambda t: A.speeding_triples_per_make(t.person, t.units, t.charges),
+        A.SPEEDING_TRIPLES_PER_MAKE_SQL,
+    ),
+    "unit_makes": (lambda t: VW.unit_makes(t.units), VW.UNIT_MAKES_SQL),
+    "units_without_towing_text": (lambda t: VW.units_without_towing_text(t.units), VW.UNITS_WITHOUT_TOWING_TEXT_SQL),
+    "killed_persons": (lambda t: VW.killed_persons(t.person), VW.KILLED_PERSONS_SQL),
+    "non_female_persons": (lambda t: VW.non_female_persons(t.person), VW.NON_FEMALE_PERSONS_SQL),
+    "ordinary_or_commercial_licence_persons": (
+        lambda t: VW.ordinary_or_commercial_licence_persons(t.person),
+        VW.ORDINARY_OR_COMMERCIAL_LICENCE_PERSONS_SQL,
+    ),
+    "injured_persons": (lambda t: VW.injured_persons(t.person), VW.INJURED_PERSONS_SQL),
+    "recorded_property_damages": (lambda t: VW.recorded_property_damages(t.damages), VW.RECORDED_PROPERTY_DAMAGES_SQL),
+    "multiple_death_persons": (lambda t: VW.multiple_death_persons(t.person), VW.MULTIPLE_DEATH_PERSONS_SQL),
+    "units_with_damage_level": (lambda t: VW.units_with_damage_level(t.units), VW.UNITS_WITH_DAMAGE_LEVEL_SQL),
+    "insured_severe_units": (lambda t: VW.insured_severe_units(t.units), VW.INSURED_SEVERE_UNITS_SQL),
+    "units_in_fatal_crashes": (lambda t: VW.units_in_fatal_crashes(t.person, t.units), VW.UNITS_IN_FATAL_CRASHES_SQL),
+    "damage_crashes": (lambda t: VW.damage_crashes(t.damages), VW.DAMAGE_CRASHES_SQL),
+    "unit_row_count": (lambda t: VW.unit_row_count(t.units), VW.UNIT_ROW_COUNT_SQL),
+    "make_frequency": (lambda t: VW.make_frequency(t.units), VW.MAKE_FREQUENCY_SQL),
+    "colour_frequency": (lambda t: VW.colour_frequency(t.units), VW.COLOUR_FREQUENCY_SQL),
+    "deaths_per_crash": (lambda t: VW.deaths_per_crash(t.person), VW.DEATHS_PER_CRASH_SQL),
+    "crashes_over_deaths": (lambda t: VW.crashes_over_deaths(t.person), VW.CRASHES_OVER_DEATHS_SQL),
+    "driver_zips_per_state": (lambda t: VW.driver_zips_per_state(t.person), VW.DRIVER_ZIPS_PER_STATE_SQL),
+    "top_makes": (lambda t: VW.top_makes(t.units), VW.TOP_MAKES_SQL),
+    "commonest_make_per_crash": (lambda t: VW.commonest_make_per_crash(t.units), VW.COMMONEST_MAKE_PER_CRASH_SQL),
 }
 
 
