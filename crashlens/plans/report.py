@@ -18,8 +18,8 @@ any number of stops and restarts ends with the same stored answers as one
 clean run.
 
 An answer's input signature is the row count and an order-independent sum of
-64-bit row hashes of each table that answer reads, computed by one Spark job
-over the four tables of the report.  An answer whose tables did not change
+64-bit row hashes of each table that answer reads (over the columns the
+answers use), computed by one Spark job over the four tables of the report.  An answer whose tables did not change
 keeps its stored result on resume, which is what lets a refresh after new
 rows arrive recompute only the answers those rows can change.
 """
@@ -36,7 +36,7 @@ from pyspark.sql.utils import AnalysisException
 from crashlens.operators import count_order, position
 from crashlens.plans import analyses as A
 from crashlens.sources.csv import write_answer_table, write_answer_value
-from crashlens.sources.tables import CrashTables
+from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables
 
 ANSWER_COLUMNS = ("analysis", "place", "label", "label2", "n")
 ANSWER_SCHEMA = "analysis string, place int, label string, label2 string, n bigint"
@@ -157,12 +157,25 @@ ANSWER_INPUTS = {
 }
 
 
+# Columns whose content the answers depend on: every units column (the
+# complete-rows test looks at all of them) and the needed columns elsewhere.
+def _signed_columns(name: str, df: DataFrame) -> list[str]:
+    if name == "units":
+        return list(df.columns)
+    return [c for c in REQUIRED_COLUMNS[name] if c in df.columns]
+
+
 def table_signatures(tables: CrashTables, names: Iterable[str] = REPORT_TABLES) -> dict[str, str]:
-    """Per table: row count and order-independent sum of 64-bit row hashes."""
+    """Per table: row count and order-independent sum of 64-bit hashes of the answers' columns.
+
+    One Spark job over the four tables; only the columns the answers read are
+    scanned, so a change elsewhere (a citation number, a seat position) keeps
+    the stored answers.
+    """
     parts = []
     for name in names:
         df = tables.get(name)
-        row_hash = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+        row_hash = F.xxhash64(*[F.col(c) for c in _signed_columns(name, df)]).cast("decimal(38,0)")
         parts.append(
             df.agg(
                 F.lit(name).alias("t"),

@@ -119,3 +119,15 @@ def test_csv_extract_gives_the_same_report(spark, tables, fresh):
     assert from_csv.units.columns == tables.units.columns
     assert dict(from_csv.person.dtypes)["CRASH_ID"] == "bigint"
     assert sorted_rows(answer_rows(from_csv)) == sorted_rows(answer_rows(tables))
+
+
+def test_changes_outside_the_answers_columns_keep_stored_answers(spark, tables, scratch):
+    from pyspark.sql import functions as F
+
+    out = f"{scratch}/report_unrelated_change"
+    run_report(tables, out)
+    # A made-up citation number on every charge: no answer reads it.
+    changed = replace(tables, charges=tables.charges.withColumn("CITATION_NBR", F.lit("C0000000000")))
+    computed = []
+    resume_report(changed, out, after_store=computed.append)
+    assert computed == []
