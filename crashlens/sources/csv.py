@@ -36,11 +36,17 @@ def scan_csv(spark: SparkSession, path: str, key: str = "CRASH_ID") -> DataFrame
 
 
 def write_answer_table(df: DataFrame, path: str) -> None:
-    """Store a bounded answer as one CSV file with a header, replacing older output."""
+    """Store a bounded answer as one CSV file with a header, replacing older output.
+
+    Every field is quoted.  Without quotes Spark writes no line at all for a
+    one-column row whose value is null, so a null label (a null make among
+    the top five, say) would vanish from a stored ranking; quoted, it is
+    written as ``""`` and read back as null.
+    """
     (
         df.coalesce(1)
         .write.mode("overwrite")
-        .options(header=True, **_EXACT_WRITE)
+        .options(header=True, quoteAll=True, **_EXACT_WRITE)
         .csv(path)
     )
 

@@ -109,3 +109,10 @@ def test_answer_value_is_one_bare_line(spark, fresh):
 def test_answer_value_needs_one_column(spark, fresh):
     with pytest.raises(ValueError):
         write_answer_value(spark.range(1).withColumn("x", F.lit(1)), fresh("bad_value"))
+
+
+def test_one_column_answer_keeps_a_null_label(spark, fresh):
+    out = fresh("null_label")
+    answer = spark.createDataFrame([("A",), (None,), ("B, C",)], "VEH_MAKE_ID string")
+    write_answer_table(answer, out)
+    assert [r["VEH_MAKE_ID"] for r in read_answer_table(spark, out).collect()] == ["A", None, "B, C"]
