@@ -1,41 +1,123 @@
 """Key-set filters: keep or drop rows whose key is in another relation.
 
 Both are existence tests, so a matching row is never multiplied by the number
-of matches.  The key set is deduplicated first: the partial (map-side)
-aggregate collapses a hot key before the shuffle, and the final aggregate's
-hash partitioning on the key is reused by the sort-merge join, so the dedupe
-adds no exchange.  When the key set turns out small at run time, adaptive
-execution switches the join to a broadcast; when one key holds a large share
-of the left side, adaptive skew handling splits that partition (left semi and
-left anti joins allow splitting the left side).  For a selective key set over
-a large left table, Spark's runtime bloom filter prunes left rows before the
-shuffle.  No size is assumed up front and nothing is broadcast by hint.
+of matches.  The key set is deduplicated first: its partial (map-side)
+aggregate collapses a hot key before the shuffle.
+
+The rows being filtered may hold a hot key: one crash can own a third of all
+rows.  A sort-merge join would send all of them to one task, and adaptive
+skew handling cannot be relied on.  It measures partitions in compressed bytes,
+and rows of one key compress very well.  So the filters split hot keys
+themselves:
+
+1. Hot keys are the keys of the filtered rows holding at least
+   ``hot_rows`` rows, at most ``hot_limit`` of them (the largest).  Finding
+   them is an aggregate over the key columns only.  The list is bounded by
+   ``hot_limit``, so it is broadcast.
+2. Rows of a hot key (and rows with a null key, which match nothing) get a
+   salt from 0 to ``salts - 1``; other rows get 0.
+   On the key-set side, each hot key that is in the set is repeated once per
+   salt.  That adds at most ``hot_limit * salts`` rows.
+3. The join runs on (key, salt), so a hot key's rows spread over ``salts``
+   tasks.
+
+A key with more than ``hot_limit`` rivals above the threshold still gets the
+exact answer through the unsalted path.  The salt is random, but the answer
+does not depend on it: a hot key in the set matches every salt, and a hot key
+outside it matches none.  A retried task that draws other salts returns the
+same rows, and Spark reruns the stage consistently.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+HOT_LIMIT = 1024
+SALTS = 64
+
+_SALT = "_key_salt"
+_HOT = "_key_hot"
+
+
+def _cols(on: str | Sequence[str]) -> list[str]:
+    return [on] if isinstance(on, str) else list(on)
 
 
 def key_set(df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Distinct keys of ``df``."""
-    cols = [on] if isinstance(on, str) else list(on)
-    return df.select(*cols).distinct()
+    return df.select(*_cols(on)).distinct()
+
+
+def hot_keys(df: DataFrame, on: str | Sequence[str], hot_rows: int = HOT_ROWS, hot_limit: int = HOT_LIMIT) -> DataFrame:
+    """The largest keys of ``df`` with at least ``hot_rows`` rows; at most ``hot_limit`` of them."""
+    cols = _cols(on)
+    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
+    return counts.orderBy(F.col("_rows").desc()).limit(hot_limit).select(*cols)
+
+
+def _salted_join(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    hot_rows: int,
+    hot_limit: int,
+    salts: int,
+    split_hot: bool,
+) -> DataFrame:
+    cols = _cols(on)
+    wanted = key_set(keys, cols)
+    if not split_hot:
+        return df.join(wanted, on=cols, how=how).select(*df.columns)
+    hot = hot_keys(df, cols, hot_rows, hot_limit)
+    tagged = df.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), on=cols, how="left")
+    # Rows with a null key never match, so any salt is right for them; salting
+    # them too keeps a hot null key (kept by an anti join) off a single task.
+    spread_row = F.col(_HOT) | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
+    salt = F.when(spread_row, F.floor(F.rand(seed=7) * salts).cast("int")).otherwise(F.lit(0))
+    left = tagged.withColumn(_SALT, salt).drop(_HOT)
+    hot_wanted = wanted.join(F.broadcast(hot), on=cols, how="left_semi")
+    spread = hot_wanted.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))
+    if salts <= 1:
+        spread = spread.filter(F.lit(False))
+    right = wanted.withColumn(_SALT, F.lit(0)).unionByName(spread)
+    return left.join(right, on=cols + [_SALT], how=how).select(*df.columns)
 
 
-def keep_matching(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (a left semi join).
+def keep_matching(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str | Sequence[str],
+    hot_rows: int = HOT_ROWS,
+    hot_limit: int = HOT_LIMIT,
+    salts: int = SALTS,
+    split_hot: bool = True,
+) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys`` (a left semi join); null keys never match.
 
-    Null keys never match.
+    ``split_hot=False`` skips the hot-key split, for inputs that already hold
+    at most a few rows per key (per-crash counts, distinct keys).
     """
-    return df.join(key_set(keys, on), on=on, how="left_semi")
+    return _salted_join(df, keys, on, "left_semi", hot_rows, hot_limit, salts, split_hot)
 
 
-def drop_matching(df: DataFrame, keys: DataFrame, on: str | Sequence[str]) -> DataFrame:
+def drop_matching(
+    df: DataFrame,
+    keys: DataFrame,
+    on: str | Sequence[str],
+    hot_rows: int = HOT_ROWS,
+    hot_limit: int = HOT_LIMIT,
+    salts: int = SALTS,
+    split_hot: bool = True,
+) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys`` (a left anti join).
 
     As with ``NOT EXISTS``, a row with a null key has no match and is kept.
+    ``split_hot`` is as for ``keep_matching``.
     """
-    return df.join(key_set(keys, on), on=on, how="left_anti")
+    return _salted_join(df, keys, on, "left_anti", hot_rows, hot_limit, salts, split_hot)

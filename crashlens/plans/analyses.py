@@ -92,17 +92,29 @@ SELECT count(*) AS n FROM units WHERE VEH_BODY_STYL_ID LIKE '%MOTORCYCLE%'
 # ------------------------------------------------------- 3: fatal, no airbag
 
 
-def fatal_no_airbag_car_rows(person: DataFrame, units: DataFrame) -> DataFrame:
-    """Car rows of crashes with a killed driver whose airbag did not deploy.
+def per_crash_counts(df: DataFrame, labels: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per crash (and labels) as ``n``.
+
+    Counting before a key-set filter means the filter sees one row per crash
+    and label instead of every row: a pile-up crash is collapsed by the
+    partial aggregate before any shuffle.
+    """
+    return df.groupBy("CRASH_ID", *labels).agg(F.count(F.lit(1)).alias("n"))
+
+
+def fatal_no_airbag_car_counts(person: DataFrame, units: DataFrame) -> DataFrame:
+    """Car rows per make in crashes with a killed driver whose airbag did not deploy.
 
     Every car of such a crash counts once, however many drivers died.
     """
-    return keep_matching(units.filter(P.is_car()), R.fatal_no_airbag_crashes(person), "CRASH_ID")
+    cars = per_crash_counts(units.filter(P.is_car()), ("VEH_MAKE_ID",))
+    kept = keep_matching(cars, R.fatal_no_airbag_crashes(person), "CRASH_ID", split_hot=False)
+    return kept.groupBy("VEH_MAKE_ID").agg(F.sum("n").alias("n"))
 
 
 def top_makes_fatal_no_airbag(person: DataFrame, units: DataFrame, k: int = 5) -> DataFrame:
     """Analysis 3: the ``k`` makes with most such car rows (null make is a group)."""
-    return top_k(frequency(fatal_no_airbag_car_rows(person, units), "VEH_MAKE_ID"), k, "n", "VEH_MAKE_ID")
+    return top_k(fatal_no_airbag_car_counts(person, units), k, "n", "VEH_MAKE_ID")
 
 
 TOP_MAKES_FATAL_NO_AIRBAG_SQL = f"""
@@ -116,8 +128,9 @@ GROUP BY VEH_MAKE_ID ORDER BY n DESC, VEH_MAKE_ID ASC NULLS LAST LIMIT 5
 
 def licensed_hit_and_run_count(person: DataFrame, units: DataFrame) -> DataFrame:
     """Analysis 4: hit-and-run units rows in crashes where someone holds a valid licence."""
-    hit_and_run = units.filter(P.is_hit_and_run())
-    return count_rows(keep_matching(hit_and_run, R.licensed_crashes(person), "CRASH_ID"))
+    hit_and_run = per_crash_counts(units.filter(P.is_hit_and_run()))
+    kept = keep_matching(hit_and_run, R.licensed_crashes(person), "CRASH_ID", split_hot=False)
+    return kept.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"))
 
 
 LICENSED_HIT_AND_RUN_COUNT_SQL = f"""
@@ -152,13 +165,11 @@ ORDER BY n DESC, DRVR_LIC_STATE_ID ASC NULLS LAST LIMIT 1
 # ------------------------------------------------------------ 6: injury makes
 
 
-def injury_unit_rows(person: DataFrame, units: DataFrame) -> DataFrame:
-    """Complete units rows of injury crashes, each once however many were injured."""
-    return keep_matching(R.complete_rows(units), R.injury_crashes(person), "CRASH_ID")
-
-
 def injury_make_counts(person: DataFrame, units: DataFrame) -> DataFrame:
-    return frequency(injury_unit_rows(person, units), "VEH_MAKE_ID")
+    """Complete units rows per make in injury crashes, each once however many were injured."""
+    complete = per_crash_counts(R.complete_rows(units), ("VEH_MAKE_ID",))
+    kept = keep_matching(complete, R.injury_crashes(person), "CRASH_ID", split_hot=False)
+    return kept.groupBy("VEH_MAKE_ID").agg(F.sum("n").alias("n"))
 
 
 def injury_makes_rank_band(
@@ -255,7 +266,9 @@ def insured_severe_no_property_count(
 ) -> DataFrame:
     """Analysis 9: distinct crashes with an insured unit damaged above the level and
     no damaged property recorded."""
-    kept = drop_matching(insured_severe_crashes(units, level_above), R.property_damage_crashes(damages), "CRASH_ID")
+    kept = drop_matching(
+        insured_severe_crashes(units, level_above), R.property_damage_crashes(damages), "CRASH_ID", split_hot=False
+    )
     return count_rows(kept)
 
 

@@ -59,3 +59,25 @@ def test_top_per_group_keeps_all_ties(spark, rows):
         best[g] = max(best.get(g, n), n)
     expected = sorted((r for r in rows if r[2] == best[r[0]]), key=str)
     assert got == expected
+
+
+KEY = st.one_of(st.none(), st.integers(min_value=1, max_value=3))
+
+
+@SLOW
+@given(
+    rows=st.lists(st.tuples(KEY, st.integers(0, 9)), max_size=40),
+    keys=st.lists(KEY, max_size=6),
+    salts=st.sampled_from([1, 2, 5]),
+)
+def test_salted_key_filters_equal_plain_set_membership(spark, rows, keys, salts):
+    from crashlens.operators import drop_matching, keep_matching
+
+    df = spark.createDataFrame(rows, "k bigint, v int")
+    key_df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    wanted = {k for k in keys if k is not None}
+    options = {"hot_rows": 3, "hot_limit": 2, "salts": salts}
+    kept = sorted((tuple(r) for r in keep_matching(df, key_df, "k", **options).collect()), key=str)
+    dropped = sorted((tuple(r) for r in drop_matching(df, key_df, "k", **options).collect()), key=str)
+    assert kept == sorted((r for r in rows if r[0] is not None and r[0] in wanted), key=str)
+    assert dropped == sorted((r for r in rows if r[0] is None or r[0] not in wanted), key=str)
