@@ -8,7 +8,7 @@ from crashlens.operators.counting import (
     group_sum,
     groups_above,
 )
-from crashlens.operators.matching import drop_matching, keep_matching, key_set
+from crashlens.operators.matching import drop_matching, hot_keys, join_spreading_hot_keys, keep_matching, key_set
 from crashlens.operators.pairs import Side, combination_counts, per_key_counts
 from crashlens.operators.ranking import (
     competition_rank,
@@ -31,6 +31,8 @@ __all__ = [
     "frequency",
     "group_sum",
     "groups_above",
+    "hot_keys",
+    "join_spreading_hot_keys",
     "keep_matching",
     "key_set",
     "per_key_counts",

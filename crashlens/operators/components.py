@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 
@@ -37,7 +38,9 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = both.filter(F.col("v") > F.col("u"))
-    return larger.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+    # A star centre is a hot key here: its edges can be a large share of all.
+    linked = join_spreading_hot_keys(larger, smallest, "u")
+    return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -74,6 +74,41 @@ def _salted_join(
     wanted = key_set(keys, cols)
     if not split_hot:
         return df.join(wanted, on=cols, how=how).select(*df.columns)
+    return _spread_hot(df, wanted, cols, how, hot_rows, hot_limit, salts).select(*df.columns)
+
+
+def join_spreading_hot_keys(
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    hot_rows: int = HOT_ROWS,
+    hot_limit: int = HOT_LIMIT,
+    salts: int = SALTS,
+) -> DataFrame:
+    """Inner equi-join whose hot left keys are spread over ``salts`` tasks.
+
+    Meant for a right side with few rows per key (one anchor, one label):
+    those rows are repeated once per salt for hot keys only, so a key holding
+    a large share of the left rows no longer lands in one task.  Returns the
+    join columns, then the other left columns, then the other right columns,
+    as ``DataFrame.join`` with ``on`` does.
+    """
+    cols = _cols(on)
+    joined = _spread_hot(left, right, cols, "inner", hot_rows, hot_limit, salts)
+    others = [c for c in left.columns if c not in cols] + [c for c in right.columns if c not in cols]
+    return joined.select(*cols, *others)
+
+
+def _spread_hot(
+    df: DataFrame,
+    right: DataFrame,
+    cols: list[str],
+    how: str,
+    hot_rows: int,
+    hot_limit: int,
+    salts: int,
+) -> DataFrame:
+    """Join ``df`` with ``right`` on ``cols``, salting the hot keys of ``df``."""
     hot = hot_keys(df, cols, hot_rows, hot_limit)
     tagged = df.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), on=cols, how="left")
     # Rows with a null key never match, so any salt is right for them; salting
@@ -81,12 +116,12 @@ def _salted_join(
     spread_row = F.col(_HOT) | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     salt = F.when(spread_row, F.floor(F.rand(seed=7) * salts).cast("int")).otherwise(F.lit(0))
     left = tagged.withColumn(_SALT, salt).drop(_HOT)
-    hot_wanted = wanted.join(F.broadcast(hot), on=cols, how="left_semi")
+    hot_wanted = right.join(F.broadcast(hot), on=cols, how="left_semi")
     spread = hot_wanted.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))
     if salts <= 1:
         spread = spread.filter(F.lit(False))
-    right = wanted.withColumn(_SALT, F.lit(0)).unionByName(spread)
-    return left.join(right, on=cols + [_SALT], how=how).select(*df.columns)
+    right_salted = right.withColumn(_SALT, F.lit(0)).unionByName(spread)
+    return left.join(right_salted, on=cols + [_SALT], how=how).drop(_SALT)
 
 
 def keep_matching(

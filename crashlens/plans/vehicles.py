@@ -3,8 +3,9 @@
 Two crashes are linked when one VIN appears in units rows of both.  Instead of
 pairing all crashes of a VIN (quadratic in the number of crashes a VIN has),
 each crash of a VIN is linked to that VIN's smallest crash, a star with the
-same connectivity.  Connected components then group crashes linked through
-chains of vehicles.
+same connectivity.  A vehicle seen in very many crashes is a hot key of that
+link join; its rows are spread over many tasks.  Connected components then
+group crashes linked through chains of vehicles.
 """
 
 from __future__ import annotations
@@ -13,16 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.operators.components import connected_components
+from crashlens.operators.matching import join_spreading_hot_keys
 
 
 def vehicle_links(units: DataFrame) -> DataFrame:
     """Edges (src, dst) between each crash of a VIN and that VIN's smallest crash."""
     seen = units.filter(F.col("VIN").isNotNull()).select("VIN", "CRASH_ID").distinct()
     anchors = seen.groupBy("VIN").agg(F.min("CRASH_ID").alias("anchor"))
-    return (
-        seen.join(anchors, "VIN")
-        .filter(F.col("CRASH_ID") != F.col("anchor"))
-        .select(F.col("CRASH_ID").alias("src"), F.col("anchor").alias("dst"))
+    linked = join_spreading_hot_keys(seen, anchors, "VIN")
+    return linked.filter(F.col("CRASH_ID") != F.col("anchor")).select(
+        F.col("CRASH_ID").alias("src"), F.col("anchor").alias("dst")
     )
 
 

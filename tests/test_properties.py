@@ -81,3 +81,18 @@ def test_salted_key_filters_equal_plain_set_membership(spark, rows, keys, salts)
     dropped = sorted((tuple(r) for r in drop_matching(df, key_df, "k", **options).collect()), key=str)
     assert kept == sorted((r for r in rows if r[0] is not None and r[0] in wanted), key=str)
     assert dropped == sorted((r for r in rows if r[0] is None or r[0] not in wanted), key=str)
+
+
+@SLOW
+@given(
+    left=st.lists(st.tuples(KEY, st.integers(0, 9)), max_size=40),
+    right=st.lists(st.tuples(KEY, st.integers(100, 103)), max_size=6),
+)
+def test_join_spreading_hot_keys_equals_the_plain_join(spark, left, right):
+    from crashlens.operators import join_spreading_hot_keys
+
+    l_df = spark.createDataFrame(left, "k bigint, v int")
+    r_df = spark.createDataFrame(right, "k bigint, w int")
+    got = sorted((tuple(r) for r in join_spreading_hot_keys(l_df, r_df, "k", hot_rows=3, salts=4).collect()), key=str)
+    expected = sorted(((lk, v, w) for lk, v in left for rk, w in right if lk is not None and lk == rk), key=str)
+    assert got == expected
