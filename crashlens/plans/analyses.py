@@ -25,6 +25,8 @@ from crashlens.operators import (
     count_rows,
     drop_matching,
     frequency,
+    group_sum,
+    groups_above,
     keep_matching,
     key_set,
     rank_band,
@@ -38,14 +40,7 @@ from crashlens.plans import relations as R
 
 def male_deaths_per_crash(person: DataFrame) -> DataFrame:
     """Per crash with a killed male: deaths (sum of DEATH_CNT) and rows."""
-    return (
-        person.filter(P.is_killed_male())
-        .groupBy("CRASH_ID")
-        .agg(
-            F.sum(F.col("DEATH_CNT").cast("bigint")).alias("deaths"),
-            F.count(F.lit(1)).alias("rows"),
-        )
-    )
+    return group_sum(person.filter(P.is_killed_male()), "CRASH_ID", "DEATH_CNT", "deaths")
 
 
 MALE_DEATHS_PER_CRASH_SQL = """
@@ -56,11 +51,7 @@ WHERE PRSN_GNDR_ID = 'MALE' AND PRSN_INJRY_SEV_ID = 'KILLED' GROUP BY CRASH_ID
 
 def crashes_over_male_death_threshold(person: DataFrame, threshold: int = 2) -> DataFrame:
     """Crashes whose killed males' deaths sum to more than ``threshold``."""
-    return (
-        male_deaths_per_crash(person)
-        .filter(F.col("deaths") > threshold)
-        .select("CRASH_ID", "deaths")
-    )
+    return groups_above(male_deaths_per_crash(person), "deaths", threshold).select("CRASH_ID", "deaths")
 
 
 CRASHES_OVER_MALE_DEATH_THRESHOLD_SQL = f"""
