@@ -11,9 +11,10 @@ and rows of one key compress very well.  So the filters split hot keys
 themselves:
 
 1. Hot keys are the keys of the filtered rows holding at least
-   ``hot_rows`` rows, at most ``hot_limit`` of them (the largest).  Finding
-   them is an aggregate over the key columns only.  The list is bounded by
-   ``hot_limit``, so it is broadcast.
+   ``hot_rows`` rows and more than a ``1 / (hot_limit + 1)`` share of them.
+   Spark's frequent-items aggregate finds them in one pass with bounded
+   memory, and an exact recount of the candidates confirms them.  The list is
+   bounded by ``hot_limit + 1``, so it is broadcast.
 2. Rows of a hot key (and rows with a null key, which match nothing) get a
    salt from 0 to ``salts - 1``; other rows get 0.
    On the key-set side, each hot key that is in the set is repeated once per
@@ -21,8 +22,9 @@ themselves:
 3. The join runs on (key, salt), so a hot key's rows spread over ``salts``
    tasks.
 
-A key with more than ``hot_limit`` rivals above the threshold still gets the
-exact answer through the unsalted path.  The salt is random, but the answer
+A key that is not found hot still gets the exact answer through the unsalted
+path; keys are matched by a 64-bit hash of the key only to decide which rows
+to spread, and the join itself compares the keys.  The salt is random, but the answer
 does not depend on it: a hot key in the set matches every salt, and a hot key
 outside it matches none.  A retried task that draws other salts returns the
 same rows, and Spark reruns the stage consistently.
@@ -33,7 +35,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 1_000_000
@@ -42,6 +44,7 @@ SALTS = 64
 
 _SALT = "_key_salt"
 _HOT = "_key_hot"
+_HASH = "_key_hash"
 
 
 def _cols(on: str | Sequence[str]) -> list[str]:
@@ -53,11 +56,27 @@ def key_set(df: DataFrame, on: str | Sequence[str]) -> DataFrame:
     return df.select(*_cols(on)).distinct()
 
 
+def _key_hash(cols: list[str], types: DataFrame) -> Column:
+    """64-bit hash of the key columns, cast to ``types``' column types so equal keys hash alike."""
+    return F.xxhash64(*[F.col(c).cast(types.schema[c].dataType) for c in cols])
+
+
 def hot_keys(df: DataFrame, on: str | Sequence[str], hot_rows: int = HOT_ROWS, hot_limit: int = HOT_LIMIT) -> DataFrame:
-    """The largest keys of ``df`` with at least ``hot_rows`` rows; at most ``hot_limit`` of them."""
+    """Hashes of the keys of ``df`` with at least ``hot_rows`` rows (column ``_key_hash``).
+
+    Candidates come from Spark's frequent-items aggregate over the key hash,
+    which keeps at most ``hot_limit + 1`` counters per task and finds every
+    key holding more than a ``1 / (hot_limit + 1)`` share of the rows.  The
+    candidates, bounded by that count, are broadcast and counted exactly in
+    one more pass, with no shuffle of per-key counts.  A key below that share
+    is at most about one task's worth of rows and is not split.
+    """
     cols = _cols(on)
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_rows")).filter(F.col("_rows") >= hot_rows)
-    return counts.orderBy(F.col("_rows").desc()).limit(hot_limit).select(*cols)
+    hashed = df.select(_key_hash(cols, df).alias(_HASH))
+    found = hashed.freqItems([_HASH], 1.0 / (hot_limit + 1))
+    candidates = found.select(F.explode(f"{_HASH}_freqItems").alias(_HASH))
+    counts = hashed.join(F.broadcast(candidates), _HASH).groupBy(_HASH).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.filter(F.col("_rows") >= hot_rows).select(_HASH)
 
 
 def _salted_join(
@@ -109,15 +128,15 @@ def _spread_hot(
     salts: int,
 ) -> DataFrame:
     """Join ``df`` with ``right`` on ``cols``, salting the hot keys of ``df``."""
-    hot = hot_keys(df, cols, hot_rows, hot_limit)
-    tagged = df.join(F.broadcast(hot.withColumn(_HOT, F.lit(True))), on=cols, how="left")
+    hot = F.broadcast(hot_keys(df, cols, hot_rows, hot_limit))
+    tagged = df.withColumn(_HASH, _key_hash(cols, df)).join(hot.withColumn(_HOT, F.lit(True)), _HASH, "left")
     # Rows with a null key never match, so any salt is right for them; salting
     # them too keeps a hot null key (kept by an anti join) off a single task.
     spread_row = F.col(_HOT) | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
     salt = F.when(spread_row, F.floor(F.rand(seed=7) * salts).cast("int")).otherwise(F.lit(0))
-    left = tagged.withColumn(_SALT, salt).drop(_HOT)
-    hot_wanted = right.join(F.broadcast(hot), on=cols, how="left_semi")
-    spread = hot_wanted.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))
+    left = tagged.withColumn(_SALT, salt).drop(_HOT, _HASH)
+    hot_right = right.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left_semi").drop(_HASH)
+    spread = hot_right.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))
     if salts <= 1:
         spread = spread.filter(F.lit(False))
     right_salted = right.withColumn(_SALT, F.lit(0)).unionByName(spread)
