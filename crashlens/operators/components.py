@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.operators.matching import join_spreading_hot_keys
+from crashlens.operators.matching import HOT_ROWS, join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 
@@ -32,14 +32,14 @@ def canonical_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, spread_hot: bool) -> DataFrame:
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = both.filter(F.col("v") > F.col("u"))
     # A star centre is a hot key here: its edges can be a large share of all.
-    linked = join_spreading_hot_keys(larger, smallest, "u")
+    linked = join_spreading_hot_keys(larger, smallest, "u") if spread_hot else larger.join(smallest, "u")
     return linked.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
@@ -66,7 +66,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ensure_checkpoint_dir(spark)
     current = canonical_edges(edges, src, dst).checkpoint()
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint()
+        # No node can hold HOT_ROWS edges while the whole list is shorter; the
+        # count reads the checkpointed edges and saves the hot-key search.
+        spread_hot = current.count() >= HOT_ROWS
+        current = _small_star(_large_star(current, spread_hot)).checkpoint()
         if _is_star_forest(current):
             break
     else:
