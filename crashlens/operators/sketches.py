@@ -4,28 +4,20 @@ Distinct counts use Spark's HyperLogLog++ aggregate (``approx_count_distinct``),
 whose state per group is a fixed register array set by the relative standard
 deviation asked for, whatever the number of rows or distinct values.
 
-Heavy hitters use the Misra-Gries summary, which is mergeable (Agarwal et al.,
-"Mergeable Summaries", PODS 2012): every task summarises its partition in at
-most ``k`` counters, the summaries are merged by summing and pruning to ``k``
-counters again, and any value holding more than ``1/(k+1)`` of the rows is
-guaranteed to survive.  The surviving candidates (at most ``k``, so their size
-is bounded by the caller's share threshold) are then counted exactly in one
-more pass, which makes the reported shares exact.
+Heavy hitters use Spark's frequent-items aggregate (``DataFrame.freqItems``,
+after Karp, Shenker and Papadimitriou, TODS 2003): every task keeps at most
+``1 / support`` counters, the per-task summaries are merged, and every value
+more frequent than ``support`` is guaranteed to be among the survivors.  The
+candidates, at most ``1 / support`` of them and so bounded by the caller's
+share threshold, are then counted exactly in one more pass, which makes the
+reported shares exact and drops the false positives.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlens.operators.worker_code import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01, out: str = "estimate") -> DataFrame:
     """One row: estimated number of distinct non-null values of ``col``."""
@@ -43,44 +35,17 @@ def approx_distinct_per_group(
     )
 
 
-def _prune(counters: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction to at most ``k`` counters."""
-    if len(counters) <= k:
-        return counters
-    threshold = counters.nlargest(k + 1).iloc[-1]
-    reduced = counters - threshold
-    return reduced[reduced > 0]
-
-
-def _summarise(col: str, k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[col].value_counts()
-            counters = pd.concat([counters, counts]).groupby(level=0).sum()
-            counters = _prune(counters, k)
-        yield pd.DataFrame({col: counters.index.astype(object), "w": counters.values.astype("int64")})
-
-    return summarise
-
-
 def heavy_hitters(df: DataFrame, col: str, min_share: float = 0.01, out: str = "share") -> DataFrame:
     """Values of ``col`` holding at least ``min_share`` of all rows, with exact shares.
 
     Null is a value of its own; it is counted exactly alongside the candidates.
-    Memory per task is bounded by the number of counters, ``k = ceil(2 /
-    min_share)``, which keeps every value above half the threshold.
+    The frequent-items pass runs with half the threshold as its support, so
+    it keeps at most ``2 / min_share`` counters per task and misses no value
+    at the threshold.
     """
-    k = math.ceil(2.0 / min_share)
-    field = df.schema[col]
-    summaries = (
-        df.select(col)
-        .filter(F.col(col).isNotNull())
-        .mapInPandas(_summarise(col, k), f"`{col}` {field.dataType.simpleString()}, w long")
-    )
-    merged = summaries.groupBy(col).agg(F.sum("w").alias("w"))
-    candidates = merged.orderBy(F.col("w").desc(), F.col(col).asc()).limit(k)
-    flagged = F.broadcast(candidates.select(col, F.lit(True).alias("_candidate")))
+    found = df.select(col).filter(F.col(col).isNotNull()).freqItems([col], min_share / 2)
+    candidates = found.select(F.explode(f"{col}_freqItems").alias(col)).distinct()
+    flagged = F.broadcast(candidates.withColumn("_candidate", F.lit(True)))
     tagged = df.select(col).join(flagged, on=col, how="left")
     grouped = tagged.groupBy(
         F.when(F.col("_candidate"), F.col(col)).alias(col),
