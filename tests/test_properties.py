@@ -96,3 +96,18 @@ def test_join_spreading_hot_keys_equals_the_plain_join(spark, left, right):
     got = sorted((tuple(r) for r in join_spreading_hot_keys(l_df, r_df, "k", hot_rows=3, salts=4).collect()), key=str)
     expected = sorted(((lk, v, w) for lk, v in left for rk, w in right if lk is not None and lk == rk), key=str)
     assert got == expected
+
+
+def test_hot_keys_find_a_dominant_key_only(spark):
+    from crashlens.operators import hot_keys, keep_matching
+
+    # Made-up keys: 7 holds 3,000 of 6,000 rows, the others 1 or 2 rows each.
+    rows = [(7,)] * 3000 + [(k,) for k in range(100, 3100)]
+    df = spark.createDataFrame(rows, "k int").repartition(6)
+    hashes = [r[0] for r in hot_keys(df, "k", hot_rows=1000, hot_limit=8).collect()]
+    expected = spark.createDataFrame([(7,)], "k int").select(F.xxhash64("k")).first()[0]
+    assert hashes == [expected]
+    # The key side holds bigint keys while the filtered side holds int keys.
+    keys = spark.createDataFrame([(7,), (100,)], "k bigint")
+    kept = keep_matching(df, keys, "k", hot_rows=1000, hot_limit=8, salts=16)
+    assert kept.count() == 3001
