@@ -25,7 +25,7 @@ from crashlens.llm.tokens import encoded_blocks, id_arrays, read_tokenizer
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 #: Groups that share the ranking of one length, so that a common length is not ranked in one task.
-RANK_GROUPS = 256
+RANK_GROUPS = 64
 
 
 def token_pieces(

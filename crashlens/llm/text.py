@@ -17,12 +17,13 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; a longer row is handled alone.
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = (1 << 16) - 1
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
+MULTIPLIER = 0x9E3779B97F4A7C15
+_INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 #: A random odd number for each byte, the letters of hashed text.
 CASED_BYTES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_powers = {_MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
+_powers = {MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 class Words(NamedTuple):
@@ -71,12 +72,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Consecutive row ranges of about ``limit`` bytes that together cover all rows."""
+    """Consecutive row ranges of about ``limit`` bytes, at most ``BLOCK_ROWS`` rows, that together cover all rows."""
     first, rows = 0, len(offsets) - 1
     while first < rows:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + limit, "right")) - 1)
-        yield first, min(last, rows)
-        first = min(last, rows)
+        last = min(last, rows, first + BLOCK_ROWS)
+        yield first, last
+        first = last
 
 
 def _power(base: int, n: int) -> np.ndarray:
@@ -99,7 +101,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, value: np.ndarray) -> np.ndarray:
     """Hash of each byte range of ``data``; equal ranges have equal hashes."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(value[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum(value[data] * _power(MULTIPLIER, len(data)), out=sums[1:])
     return mix((sums[end] - sums[start]) * _power(_INVERSE, len(data) + 1)[start])
 
 
@@ -124,7 +126,7 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     total = words.hash[:count].copy()
     for k in range(1, size):
-        total *= np.uint64(_MULTIPLIER)
+        total *= np.uint64(MULTIPLIER)
         total += words.hash[k : k + count]
     whole = np.flatnonzero(words.row[:count] == words.row[size - 1 :])
     return mix(total[whole]), whole
@@ -133,3 +135,11 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
 def word_counts(words: Words, rows: int) -> np.ndarray:
     """Number of words of each row."""
     return np.bincount(words.row, minlength=rows).astype(np.int64)
+
+
+def count_bytes(data: np.ndarray, offsets: np.ndarray, wanted: bytes) -> np.ndarray:
+    """How many bytes of each row are among ``wanted``."""
+    chosen = np.zeros(256, np.int64)
+    chosen[list(wanted)] = 1
+    sums = np.concatenate([[0], np.cumsum(chosen[data])])
+    return sums[offsets[1:]] - sums[offsets[:-1]]
