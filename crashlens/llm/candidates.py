@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crashlens.llm.bloom import build_filter, maybe_in
+
 #: Members up to which a bucket is paired in full, and central members kept of a larger one.
 SMALL_BUCKET = 8
 #: Central members that every item of a larger bucket is compared with first.
@@ -22,9 +24,11 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
 
     Sizes are counted with partial sums before the shuffle, and Spark can split
     the join's large partitions, so one huge bucket does not land in one task.
+    Most items are alone in most buckets; a Bloom filter keeps those out of the
+    join.
     """
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return entries.join(sizes, "bucket")
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").checkpoint()
+    return maybe_in(entries, "bucket", build_filter(sizes, "bucket")).join(sizes, "bucket")
 
 
 def central_members(shared: DataFrame) -> DataFrame:

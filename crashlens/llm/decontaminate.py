@@ -25,12 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
+from crashlens.llm.bitmap import build_bitmap, may_hold
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 GRAM, WINNOW = 5, 6
 WINDOW = GRAM + WINNOW - 1
-#: Size of each bitmap: 4 MB.  A benchmark that overfills it only lets more passages reach the join.
-BITMAP_BITS = 1 << 25
 
 
 def fingerprints(words: T.Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,22 +79,6 @@ def _benchmark_hashes(benchmark: DataFrame, id_col: str, text_col: str) -> DataF
     return benchmark.select(id_col, text_col).mapInArrow(hashes, f"item {kind}, size int, hash long")
 
 
-def _bitmap(hashes: DataFrame) -> np.ndarray:
-    """Set bits for all hashes, built by Spark; the driver receives at most ``BITMAP_BITS / 64`` numbers."""
-    bit = hashes.select(F.pmod("hash", F.lit(BITMAP_BITS)).alias("bit"))
-    words = bit.groupBy(F.shiftright("bit", 6).alias("word")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")
-    )
-    table, bitmap = words.toArrow(), np.zeros(BITMAP_BITS // 64, np.int64)
-    bitmap[table["word"].to_numpy()] = table["bits"].to_numpy()
-    return bitmap.view(np.uint64)
-
-
-def _may_hold(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bit = hashes.view(np.int64) % BITMAP_BITS
-    return (bitmap[bit >> 6] >> (bit & 63).astype(np.uint64)) & np.uint64(1) != 0
-
-
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -114,7 +97,7 @@ def find_contamination(
     ensure_checkpoint_dir(docs.sparkSession)
     hashed = _benchmark_hashes(benchmark, item_col, item_text_col).distinct().checkpoint()
     windows = hashed.filter("size > 0")
-    marks, passages = _bitmap(hashed.filter("size = 0")), _bitmap(windows)
+    marks, passages = build_bitmap(hashed.filter("size = 0")), build_bitmap(windows)
     short = [r["size"] for r in windows.filter(F.col("size") < WINDOW).select("size").distinct().collect()]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +107,7 @@ def find_contamination(
                 part = offsets[a : b + 1]
                 words = T.find_words(data[part[0] : part[-1]], part - part[0], T.PLAIN_WORDS)
                 found, first = fingerprints(words)
-                first = first[_may_hold(marks, found)]
+                first = first[may_hold(marks, found)]
                 around = np.unique((first[:, None] - np.arange(WINNOW)).ravel())
                 candidates = [(around, WINDOW)] + [(np.arange(len(words.row)), size) for size in short]
                 rows, starts, sizes, hashes = [], [], [], []
@@ -132,7 +115,7 @@ def find_contamination(
                     first = first[(first >= 0) & (first + size <= len(words.row))]
                     first = first[words.row[first] == words.row[first + size - 1]]
                     values = _windows_at(words, first, size)
-                    likely = _may_hold(passages, values)
+                    likely = may_hold(passages, values)
                     rows.append(words.row[first[likely]])
                     starts.append(first[likely])
                     sizes.append(np.full(likely.sum(), size, np.int32))

@@ -231,3 +231,12 @@ def link_near_duplicates(
         component.alias("component_id"),
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
     )
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``docs`` with only the first document of each component of near-copies; rows with equal ids count as one."""
+    linked = link_near_duplicates(docs, similarity, shingle_words, id_col, text_col)
+    surplus = linked.filter(~F.col("kept")).select(F.col(id_col).alias("_surplus")).distinct()
+    return docs.join(surplus, F.col(id_col) == F.col("_surplus"), "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.decontaminate import find_contamination
 from crashlens.llm.divergence import judge_quality
+from crashlens.llm.lines import drop_repeated_lines
 from crashlens.llm.near_duplicates import link_near_duplicates
 from crashlens.llm.packing import pack_pieces, token_pieces
 from crashlens.llm.quality import fit_quality, score_quality
@@ -27,17 +28,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in sequences of 2048 tokens.
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs`` with a checksum of their ids and their places in sequences of 2048 tokens.
 
-    ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``; documents
-    are closed with token 0.
+    Documents are closed with token 0.
     """
-    docs = table(spark, data_dir, "documents")
     pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
+    return pack_documents(table(spark, data_dir, "documents"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as token files, read them back and describe each: ``doc_id, start, n_tokens, ids_crc32``."""
     folder = fresh_dir(spark, "token_files")
@@ -100,3 +104,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ``doc_id, n_shingles, component_id, kept``.
     """
     return link_near_duplicates(table(spark, data_dir, "documents"), similarity=0.8, shingle_words=2)
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with lines that occur earlier, exactly or nearly, taken out: ``doc_id, text, dropped_lines``."""
+    return drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
