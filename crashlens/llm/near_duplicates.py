@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
+from crashlens.llm.bloom import build_filter, maybe_in
 from crashlens.llm.candidates import central_members, pair_up, shared_buckets
 from crashlens.operators.components import connected_components
 from crashlens.sources.storage import ensure_checkpoint_dir
@@ -173,8 +174,12 @@ def _confirmed(
                 close.append(100 * common >= percent * (len(both) - common))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "first_id"), "node")
-    texts = docs.select(F.col(id_col).alias("first_id"), text_col).join(wanted, "first_id").select("node", text_col)
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "first_id"), "node").checkpoint()
+    # A Bloom filter keeps the texts of all other documents out of the join's shuffle.
+    key = F.xxhash64("first_id").alias("_key")
+    listed = docs.select(F.col(id_col).alias("first_id"), text_col).select("*", key)
+    listed = maybe_in(listed, "_key", build_filter(wanted.select(key), "_key"))
+    texts = listed.join(wanted, "first_id").select("node", text_col)
     full = texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
 
     def side(name: str) -> DataFrame:
