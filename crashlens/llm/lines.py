@@ -2,7 +2,7 @@
 
 Lines are compared without case, punctuation and white space, and with every
 digit as 0, so dates and counters do not hide a repetition.  Lines that then
-still differ a little are found by SimHash: each line's words vote on 64 bits.
+still differ a little are found by SimHash: each line's pairs of neighbouring words vote on 64 bits.
 Lines whose SimHash differs in at most three bits agree in two of its five
 blocks, whichever bits differ, so each pair of blocks is a bucket to meet in.
 Pairs are confirmed by edit similarity and joined into groups.  Of every group
@@ -28,7 +28,7 @@ from crashlens.llm.candidates import central_members, pair_up, shared_buckets
 from crashlens.operators.components import connected_components
 from crashlens.sources.storage import ensure_checkpoint_dir
 
-#: Words from which on a line takes part.
+#: Words from which on a line takes part; at least two.
 MIN_WORDS = 8
 #: SimHash bits that may differ, and the bits of its five blocks.
 MAX_BITS = 3
@@ -59,9 +59,13 @@ def line_hashes(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of the wanted lines (a mask), each word voting once per occurrence."""
-    chosen = wanted[words.row]
-    row, hashes = words.row[chosen], words.hash[chosen]
+    """64-bit SimHash of the wanted lines (a mask), each pair of neighbouring words voting once per occurrence.
+
+    Single words would let the commonest ones decide, and unrelated lines would look alike.
+    """
+    hashes, first = T.ngrams(words, 2)
+    row = words.row[first]
+    hashes, row = hashes[wanted[row]], row[wanted[row]]
     if not len(row):
         return np.zeros(0, np.uint64)
     bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
