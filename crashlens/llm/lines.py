@@ -3,8 +3,9 @@
 Lines are compared without case, punctuation and white space, and with every
 digit as 0, so dates and counters do not hide a repetition.  Lines that then
 still differ a little are found by SimHash: each line's pairs of neighbouring words vote on 64 bits.
-Lines whose SimHash differs in at most three bits agree in two of its five
-blocks, whichever bits differ, so each pair of blocks is a bucket to meet in.
+Lines whose SimHash differs in at most three bits agree in three of its six
+blocks, whichever bits differ, so each three blocks are a bucket to meet in.
+Three blocks hold 32 bits, enough to keep unrelated lines apart in large tables.
 Pairs are confirmed by edit similarity and joined into groups.  Of every group
 only the first line stays, by document id and then by position.
 
@@ -30,9 +31,9 @@ from crashlens.sources.storage import ensure_checkpoint_dir
 
 #: Words from which on a line takes part; at least two.
 MIN_WORDS = 8
-#: SimHash bits that may differ, and the bits of its five blocks.
+#: SimHash bits that may differ, and the bits of its six blocks.
 MAX_BITS = 3
-BLOCK_BITS = [13, 13, 13, 13, 12]
+BLOCK_BITS = [11, 11, 11, 11, 10, 10]
 
 _DIGIT_FREE = T.PLAIN_WORDS._replace(value=T.PLAIN_WORDS.value.copy())
 _DIGIT_FREE.value[list(b"123456789")] = T.PLAIN_WORDS.value[ord("0")]
@@ -127,7 +128,7 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
     """Links ``a, b`` between hashes of different lines (``hash, simhash``) that are nearly the same."""
     edges = np.cumsum([0, *BLOCK_BITS])
     block = [F.shiftright("simhash", int(e)).bitwiseAND(F.lit((1 << w) - 1)) for e, w in zip(edges, BLOCK_BITS)]
-    buckets = F.array(*[F.xxhash64(F.lit(i * 5 + j), block[i], block[j]) for i, j in combinations(range(5), 2)])
+    buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.lit(k), block[i], block[j], block[k]) for i, j, k in combinations(range(6), 3)])
     shared = shared_buckets(lines.select(F.explode(buckets).alias("bucket"), F.col("hash").alias("item"))).checkpoint()
     central = central_members(shared).checkpoint()
     pairs = pair_up(shared, central).unionByName(pair_up(shared, central, later=True))
@@ -143,9 +144,10 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
         plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
         return texts.select(F.col("hash").alias(name), plain.alias(f"body_{name}"))
 
-    longest = F.greatest(F.length("body_a"), F.length("body_b"))
+    # With a limit the edit distance stops early; it is then -1 beyond the limit.
     both = close.join(body("a"), "a").join(body("b"), "b")
-    return both.filter(F.levenshtein("body_a", "body_b") <= longest * (1 - similarity)).select("a", "b")
+    edits = f"cast(floor(greatest(length(body_a), length(body_b)) * {1 - similarity:.6f}) as int)"
+    return both.filter(F.expr(f"levenshtein(body_a, body_b, {edits})") >= 0).select("a", "b")
 
 
 def drop_repeated_lines(

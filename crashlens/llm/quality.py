@@ -169,6 +169,8 @@ def fit_quality(
     sample = labelled_sample(docs, labels, label_col, training_rows, id_col, text_col)
     ordered = sample.repartition(1).sortWithinPartitions("id", "label").select("text", "label")
     row = ordered.mapInArrow(learn, ", ".join(f"{f} binary" for f in Model._fields)).first()
+    if row is None:  # no labelled document
+        return fit(text_features(np.zeros(0, np.uint8), np.zeros(1, np.int64)), np.zeros(0))
     bias, weight, vector, mean, spread = (np.frombuffer(v) for v in row)
     return Model(float(bias[0]), weight, vector.reshape(-1, RANK), mean, spread)
 

@@ -16,6 +16,7 @@ with each file's first and last document and the number of tokens before it.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -131,6 +132,11 @@ def read_token_file(source, wanted: Iterable[int] | None = None) -> Iterator[tup
         yield entries["doc_id"][docs], starts[docs], count, ids
 
 
+def _filesystem(folder: str) -> tuple[pafs.FileSystem, str]:
+    """pyarrow's file system for a folder; Spark also writes local ones as ``file:/path``."""
+    return pafs.FileSystem.from_uri(re.sub("^file:/+", "file:///", folder))
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -152,7 +158,7 @@ def write_token_files(
     schema = "file string, documents long, tokens long, first_doc long, last_doc long"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = pafs.FileSystem.from_uri(folder)
+        fs, path = _filesystem(folder)
         fs.create_dir(path)
         name = f"tokens-{TaskContext.get().partitionId():06d}.zst"
         part = f"{path}/.{name}.{uuid.uuid4().hex}"
@@ -194,7 +200,7 @@ def read_token_files(spark: SparkSession, folder: str, wanted: list[int] | None
         files = files.filter(within)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, path = pafs.FileSystem.from_uri(folder)
+        fs, path = _filesystem(folder)
         for batch in batches:
             for name, base in zip(batch["file"].to_pylist(), batch["start"].to_pylist()):
                 with fs.open_input_file(f"{path}/{name}") as source:
