@@ -3,7 +3,9 @@
 Items that share a bucket may be similar.  In a small bucket every pair is a
 candidate.  In a larger one each item is paired with the bucket's most central
 members only, those that share the most buckets with the most items: a group of
-copies varies around its original, which is also its most central member.
+copies varies around its original, which is also its most central member.  A
+link between two members that are both less central is only found if they also
+meet in a smaller bucket.
 """
 
 from __future__ import annotations
