@@ -260,7 +260,7 @@ def answer_value_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_crashes_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     units = _tables(spark, data_dir, "units").units
-    return approx_distinct_per_group(units, "VEH_MAKE_ID", "CRASH_ID", rsd=0.02, out="crashes")
+    return approx_distinct_per_group(units, "VEH_MAKE_ID", "CRASH_ID", rsd=0.005, out="crashes")
 
 
 def approx_distinct_driver_zips(spark: SparkSession, data_dir: str) -> DataFrame:

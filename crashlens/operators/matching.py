@@ -24,10 +24,8 @@ themselves:
 
 A key that is not found hot still gets the exact answer through the unsalted
 path; keys are matched by a 64-bit hash of the key only to decide which rows
-to spread, and the join itself compares the keys.  The salt is random, but the answer
-does not depend on it: a hot key in the set matches every salt, and a hot key
-outside it matches none.  A retried task that draws other salts returns the
-same rows, and Spark reruns the stage consistently.
+to spread, and the join itself compares the keys.  The salt is a hash of the
+row, so a retried task puts every row where its first attempt did.
 """
 
 from __future__ import annotations
@@ -133,7 +131,7 @@ def _spread_hot(
     # Rows with a null key never match, so any salt is right for them; salting
     # them too keeps a hot null key (kept by an anti join) off a single task.
     spread_row = F.col(_HOT) | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    salt = F.when(spread_row, F.floor(F.rand(seed=7) * salts).cast("int")).otherwise(F.lit(0))
+    salt = F.when(spread_row, F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")).otherwise(F.lit(0))
     left = tagged.withColumn(_SALT, salt).drop(_HOT, _HASH)
     hot_right = right.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left_semi").drop(_HASH)
     spread = hot_right.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))

@@ -96,7 +96,7 @@ _ANSWERS: dict[str, tuple[Callable[[CrashTables], DataFrame], tuple[str, ...] |
     "Analysis2": (lambda t: A.two_wheeler_count(t.units), None),
     "Analysis3": (lambda t: A.top_makes_fatal_no_airbag(t.person, t.units), ("VEH_MAKE_ID",)),
     "Analysis4": (lambda t: A.licensed_hit_and_run_count(t.person, t.units), None),
-    "Analysis5": (lambda t: A.top_state_non_female(t.person), ("DRVR_LIC_STATE_ID",)),
+    "Analysis5": (lambda t: A.top_state_non_female(t.person), None),
     "Analysis6": (lambda t: A.injury_makes_rank_band(t.person, t.units), ("VEH_MAKE_ID",)),
     "Analysis7": (
         lambda t: A.top_ethnicity_per_body_style(t.person, t.units),
@@ -175,7 +175,9 @@ def table_signatures(tables: CrashTables, names: Iterable[str] = REPORT_TABLES)
     parts = []
     for name in names:
         df = tables.get(name)
-        row_hash = F.xxhash64(*[F.col(c) for c in _signed_columns(name, df)]).cast("decimal(38,0)")
+        signed = _signed_columns(name, df)
+        # The hash skips nulls; the flags tell which column a value stands in.
+        row_hash = F.xxhash64(*signed, *[F.col(c).isNull() for c in signed]).cast("decimal(38,0)")
         parts.append(
             df.agg(
                 F.lit(name).alias("t"),
@@ -201,20 +203,25 @@ def _stored_signature(spark: SparkSession, marker: str) -> str | None:
     return rows[0]["value"] if len(rows) == 1 else None
 
 
+def _mark(spark: SparkSession, state: str, signature: str) -> None:
+    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(f"{state}.done")
+
+
 def _store(spark: SparkSession, name: str, rows: DataFrame, out: str, signature: str) -> None:
     state = f"{out}/_answers/{name}"
+    # From here until the end the answer counts as missing, so a stop in between is noticed.
+    _mark(spark, state, "unfinished")
     rows.withColumn("inputs", F.lit(signature)).coalesce(1).write.mode("overwrite").parquet(state)
     saved = spark.read.parquet(state).drop("inputs")
     header = _ANSWERS[name][1]
     ordered = saved.coalesce(1).sortWithinPartitions("place")
     if header is None:
-        write_answer_value(ordered.select("n"), f"{out}/{name}")
+        value = F.coalesce("label", F.lit("")) if name in _RANKED_KEYS else F.col("n")
+        write_answer_value(ordered.select(value.alias("value")), f"{out}/{name}")
     else:
         labels = [F.col(c).alias(h) for c, h in zip(("label", "label2"), header)]
         write_answer_table(ordered.select(*labels), f"{out}/{name}")
-    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(
-        f"{state}.done"
-    )
+    _mark(spark, state, signature)
 
 
 def store_answers(

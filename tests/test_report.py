@@ -131,3 +131,24 @@ def test_changes_outside_the_answers_columns_keep_stored_answers(spark, tables,
     computed = []
     resume_report(changed, out, after_store=computed.append)
     assert computed == []
+
+
+def test_stop_while_an_answer_is_replaced(spark, tables, clean, scratch, monkeypatch):
+    """A rerun that stops after an answer's folder is gone leaves nothing that resume would trust."""
+    from crashlens.plans import report
+
+    out = f"{scratch}/stopped"
+    run_report(tables, out)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(report, "write_answer_table", stop)
+        with pytest.raises(RuntimeError):
+            run_report(tables, out, names=["Analysis3"])
+    spark.createDataFrame([], "analysis string, place int, label string, label2 string, n long, inputs string").write.mode(
+        "overwrite"
+    ).parquet(f"{out}/_answers/Analysis3")
+    resumed = resume_report(tables, out, names=["Analysis3"]).count()
+    assert resumed == run_report(tables, f"{scratch}/whole", names=["Analysis3"]).count() > 0
