@@ -1,27 +1,35 @@
-"""Candidate pairs from buckets of likely similar items, without pairing whole buckets.
+"""Links between similar items that share buckets, without pairing whole buckets.
 
 Items that share a bucket may be similar.  In a small bucket every pair is a
-candidate.  In a larger one each item is paired with the bucket's most central
-members only, those that share the most buckets with the most items: a group of
-copies varies around its original, which is also its most central member.  A
-link between two members that are both less central is only found if they also
-meet in a smaller bucket.
+candidate.  In a larger one each item is first paired with the most central
+member only, the one that shares the most buckets with the most items: a group
+of copies varies around its original, which is also its most central member.
+The links found so far usually join a large bucket into one group, and pairs
+within a group need no further look.
+
+Where a large bucket still holds several groups, its members outside the
+largest group meet all members of other groups.  They are compared by a few
+bits each against packed blocks of members, and only pairs close enough become
+rows.  So no link between two groups is lost, whatever the size of a bucket.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.bloom import build_filter, maybe_in
+from crashlens.operators.components import connected_components
 
-#: Members up to which a bucket is paired in full, and central members kept of a larger one.
+#: Members up to which a bucket is paired in full.
 SMALL_BUCKET = 8
-#: Central members that every item of a larger bucket is compared with first.
-HUBS = 2
+#: Members of a large bucket that are packed into one row, on average.
+PACKED = 256
 
 
-def shared_buckets(entries: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame) -> DataFrame:
     """Entries ``bucket, item`` of buckets with more than one item, with the bucket's ``size``.
 
     Sizes are counted with partial sums before the shuffle, and Spark can split
@@ -33,20 +41,61 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return maybe_in(entries, "bucket", build_filter(sizes, "bucket")).join(sizes, "bucket")
 
 
-def central_members(shared: DataFrame) -> DataFrame:
-    """At most ``SMALL_BUCKET`` members of each bucket, ``bucket, hub, place``, the most central first."""
+def _first_pairs(shared: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` with ``a < b``: all of small buckets, and those with the central member of larger ones."""
     weight = shared.groupBy("item").agg(F.sum("size").alias("weight"))
     order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "item")
-    ranked = shared.join(weight, "item").withColumn("place", F.row_number().over(order))
-    return ranked.filter(F.col("place") <= SMALL_BUCKET).select("bucket", F.col("item").alias("hub"), "place")
+    ranked = shared.join(weight, "item").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SMALL_BUCKET)
+    central = ranked.filter((F.col("size") <= SMALL_BUCKET) | (F.col("place") == 1)).select("bucket", F.col("item").alias("hub"))
+    return _ordered(shared.join(central, "bucket").filter(F.col("item") != F.col("hub")), "item", "hub")
+
+
+def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
+    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+
+
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, words: int) -> DataFrame:
+    """Distinct close pairs ``a, b`` of large buckets whose members ``groups`` leaves in different components.
+
+    A bucket's packed blocks are dealt over about the square root of their
+    number of parts, and its outside members are repeated once per part.
+    """
+    component = F.coalesce("component", "item").alias("component")
+    large = shared.filter(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "item"), "item", "left")
+    large = large.select("bucket", "item", "size", component)
+    parts = large.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
+    split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    blocks = F.ceil(F.col("size") / PACKED)
+    members = (
+        large.join(split.filter("parts > 1").drop("parts"), "bucket")
+        .join(traits, "item")
+        .select("bucket", "item", "component", "largest", "bits", "limit", blocks.alias("blocks"), F.ceil(F.sqrt(blocks)).alias("parts"))
+        .checkpoint()
+    )
+    block = F.pmod(F.xxhash64("item"), F.col("blocks"))
+    packed = members.groupBy("bucket", block.alias("block"), F.pmod(block, F.col("parts")).alias("part")).agg(
+        F.collect_list(F.struct("item", "component", "bits")).alias("others")
+    )
+    outside = members.filter("component != largest").select(
+        "bucket", "item", "component", "bits", "limit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    )
+    differing = " + ".join(f"bit_count(o.bits[{k}] ^ bits[{k}])" for k in range(words))
+    close = F.expr(f"transform(filter(others, o -> o.component != component AND {differing} <= limit), o -> o.item)")
+    return _ordered(outside.join(packed, ["bucket", "part"]).select("item", F.explode(close).alias("other")), "item", "other")
 
 
-def pair_up(shared: DataFrame, central: DataFrame, later: bool = False) -> DataFrame:
-    """Distinct candidate pairs ``a, b`` with ``a < b``.
+def link_items(entries: DataFrame, traits: DataFrame, words: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Components ``node, component`` of the items that confirmed links join.
 
-    At first small buckets are paired in full and larger ones with their
-    ``HUBS``; with ``later``, larger ones with their other central members.
+    ``entries`` holds ``bucket, item``.  ``traits`` has ``item, bits, limit`` for
+    every item: an array of that many 64-bit ``words``, and in how many bits a
+    similar item may differ.  ``confirm`` takes candidate pairs ``a, b`` and returns those
+    that are links.
     """
-    due = (F.col("size") > SMALL_BUCKET) & (F.col("place") > HUBS) if later else (F.col("size") <= SMALL_BUCKET) | (F.col("place") <= HUBS)
-    pairs = shared.join(central, "bucket").filter(due & (F.col("item") != F.col("hub")))
-    return pairs.select(F.least("item", "hub").alias("a"), F.greatest("item", "hub").alias("b")).distinct()
+    shared = _shared_buckets(entries).checkpoint()
+    links = confirm(_first_pairs(shared)).checkpoint()
+    groups = connected_components(links, "a", "b").checkpoint()
+    between = _pairs_between_groups(shared, groups, traits, words).checkpoint()
+    if between.isEmpty():
+        return groups
+    return connected_components(links.unionByName(confirm(between)), "a", "b")

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bitmap import build_bitmap, may_hold
-from crashlens.llm.candidates import central_members, pair_up, shared_buckets
-from crashlens.operators.components import connected_components
+from crashlens.llm.candidates import link_items
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 #: Words from which on a line takes part; at least two.
@@ -35,6 +34,9 @@ MIN_WORDS = 8
 MAX_BITS = 3
 BLOCK_BITS = [11, 11, 11, 11, 10, 10]
 
+#: Every byte value as eight bytes, one for each of its bits.
+_BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
+
 _DIGIT_FREE = T.PLAIN_WORDS._replace(value=T.PLAIN_WORDS.value.copy())
 _DIGIT_FREE.value[list(b"123456789")] = T.PLAIN_WORDS.value[ord("0")]
 
@@ -69,10 +71,14 @@ def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
     hashes, row = hashes[wanted[row]], row[wanted[row]]
     if not len(row):
         return np.zeros(0, np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
-    votes = np.add.reduceat(bits, first, axis=0, dtype=np.int32)
     size = np.diff(np.append(first, len(row)))
+    # One byte counts the votes on one bit, for at most 255 votes at a time.
+    pieces = -(-size // 255)
+    at = np.cumsum(pieces) - pieces
+    begin = np.repeat(first - 255 * at, pieces) + 255 * np.arange(pieces.sum())
+    counts = np.add.reduceat(_BIT_BYTES[hashes.view(np.uint8).reshape(-1, 8)], begin, axis=0)
+    votes = np.add.reduceat(counts.view(np.uint8), at, axis=0, dtype=np.int32)
     return np.packbits(2 * votes > size[:, None], axis=1).view(np.uint64).ravel()
 
 
@@ -124,21 +130,16 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
     return found.groupBy("hash").agg(F.min("body").alias("body")).join(wanted, "hash", "left_semi")
 
 
-def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Links ``a, b`` between hashes of different lines (``hash, simhash``) that are nearly the same."""
-    edges = np.cumsum([0, *BLOCK_BITS])
-    block = [F.shiftright("simhash", int(e)).bitwiseAND(F.lit((1 << w) - 1)) for e, w in zip(edges, BLOCK_BITS)]
-    buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.lit(k), block[i], block[j], block[k]) for i, j, k in combinations(range(6), 3)])
-    shared = shared_buckets(lines.select(F.explode(buckets).alias("bucket"), F.col("hash").alias("item"))).checkpoint()
-    central = central_members(shared).checkpoint()
-    pairs = pair_up(shared, central).unionByName(pair_up(shared, central, later=True))
+def _confirmed(pairs: DataFrame, docs: DataFrame, lines: DataFrame, similarity: float, text_col: str) -> DataFrame:
+    """Pairs of line hashes whose SimHashes and then whose texts are nearly the same."""
 
     def side(name: str) -> DataFrame:
         return lines.select(F.col("hash").alias(name), F.col("simhash").alias(f"simhash_{name}"))
 
     near = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= MAX_BITS
     close = pairs.join(side("a"), "a").join(side("b"), "b").filter(near).select("a", "b").checkpoint()
-    texts = _texts_of(docs, close.select(F.explode(F.array("a", "b")).alias("hash")).distinct(), text_col).checkpoint()
+    wanted = close.select(F.col("a").alias("hash")).union(close.select("b")).distinct()
+    texts = _texts_of(docs, wanted, text_col).checkpoint()
 
     def body(name: str) -> DataFrame:
         plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
@@ -147,7 +148,23 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
     # With a limit the edit distance stops early; it is then -1 beyond the limit.
     both = close.join(body("a"), "a").join(body("b"), "b")
     edits = f"cast(floor(greatest(length(body_a), length(body_b)) * {1 - similarity:.6f}) as int)"
-    return both.filter(F.expr(f"levenshtein(body_a, body_b, {edits})") >= 0).select("a", "b")
+    # Replacing every word that differs in its place bounds the distance from above, at little cost.
+    word_edits = "(x, y) -> if(x <=> y, 0, greatest(coalesce(length(x), 0), coalesce(length(y), 0)) + 1)"
+    bound = f"aggregate(zip_with(split(body_a, ' '), split(body_b, ' '), {word_edits}), 0, (s, d) -> s + d)"
+    return both.filter(F.expr(f"{bound} <= {edits} OR levenshtein(body_a, body_b, {edits}) >= 0")).select("a", "b")
+
+
+def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
+    """Groups ``node, component`` of hashes of different lines (``hash, simhash``) that are nearly the same."""
+    edges = np.cumsum([0, *BLOCK_BITS])
+    block = [F.shiftright("simhash", int(e)).bitwiseAND(F.lit((1 << w) - 1)) for e, w in zip(edges, BLOCK_BITS)]
+    buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.lit(k), block[i], block[j], block[k]) for i, j, k in combinations(range(6), 3)])
+    return link_items(
+        lines.select(F.explode(buckets).alias("bucket"), F.col("hash").alias("item")),
+        lines.select(F.col("hash").alias("item"), F.array("simhash").alias("bits"), F.lit(MAX_BITS).alias("limit")),
+        1,
+        lambda pairs: _confirmed(pairs, docs, lines, similarity, text_col),
+    )
 
 
 def drop_repeated_lines(
@@ -165,7 +182,7 @@ def drop_repeated_lines(
         .agg(F.first("simhash").alias("simhash"), F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "text_hash", "line")).alias("first"))
         .checkpoint()
     )
-    groups = connected_components(link_lines(docs, distinct, similarity, text_col), "a", "b")
+    groups = link_lines(docs, distinct, similarity, text_col)
     grouped = distinct.join(groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).filter(F.col("all") > 1)
     repeated = grouped.join(kept, "component").select("hash", "kept")

@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bloom import build_filter, maybe_in
-from crashlens.llm.candidates import central_members, pair_up, shared_buckets
-from crashlens.operators.components import connected_components
+from crashlens.llm.candidates import link_items
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 BAND = 5
 REGISTERS = 32 * BAND
+#: 64-bit words that hold one bit of each register.
+SKETCH_WORDS = -(-REGISTERS // 64)
 _MANTISSA = 10
 #: Chance that unrelated registers agree: equal zeros (1/3) and equal mantissas.
 _CHANCE = 2.0**-_MANTISSA / 3
@@ -125,6 +126,27 @@ def _banded(sets: DataFrame) -> DataFrame:
     return sets.select("node", "sketch").mapInArrow(band, "bucket long, item long")
 
 
+def _sketch_bits(sets: DataFrame, similarity: float) -> DataFrame:
+    """``item, bits, limit``: the last bit of every register, and in how many of them a similar set may differ."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            last = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS) & 1
+            bits = np.zeros((len(last), 64 * SKETCH_WORDS), np.uint8)
+            bits[:, :REGISTERS] = last
+            # Registers that disagree have different last bits half the time; five standard errors are allowed.
+            differ = (1 - similarity) / 2
+            size = np.minimum(batch.column(2).to_numpy() * similarity, REGISTERS)
+            limit = np.ceil(REGISTERS * (differ + 5 * np.sqrt(differ * (1 - differ) / size)))
+            words = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
+            ends = pa.array(np.arange(len(last) + 1, dtype=np.int32) * SKETCH_WORDS)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.ListArray.from_arrays(ends, words), pa.array(limit.astype(np.int32))], ["item", "bits", "limit"]
+            )
+
+    return sets.select("node", "sketch", "n").mapInArrow(pick, "item long, bits array<long>, limit int")
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Candidate pairs whose sizes allow the similarity and whose sketches suggest it."""
 
@@ -137,7 +159,6 @@ def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
                 error = np.sqrt(similarity * (1 - similarity) / np.minimum(batch.column(2).to_numpy(), REGISTERS))
                 yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(agree >= similarity - 5 * error))
 
-
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
 
@@ -208,24 +229,12 @@ def link_near_duplicates(
         .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
         .checkpoint()
     )
-    shared = shared_buckets(_banded(sets)).checkpoint()
-    central = central_members(shared).checkpoint()
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         likely = _likely(pairs, sets, similarity).checkpoint()
-        return _confirmed(likely, sets, docs, similarity, shingle_words, id_col, text_col).checkpoint()
-
-    links = confirmed(pair_up(shared, central))
-    groups = connected_components(links, "a", "b").checkpoint()
-    # Members of large buckets that the first central members did not join meet the others.
-    apart = pair_up(shared, central, later=True)
-
-    def side(name: str) -> DataFrame:
-        return groups.select(F.col("node").alias(name), F.col("component").alias(f"in_{name}"))
-
-    apart = apart.join(side("a"), "a", "left").join(side("b"), "b", "left").filter(~F.col("in_a").eqNullSafe(F.col("in_b")) | F.col("in_a").isNull())
-    groups = connected_components(links.unionByName(confirmed(apart.select("a", "b"))), "a", "b")
+        return _confirmed(likely, sets, docs, similarity, shingle_words, id_col, text_col)
 
+    groups = link_items(_banded(sets), _sketch_bits(sets, similarity), SKETCH_WORDS, confirmed)
     joined = sets.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(least, "component").select("node", "component_id")

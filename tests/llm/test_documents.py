@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from crashlens.llm.candidates import link_items
 from crashlens.llm.decontaminate import drop_contaminated, find_contamination
 from crashlens.llm.divergence import judge_quality, text_measures
 from crashlens.llm.lines import drop_repeated_lines
@@ -59,6 +62,30 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_large_buckets_lose_no_link(spark):
+    """Many groups in one bucket, most of them far from its central member."""
+    codes = random.Random(3).sample(range(1 << 12), 700)
+    least = dict(enumerate(codes))
+    near = {a: [b for b, y in enumerate(codes) if (x ^ y).bit_count() <= 1] for a, x in enumerate(codes)}
+    for _ in codes:
+        least = {a: min(least[b] for b in near[a]) for a in near}
+    items = spark.createDataFrame(list(enumerate(codes)), "item long, code long").cache()
+
+    def confirm(pairs):
+        a, b = (items.select(F.col("item").alias(k), F.col("code").alias(f"code_{k}")) for k in "ab")
+        return pairs.join(a, "a").join(b, "b").filter("bit_count(code_a ^ code_b) <= 1").select("a", "b")
+
+    entries = items.select(F.lit(1).cast("long").alias("bucket"), "item")
+    found = link_items(entries, items.select("item", F.array("code").alias("bits"), F.lit(1).alias("limit")), 1, confirm)
+    groups = {}
+    for row in found.collect():
+        groups.setdefault(row.component, set()).add(row.node)
+    expected = {}
+    for item, code in least.items():
+        expected.setdefault(code, set()).add(item)
+    assert sorted(map(sorted, groups.values())) == sorted(sorted(g) for g in expected.values() if len(g) > 1)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = link_near_duplicates(odd)
     assert found.count() == len(ODD)
