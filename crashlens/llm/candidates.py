@@ -9,8 +9,10 @@ within a group need no further look.
 
 Where a large bucket still holds several groups, its members outside the
 largest group meet all members of other groups.  They are compared by a few
-bits each against packed blocks of members, and only pairs close enough become
-rows.  So no link between two groups is lost, whatever the size of a bucket.
+bits each against packed blocks of members.  At first each of them is paired
+with two of the members close enough, which joins most of what belongs
+together; then every close pair that still lies between two groups is a
+candidate.  So no link between two groups is lost, whatever the size of a bucket.
 """
 
 from __future__ import annotations
@@ -54,9 +56,12 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, words: int) -> DataFrame:
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, words: int, every: bool) -> DataFrame:
     """Distinct close pairs ``a, b`` of large buckets whose members ``groups`` leaves in different components.
 
+    Without ``every``, an item outside its bucket's largest component is paired
+    with the closest such member and with the least one only.
+
     A bucket's packed blocks are dealt over about the square root of their
     number of parts, and its outside members are repeated once per part.
     """
@@ -80,8 +85,15 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFram
         "bucket", "item", "component", "bits", "limit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     )
     differing = " + ".join(f"bit_count(o.bits[{k}] ^ bits[{k}])" for k in range(words))
-    close = F.expr(f"transform(filter(others, o -> o.component != component AND {differing} <= limit), o -> o.item)")
-    return _ordered(outside.join(packed, ["bucket", "part"]).select("item", F.explode(close).alias("other")), "item", "other")
+    close = f"filter(others, o -> o.component != component AND {differing} <= limit)"
+    met = outside.join(packed, ["bucket", "part"])
+    if every:
+        return _ordered(met.select("item", F.explode(F.expr(f"transform({close}, o -> o.item)")).alias("other")), "item", "other")
+    ranked = met.select("item", F.expr(f"transform({close}, o -> struct({differing} AS differ, o.item AS other))").alias("close"))
+    least = F.array_min(F.transform("close", lambda c: c["other"]))
+    found = ranked.filter(F.size("close") > 0).select("item", F.array_min("close").alias("closest"), least.alias("least"))
+    best = found.groupBy("item").agg(F.min("closest")["other"].alias("closest"), F.min("least").alias("least"))
+    return _ordered(best.select("item", F.explode(F.array("closest", "least")).alias("other")), "item", "other")
 
 
 def link_items(entries: DataFrame, traits: DataFrame, words: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -95,7 +107,10 @@ def link_items(entries: DataFrame, traits: DataFrame, words: int, confirm: Calla
     shared = _shared_buckets(entries).checkpoint()
     links = confirm(_first_pairs(shared)).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
-    between = _pairs_between_groups(shared, groups, traits, words).checkpoint()
-    if between.isEmpty():
-        return groups
-    return connected_components(links.unionByName(confirm(between)), "a", "b")
+    for every in (False, True):
+        between = _pairs_between_groups(shared, groups, traits, words, every).checkpoint()
+        if between.isEmpty():
+            break
+        links = links.unionByName(confirm(between)).checkpoint()
+        groups = connected_components(links, "a", "b").checkpoint()
+    return groups
