@@ -8,17 +8,20 @@ The links found so far usually join a large bucket into one group, and pairs
 within a group need no further look.
 
 Where a large bucket still holds several groups, its members outside the
-largest group meet all members of other groups.  They are compared by a few
-bits each against packed blocks of members.  At first each of them is paired
-with two of the members close enough, which joins most of what belongs
-together; then every close pair that still lies between two groups is a
-candidate.  So no link between two groups is lost, whatever the size of a bucket.
+largest group meet all members of other groups.  Blocks of members are compared
+bit by bit inside tasks, and only close pairs become rows.  At first each
+outside member is paired with two of the members close enough, which joins most
+of what belongs together; then every close pair that still lies between two
+groups is a candidate.  So no link between two groups is lost, whatever the
+size of a bucket.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,14 +59,44 @@ def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
     return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, words: int, every: bool) -> DataFrame:
+def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Items, components, bits (a row of 64-bit words each) and reach of a block's members."""
+    members = block.values
+    bits = members.field("bits").flatten().to_numpy().reshape(len(members), -1)
+    return members.field("item").to_numpy(), members.field("component").to_numpy(), bits, members.field("reach").to_numpy()
+
+
+def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``item, other, differ`` of close pairs in different components, for each pair of blocks."""
+    for batch in batches:
+        for those, others in zip(*batch.columns):
+            (item, group, bits, reach), (item_b, group_b, bits_b, reach_b) = _unpacked(those), _unpacked(others)
+            differ = np.zeros((len(item), len(item_b)), np.int32)
+            for word, word_b in zip(bits.T, bits_b.T):
+                differ += np.bitwise_count(word[:, None] ^ word_b)
+            one, other = np.nonzero((differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
+            columns = [pa.array(item[one]), pa.array(item_b[other]), pa.array(differ[one, other])]
+            yield pa.RecordBatch.from_arrays(columns, ["item", "other", "differ"])
+
+
+def _closest_and_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each item's close pairs in a pair of blocks, the closest and the one with the least other item."""
+    for pairs in _close_pairs(batches):
+        item, other, differ = (column.to_numpy() for column in pairs.columns)
+        chosen = []
+        for order in (np.lexsort((other, differ, item)), np.lexsort((other, item))):
+            chosen.append(order[np.diff(item[order], prepend=~item[order[:1]]) != 0])
+        yield pairs.take(pa.array(np.concatenate(chosen)))
+
+
+def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, every: bool) -> DataFrame:
     """Distinct close pairs ``a, b`` of large buckets whose members ``groups`` leaves in different components.
 
     Without ``every``, an item outside its bucket's largest component is paired
     with the closest such member and with the least one only.
 
-    A bucket's packed blocks are dealt over about the square root of their
-    number of parts, and its outside members are repeated once per part.
+    A bucket's blocks are dealt over about the square root of their number of
+    parts, and the blocks of outside members are repeated once per part.
     """
     component = F.coalesce("component", "item").alias("component")
     large = shared.filter(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "item"), "item", "left")
@@ -74,41 +107,35 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFram
     members = (
         large.join(split.filter("parts > 1").drop("parts"), "bucket")
         .join(traits, "item")
-        .select("bucket", "item", "component", "largest", "bits", "limit", blocks.alias("blocks"), F.ceil(F.sqrt(blocks)).alias("parts"))
+        .withColumns({"block": F.pmod(F.xxhash64("item"), blocks), "parts": F.ceil(F.sqrt(blocks))})
         .checkpoint()
     )
-    block = F.pmod(F.xxhash64("item"), F.col("blocks"))
-    packed = members.groupBy("bucket", block.alias("block"), F.pmod(block, F.col("parts")).alias("part")).agg(
-        F.collect_list(F.struct("item", "component", "bits")).alias("others")
-    )
-    outside = members.filter("component != largest").select(
-        "bucket", "item", "component", "bits", "limit", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    )
-    differing = " + ".join(f"bit_count(o.bits[{k}] ^ bits[{k}])" for k in range(words))
-    close = f"filter(others, o -> o.component != component AND {differing} <= limit)"
-    met = outside.join(packed, ["bucket", "part"])
+    block = F.collect_list(F.struct("item", "component", "bits", "reach"))
+    packed = members.groupBy("bucket", "block", F.pmod("block", "parts").alias("part")).agg(block.alias("others"))
+    outside = members.filter("component != largest").groupBy("bucket", "block", "parts").agg(block.alias("those"))
+    outside = outside.select("bucket", "those", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    met = outside.join(packed, ["bucket", "part"]).select("those", "others")
+    schema = "item long, other long, differ int"
     if every:
-        return _ordered(met.select("item", F.explode(F.expr(f"transform({close}, o -> o.item)")).alias("other")), "item", "other")
-    ranked = met.select("item", F.expr(f"transform({close}, o -> struct({differing} AS differ, o.item AS other))").alias("close"))
-    least = F.array_min(F.transform("close", lambda c: c["other"]))
-    found = ranked.filter(F.size("close") > 0).select("item", F.array_min("close").alias("closest"), least.alias("least"))
-    best = found.groupBy("item").agg(F.min("closest")["other"].alias("closest"), F.min("least").alias("least"))
+        return _ordered(met.mapInArrow(_close_pairs, schema), "item", "other")
+    found = met.mapInArrow(_closest_and_least, schema)
+    best = found.groupBy("item").agg(F.min_by("other", F.struct("differ", "other")).alias("closest"), F.min("other").alias("least"))
     return _ordered(best.select("item", F.explode(F.array("closest", "least")).alias("other")), "item", "other")
 
 
-def link_items(entries: DataFrame, traits: DataFrame, words: int, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_items(entries: DataFrame, traits: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Components ``node, component`` of the items that confirmed links join.
 
-    ``entries`` holds ``bucket, item``.  ``traits`` has ``item, bits, limit`` for
-    every item: an array of that many 64-bit ``words``, and in how many bits a
-    similar item may differ.  ``confirm`` takes candidate pairs ``a, b`` and returns those
-    that are links.
+    ``entries`` holds ``bucket, item``.  ``traits`` has ``item, bits, reach`` for
+    every item: an array of 64-bit words, and a number; similar items differ in
+    at most as many bits as their reaches add up to.  ``confirm`` takes candidate
+    pairs ``a, b`` and returns those that are links.
     """
     shared = _shared_buckets(entries).checkpoint()
     links = confirm(_first_pairs(shared)).checkpoint()
     groups = connected_components(links, "a", "b").checkpoint()
     for every in (False, True):
-        between = _pairs_between_groups(shared, groups, traits, words, every).checkpoint()
+        between = _pairs_between_groups(shared, groups, traits, every).checkpoint()
         if between.isEmpty():
             break
         links = links.unionByName(confirm(between)).checkpoint()

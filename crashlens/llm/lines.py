@@ -161,8 +161,7 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
     buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.lit(k), block[i], block[j], block[k]) for i, j, k in combinations(range(6), 3)])
     return link_items(
         lines.select(F.explode(buckets).alias("bucket"), F.col("hash").alias("item")),
-        lines.select(F.col("hash").alias("item"), F.array("simhash").alias("bits"), F.lit(MAX_BITS).alias("limit")),
-        1,
+        lines.select(F.col("hash").alias("item"), F.array("simhash").alias("bits"), F.lit(MAX_BITS / 2).alias("reach")),
         lambda pairs: _confirmed(pairs, docs, lines, similarity, text_col),
     )
 

@@ -10,8 +10,10 @@ million.
 
 Documents with the same set are merged first.  Candidate pairs are sifted by
 size and by the similarity that their sketches suggest, corrected for registers
-that agree by chance, and then confirmed on the full shingle sets.  Confirmed
-links join documents into components.
+that agree by chance.  Parity bits sift them further: every shingle flips one of
+``PARITY_BITS`` bits, so two sets differ in at least as many shingles as bits.
+What is left is confirmed on the full shingle sets.  Confirmed links join
+documents into components.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
@@ -30,8 +32,7 @@ from crashlens.sources.storage import ensure_checkpoint_dir
 
 BAND = 5
 REGISTERS = 32 * BAND
-#: 64-bit words that hold one bit of each register.
-SKETCH_WORDS = -(-REGISTERS // 64)
+PARITY_BITS = 1024
 _MANTISSA = 10
 #: Chance that unrelated registers agree: equal zeros (1/3) and equal mantissas.
 _CHANCE = 2.0**-_MANTISSA / 3
@@ -82,8 +83,22 @@ def sketches(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
     return registers
 
 
+def parities(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``PARITY_BITS`` bits per set, in 64-bit words: whether an odd number of its shingles falls on each."""
+    words = np.zeros(len(count) * PARITY_BITS // 64, np.uint64)
+    bit = (shingles >> np.uint64(16)) % np.uint64(PARITY_BITS)
+    word = np.repeat(np.arange(len(count)) * (PARITY_BITS // 64), count) + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(words, word, np.uint64(1) << (bit & np.uint64(63)))
+    return words
+
+
+def _reach(n: Column, similarity: float) -> Column:
+    """Sets as similar as asked differ in at most as many shingles as their reaches add up to."""
+    return n * ((1 - similarity) / (1 + similarity)) + 1e-6
+
+
 def _sketched(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n, node, sketch`` per row; ``node`` is a hash of the shingle set, null if it is empty."""
+    """``id, n, node, sketch, parity`` per row; ``node`` is a hash of the shingle set, null if it is empty."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,18 +106,20 @@ def _sketched(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -
             for a, b in T.blocks(offsets):
                 shingles, count = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shingle_words)
                 registers = sketches(shingles, count)
+                ends = pa.array(np.arange(len(count) + 1, dtype=np.int32) * (PARITY_BITS // 64))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
                         pa.array(count.astype(np.int64)),
                         pa.array(_set_hash(shingles, count).view(np.int64), mask=count == 0),
                         pa.array([r.tobytes() for r in registers], pa.binary()),
+                        pa.ListArray.from_arrays(ends, pa.array(parities(shingles, count).view(np.int64))),
                     ],
-                    ["id", "n", "node", "sketch"],
+                    ["id", "n", "node", "sketch", "parity"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(sketch, f"id {kind}, n long, node long, sketch binary")
+    return docs.select(id_col, text_col).mapInArrow(sketch, f"id {kind}, n long, node long, sketch binary, parity array<long>")
 
 
 def _set_hash(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -126,45 +143,28 @@ def _banded(sets: DataFrame) -> DataFrame:
     return sets.select("node", "sketch").mapInArrow(band, "bucket long, item long")
 
 
-def _sketch_bits(sets: DataFrame, similarity: float) -> DataFrame:
-    """``item, bits, limit``: the last bit of every register, and in how many of them a similar set may differ."""
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            last = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, REGISTERS) & 1
-            bits = np.zeros((len(last), 64 * SKETCH_WORDS), np.uint8)
-            bits[:, :REGISTERS] = last
-            # Registers that disagree have different last bits half the time; five standard errors are allowed.
-            differ = (1 - similarity) / 2
-            size = np.minimum(batch.column(2).to_numpy() * similarity, REGISTERS)
-            limit = np.ceil(REGISTERS * (differ + 5 * np.sqrt(differ * (1 - differ) / size)))
-            words = pa.array(np.packbits(bits, axis=1).view(np.int64).ravel())
-            ends = pa.array(np.arange(len(last) + 1, dtype=np.int32) * SKETCH_WORDS)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(ends, words), pa.array(limit.astype(np.int32))], ["item", "bits", "limit"]
-            )
-
-    return sets.select("node", "sketch", "n").mapInArrow(pick, "item long, bits array<long>, limit int")
-
-
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs whose sizes allow the similarity and whose sketches suggest it."""
+    """Candidate pairs whose sizes and parities allow the similarity and whose sketches suggest it."""
 
     def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (3, 4))
+                left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (4, 5))
                 agree = ((left == right).mean(axis=1) - _CHANCE) / (1 - _CHANCE)
                 # Five standard errors below; short texts fill fewer registers of their own.
                 error = np.sqrt(similarity * (1 - similarity) / np.minimum(batch.column(2).to_numpy(), REGISTERS))
-                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(agree >= similarity - 5 * error))
+                odd, odd_b = (batch.column(k).flatten().to_numpy().reshape(len(batch), -1) for k in (6, 7))
+                differ = np.bitwise_count(odd ^ odd_b).sum(axis=1)
+                close = (agree >= similarity - 5 * error) & (differ <= batch.column(3).to_numpy())
+                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
 
     def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("sketch").alias(f"s_{name}"))
+        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "sketch", "parity")])
 
     small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     both = pairs.join(side("a"), "a").join(side("b"), "b").filter(small >= large * similarity)
-    return both.select("a", "b", small.alias("n"), "s_a", "s_b").mapInArrow(sift, "a long, b long")
+    reach = _reach(F.col("n_a") + F.col("n_b"), similarity).alias("reach")
+    return both.select("a", "b", small.alias("n"), reach, "sketch_a", "sketch_b", "parity_a", "parity_b").mapInArrow(sift, "a long, b long")
 
 
 def _confirmed(
@@ -226,7 +226,7 @@ def link_near_duplicates(
     sets = (
         sketched.filter(F.col("node").isNotNull() & F.col("id").isNotNull())
         .groupBy("node")
-        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
         .checkpoint()
     )
 
@@ -234,7 +234,8 @@ def link_near_duplicates(
         likely = _likely(pairs, sets, similarity).checkpoint()
         return _confirmed(likely, sets, docs, similarity, shingle_words, id_col, text_col)
 
-    groups = link_items(_banded(sets), _sketch_bits(sets, similarity), SKETCH_WORDS, confirmed)
+    traits = sets.select(F.col("node").alias("item"), F.col("parity").alias("bits"), _reach(F.col("n"), similarity).alias("reach"))
+    groups = link_items(_banded(sets), traits, confirmed)
     joined = sets.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = joined.join(least, "component").select("node", "component_id")

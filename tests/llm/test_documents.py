@@ -76,7 +76,7 @@ def test_large_buckets_lose_no_link(spark):
         return pairs.join(a, "a").join(b, "b").filter("bit_count(code_a ^ code_b) <= 1").select("a", "b")
 
     entries = items.select(F.lit(1).cast("long").alias("bucket"), "item")
-    found = link_items(entries, items.select("item", F.array("code").alias("bits"), F.lit(1).alias("limit")), 1, confirm)
+    found = link_items(entries, items.select("item", F.array("code").alias("bits"), F.lit(0.5).alias("reach")), confirm)
     groups = {}
     for row in found.collect():
         groups.setdefault(row.component, set()).add(row.node)
