@@ -52,9 +52,10 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_star_forest(edges: DataFrame) -> bool:
     """True when every node has one edge to a centre that has no smaller neighbour."""
-    centres_with_parent = edges.select(F.col("b").alias("a")).distinct().join(edges.select("a"), "a", "left_semi")
-    multi_parent = edges.groupBy("a").count().filter(F.col("count") > 1)
-    return centres_with_parent.isEmpty() and multi_parent.isEmpty()
+    ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
+    # A leaf has one edge up and none down; a centre has none up.
+    per_node = ends.groupBy("a").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return (per_node.agg(F.max("roles")).first()[0] or 0) <= 1
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
