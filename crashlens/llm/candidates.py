@@ -132,12 +132,14 @@ def link_items(entries: DataFrame, traits: DataFrame, confirm: Callable[[DataFra
     pairs ``a, b`` and returns those that are links.
     """
     shared = _shared_buckets(entries).checkpoint()
-    links = confirm(_first_pairs(shared)).checkpoint()
-    groups = connected_components(links, "a", "b").checkpoint()
+    groups = connected_components(confirm(_first_pairs(shared)), "a", "b").checkpoint()
     for every in (False, True):
         between = _pairs_between_groups(shared, groups, traits, every).checkpoint()
         if between.isEmpty():
             break
-        links = links.unionByName(confirm(between)).checkpoint()
-        groups = connected_components(links, "a", "b").checkpoint()
+        links = confirm(between).checkpoint()
+        if links.isEmpty():
+            continue
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = connected_components(known.unionByName(links), "a", "b").checkpoint()
     return groups
