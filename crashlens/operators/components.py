@@ -50,12 +50,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(to_centre).filter(F.col("a") != F.col("b")).distinct()
 
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """True when every node has one edge to a centre that has no smaller neighbour."""
+def _measure(edges: DataFrame) -> tuple[int, bool]:
+    """Number of edges, and whether every node has one edge to a centre that has no smaller neighbour."""
     ends = edges.select("a", F.lit(1).alias("up"), F.lit(0).alias("down")).union(edges.select("b", F.lit(0), F.lit(1)))
     # A leaf has one edge up and none down; a centre has none up.
-    per_node = ends.groupBy("a").agg((F.sum("up") + F.max("down")).alias("roles"))
-    return (per_node.agg(F.max("roles")).first()[0] or 0) <= 1
+    per_node = ends.groupBy("a").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    found = per_node.agg(F.sum("up").alias("edges"), F.max(F.col("up") + F.col("down")).alias("roles")).first()
+    return found.edges or 0, (found.roles or 0) <= 1
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
@@ -66,13 +67,12 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     current = canonical_edges(edges, src, dst).checkpoint()
-    for _ in range(max_rounds):
-        # No node can hold HOT_ROWS edges while the whole list is shorter; the
-        # count reads the checkpointed edges and saves the hot-key search.
-        spread_hot = current.count() >= HOT_ROWS
-        current = _small_star(_large_star(current, spread_hot)).checkpoint()
-        if _is_star_forest(current):
+    for _ in range(max_rounds + 1):
+        count, stars = _measure(current)
+        if stars:
             break
+        # No node can hold HOT_ROWS edges while the whole list is shorter.
+        current = _small_star(_large_star(current, count >= HOT_ROWS)).checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     members = current.select(F.col("a").alias("node"), F.col("b").alias("component"))
