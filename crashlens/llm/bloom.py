@@ -9,6 +9,7 @@ key; an overfull filter only lets more strangers through.
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,21 +20,27 @@ KEYS_PER_BLOCK = 32
 MAX_BLOCKS = 1 << 17
 
 
+class BloomFilter(NamedTuple):
+    """Rows of the filter that hold any key, and the number of blocks that keys are dealt over."""
+
+    rows: DataFrame
+    blocks: int
+
+
 def _word_bits(key_hash: str) -> list[Column]:
     """The key's bit in each word of its block, six bits of a second hash for each."""
     return [F.expr(f"shiftleft(1L, cast(shiftright(xxhash64(`{key_hash}`), {6 * k}) & 63 as int))") for k in range(WORDS)]
 
 
-def build_filter(keys: DataFrame, hash_col: str, max_blocks: int = MAX_BLOCKS) -> DataFrame:
+def build_filter(keys: DataFrame, hash_col: str, max_blocks: int = MAX_BLOCKS) -> BloomFilter:
     """Filter over the 64-bit hashes in ``hash_col``, sized by their number up to ``max_blocks``."""
     blocks = min(max_blocks, keys.count() // KEYS_PER_BLOCK + 1)
     rows = keys.select(F.pmod(hash_col, F.lit(blocks)).alias("_block"), *[b.alias(f"_word{k}") for k, b in enumerate(_word_bits(hash_col))])
-    return rows.groupBy("_block").agg(*[F.bit_or(f"_word{k}").alias(f"_word{k}") for k in range(WORDS)], F.lit(blocks).alias("_blocks"))
+    return BloomFilter(rows.groupBy("_block").agg(*[F.bit_or(f"_word{k}").alias(f"_word{k}") for k in range(WORDS)]), blocks)
 
 
-def maybe_in(rows: DataFrame, hash_col: str, bloom: DataFrame) -> DataFrame:
+def maybe_in(rows: DataFrame, hash_col: str, bloom: BloomFilter) -> DataFrame:
     """Rows whose ``hash_col`` may be a key of the filter; rows of other keys pass rarely."""
-    size = bloom.agg(F.max("_blocks")).first()[0] or 1
-    joined = rows.withColumn("_block", F.pmod(hash_col, F.lit(size))).join(F.broadcast(bloom), "_block")
+    joined = rows.withColumn("_block", F.pmod(hash_col, F.lit(bloom.blocks))).join(F.broadcast(bloom.rows), "_block")
     held = [F.col(f"_word{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_word_bits(hash_col))]
     return joined.filter(reduce(lambda a, b: a & b, held)).select(*rows.columns)
