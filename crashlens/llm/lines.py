@@ -2,10 +2,13 @@
 
 Lines are compared without case, punctuation and white space, and with every
 digit as 0, so dates and counters do not hide a repetition.  Lines that then
-still differ a little are found by SimHash: each line's pairs of neighbouring words vote on 64 bits.
-Lines whose SimHash differs in at most three bits agree in three of its six
-blocks, whichever bits differ, so each three blocks are a bucket to meet in.
-Three blocks hold 32 bits, enough to keep unrelated lines apart in large tables.
+still differ a little have runs of neighbouring words in common, between the
+places that differ.  Each line picks its runs with the least hashes, so similar
+lines pick alike, and each run is a bucket to meet in.  Runs are measured in
+letters, as a few short words say little.  Short lines also pick shorter runs,
+since one changed word in their middle leaves no long one.
+Each line's pairs of neighbouring words also vote on a 64-bit SimHash, which
+tells most unrelated lines with a phrase in common apart without their texts.
 Pairs are confirmed by edit similarity and joined into groups.  Of every group
 only the first line stays, by document id and then by position.
 
@@ -16,7 +19,6 @@ left alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +32,12 @@ from crashlens.sources.storage import ensure_checkpoint_dir
 
 #: Words from which on a line takes part; at least two.
 MIN_WORDS = 8
-#: SimHash bits that may differ, and the bits of its six blocks.
-MAX_BITS = 3
-BLOCK_BITS = [11, 11, 11, 11, 10, 10]
+#: Letters of a run of words, and the letters below which a line picks such runs.
+RUN_LETTERS = {3: 32, 6: 64, 12: 128, 24: np.inf}
+#: Runs of each length that a line picks.
+RUNS = 8
+#: SimHash bits that may differ.  Unrelated lines differ in 32 on average; two changed words in a line of ten, in about 20.
+MAX_BITS = 28
 
 #: Every byte value as eight bytes, one for each of its bits.
 _BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -82,8 +87,32 @@ def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > size[:, None], axis=1).view(np.uint64).ravel()
 
 
+def word_runs(words: T.Words, lines: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the runs that the wanted lines (a mask) pick, by line, and how many each of these has."""
+    letters = np.concatenate([[0], np.cumsum(words.end - words.start)])
+    of_line = np.bincount(words.row, words.end - words.start, lines)
+    hashes, rows = [], []
+    for least, below in RUN_LETTERS.items():
+        first = np.flatnonzero((wanted & (of_line < below))[words.row])
+        end = np.searchsorted(letters, letters[first] + least)
+        whole = end < len(letters)
+        first, end = first[whole], end[whole]
+        whole = words.row[end - 1] == words.row[first]
+        row, found = words.row[first[whole]], T.run_hashes(words, first[whole], end[whole]) + np.uint64(least)
+        order = np.lexsort((found, row))
+        row, found = row[order], found[order]
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+        row, found = row[new], found[new]
+        picked = np.arange(len(row)) - np.searchsorted(row, row) < RUNS
+        hashes.append(found[picked])
+        rows.append(row[picked])
+    row = np.concatenate(rows)
+    return np.concatenate(hashes)[np.argsort(row, kind="stable")], np.bincount(row, minlength=lines)[wanted]
+
+
 def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, text_hash, line, hash, simhash`` of every line with at least ``min_words`` words."""
+    """``id, text_hash, line, hash, simhash, runs`` of every line with at least ``min_words`` words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -95,6 +124,8 @@ def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 keep = count >= min_words
                 at = pa.array(row[keep] + a)
+                runs, picked = word_runs(words, len(row), keep)
+                ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(at),
@@ -102,13 +133,14 @@ def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                         pa.array(number[keep].astype(np.int32)),
                         pa.array(hashes[keep].view(np.int64)),
                         pa.array(simhashes(words, len(row), keep).view(np.int64)),
+                        pa.ListArray.from_arrays(ends, pa.array(runs.view(np.int64))),
                     ],
-                    ["id", "text_hash", "line", "hash", "simhash"],
+                    ["id", "text_hash", "line", "hash", "simhash", "runs"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(cut, f"id {kind}, text_hash long, line int, hash long, simhash long")
+    return keyed.mapInArrow(cut, f"id {kind}, text_hash long, line int, hash long, simhash long, runs array<long>")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -155,12 +187,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, lines: DataFrame, similarity:
 
 
 def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Groups ``node, component`` of hashes of different lines (``hash, simhash``) that are nearly the same."""
-    edges = np.cumsum([0, *BLOCK_BITS])
-    block = [F.shiftright("simhash", int(e)).bitwiseAND(F.lit((1 << w) - 1)) for e, w in zip(edges, BLOCK_BITS)]
-    buckets = F.array(*[F.xxhash64(F.lit(i), F.lit(j), F.lit(k), block[i], block[j], block[k]) for i, j, k in combinations(range(6), 3)])
+    """Groups ``node, component`` of hashes of different lines (``hash, simhash, runs``) that are nearly the same."""
     return link_items(
-        lines.select(F.explode(buckets).alias("bucket"), F.col("hash").alias("item")),
+        lines.select(F.explode("runs").alias("bucket"), F.col("hash").alias("item")),
         lines.select(F.col("hash").alias("item"), F.array("simhash").alias("bits"), F.lit(MAX_BITS / 2).alias("reach")),
         lambda pairs: _confirmed(pairs, docs, lines, similarity, text_col),
     )
@@ -178,7 +207,12 @@ def drop_repeated_lines(
     lines = _long_lines(docs, id_col, text_col, min_words).checkpoint()
     distinct = (
         lines.groupBy("hash")
-        .agg(F.first("simhash").alias("simhash"), F.count(F.lit(1)).alias("times"), F.min(F.struct("id", "text_hash", "line")).alias("first"))
+        .agg(
+            F.first("simhash").alias("simhash"),
+            F.first("runs").alias("runs"),
+            F.count(F.lit(1)).alias("times"),
+            F.min(F.struct("id", "text_hash", "line")).alias("first"),
+        )
         .checkpoint()
     )
     groups = link_lines(docs, distinct, similarity, text_col)

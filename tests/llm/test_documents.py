@@ -137,6 +137,34 @@ def test_repeated_lines(spark, odd):
     assert result.count() == len(ODD) and result.columns == [*odd.columns, "dropped_lines"]
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_similar_lines_match_all_pairs(spark):
+    """Made-up lines of 8 to 19 words, each with a copy that has one or two other words."""
+    draw = random.Random(8)
+    lines = []
+    for size in range(8, 20):
+        for changed in (1, 2):
+            words = ["".join(draw.choices("abcdefghijklmnop", k=draw.randint(2, 8))) for _ in range(size)]
+            copy = list(words)
+            for at in draw.sample(range(size), changed):
+                copy[at] = "other"
+            lines += [" ".join(words), " ".join(copy)]
+    expected = {
+        b for b, y in enumerate(lines) if any(edits(x, y) <= int(0.2 * max(len(x), len(y)) + 1e-9) for x in lines[:b])
+    }
+    assert len(expected) > 15
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string"))
+    assert {r.doc_id for r in found.collect() if r.dropped_lines} == expected
+
+
 def measures(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     windows = list(zip(words, words[1:], words[2:]))
