@@ -12,8 +12,9 @@ tells most unrelated lines with a phrase in common apart without their texts.
 Pairs are confirmed by edit similarity and joined into groups.  Of every group
 only the first line stays, by document id and then by position.
 
-Short lines, such as headings and list entries, repeat for good reasons and are
-left alone.
+Short lines, such as headings and list entries, repeat for good reasons and stay.
+Only where they repeat together with a repeated long line next to them do they go
+with it, so a copied block leaves no fragments.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from crashlens.llm.bitmap import build_bitmap, may_hold
 from crashlens.llm.candidates import link_items
 from crashlens.sources.storage import ensure_checkpoint_dir
 
-#: Words from which on a line takes part; at least two.
+#: Words from which on a line is compared on its own; at least two.
 MIN_WORDS = 8
 #: Letters of a run of words, and the letters below which a line picks such runs.
 RUN_LETTERS = {3: 32, 6: 64, 12: 128, 24: np.inf}
@@ -98,7 +99,7 @@ def word_runs(words: T.Words, lines: int, wanted: np.ndarray) -> tuple[np.ndarra
         whole = end < len(letters)
         first, end = first[whole], end[whole]
         whole = words.row[end - 1] == words.row[first]
-        row, found = words.row[first[whole]], T.run_hashes(words, first[whole], end[whole]) + np.uint64(least)
+        row, found = words.row[first[whole]], T.run_hashes(words.hash, first[whole], end[whole]) + np.uint64(least)
         order = np.lexsort((found, row))
         row, found = row[order], found[order]
         new = np.ones(len(row), bool)
@@ -111,8 +112,39 @@ def word_runs(words: T.Words, lines: int, wanted: np.ndarray) -> tuple[np.ndarra
     return np.concatenate(hashes)[np.argsort(row, kind="stable")], np.bincount(row, minlength=lines)[wanted]
 
 
+def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Short lines with the nearest long line before and after them in their row: ``long line, short line, stretch``.
+
+    Sorted by long line.  ``stretch`` is a hash of all lines from the long line to
+    the short one, without the long line itself.  Lines without words do not
+    change the stretch of others.
+    """
+    at, worded = np.arange(len(row)), count > 0
+    upto = np.cumsum(worded)
+    found = []
+    for side in (0, 1):
+        if side:
+            anchor = np.minimum.accumulate(np.where(long, at, len(row))[::-1])[::-1]
+            word = np.minimum.accumulate(np.where(worded, at, len(row))[::-1])[::-1]
+        else:
+            anchor, word = (np.maximum.accumulate(np.where(mask, at, -1)) for mask in (long, worded))
+        short = np.flatnonzero(~long & (anchor >= 0) & (anchor < len(row)))
+        short = short[row[anchor[short]] == row[short]]
+        by = anchor[short]
+        first, end = (upto[short] - worded[short], upto[by] - 1) if side else (upto[by], upto[short])
+        blank = np.abs(short - word[short]).astype(np.uint64)
+        stretch = T.mix(T.run_hashes(hashes[worded], first, end) + blank * np.uint64(2 * T.MULTIPLIER % 2**64) + np.uint64(side))
+        found.append((by, short, stretch))
+    by, short, stretch = (np.concatenate(part) for part in zip(*found))
+    order = np.argsort(by, kind="stable")
+    return by[order], short[order], stretch[order]
+
+
 def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, text_hash, line, hash, simhash, runs`` of every line with at least ``min_words`` words."""
+    """``id, text_hash, line, hash, simhash, runs, beside`` of every line with at least ``min_words`` words.
+
+    ``beside`` lists the short lines next to it, as ``line, stretch``.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,6 +158,11 @@ def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                 at = pa.array(row[keep] + a)
                 runs, picked = word_runs(words, len(row), keep)
                 ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
+                by, short, stretch = short_neighbours(hashes, count, row, keep)
+                beside = pa.StructArray.from_arrays(
+                    [pa.array(number[short].astype(np.int32)), pa.array(stretch.view(np.int64))], ["line", "stretch"]
+                )
+                beside_ends = pa.array(np.append(np.searchsorted(by, np.flatnonzero(keep)), len(by)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(at),
@@ -134,13 +171,15 @@ def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                         pa.array(hashes[keep].view(np.int64)),
                         pa.array(simhashes(words, len(row), keep).view(np.int64)),
                         pa.ListArray.from_arrays(ends, pa.array(runs.view(np.int64))),
+                        pa.ListArray.from_arrays(beside_ends, beside),
                     ],
-                    ["id", "text_hash", "line", "hash", "simhash", "runs"],
+                    ["id", "text_hash", "line", "hash", "simhash", "runs", "beside"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(cut, f"id {kind}, text_hash long, line int, hash long, simhash long, runs array<long>")
+    schema = f"id {kind}, text_hash long, line int, hash long, simhash long, runs array<long>, beside array<struct<line: int, stretch: long>>"
+    return keyed.mapInArrow(cut, schema)
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -200,6 +239,9 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """``docs`` with every group of repeated lines reduced to its first, and the number of ``dropped_lines``.
 
+    A line with fewer than ``min_words`` words goes only as part of a repeated
+    block: the same lines also lie earlier between it and a repeated long line.
+
     Rows that are equal in id and text count as one document.  A null text stays
     null; a document whose lines all occur earlier gets an empty text.
     """
@@ -218,8 +260,18 @@ def drop_repeated_lines(
     groups = link_lines(docs, distinct, similarity, text_col)
     grouped = distinct.join(groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).filter(F.col("all") > 1)
-    repeated = grouped.join(kept, "component").select("hash", "kept")
-    surplus = lines.join(repeated, "hash").filter(~F.struct("id", "text_hash", "line").eqNullSafe(F.col("kept")))
+    repeated = grouped.join(kept, "component").select("hash", "component", "kept")
+    place = F.struct("id", "text_hash", "line")
+    found = lines.select("id", "text_hash", "line", "hash", "beside").join(repeated, "hash").checkpoint()
+    beside = found.select("id", "text_hash", "component", F.explode("beside").alias("_short")).select(
+        "id", "text_hash", F.col("_short.line").alias("line"), F.xxhash64("component", "_short.stretch").alias("block")
+    )
+    blocks = beside.groupBy("block").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    surplus = (
+        found.select("id", "text_hash", "line", "kept")
+        .unionByName(beside.join(blocks, "block").select("id", "text_hash", "line", "kept"))
+        .filter(~place.eqNullSafe(F.col("kept")))
+    )
     per_doc = surplus.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_drop"))
 
     same = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(text_col) == F.col("_hash"))

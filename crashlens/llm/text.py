@@ -132,11 +132,11 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[whole]), whole
 
 
-def run_hashes(words: Words, first: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Hash of the words from ``first`` up to before ``end``, for runs of any length; equal runs have equal hashes."""
-    sums = np.zeros(len(words.hash) + 1, np.uint64)
-    np.cumsum(mix(words.hash) * _power(MULTIPLIER, len(words.hash)), out=sums[1:])
-    return mix((sums[end] - sums[first]) * _power(_INVERSE, len(words.hash) + 1)[first])
+def run_hashes(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """One hash for all ``hashes`` from ``first`` up to before ``end``, for runs of any length; equal runs have equal hashes."""
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(mix(hashes) * _power(MULTIPLIER, len(hashes)), out=sums[1:])
+    return mix((sums[end] - sums[first]) * _power(_INVERSE, len(hashes) + 1)[first])
 
 
 def word_counts(words: Words, rows: int) -> np.ndarray:

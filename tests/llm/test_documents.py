@@ -137,6 +137,21 @@ def test_repeated_lines(spark, odd):
     assert result.count() == len(ODD) and result.columns == [*odd.columns, "dropped_lines"]
 
 
+def test_copied_blocks_go_whole(spark):
+    one = "the harbour office opens at nine and closes when the last boat of the day has left"
+    two = "visitors who arrive later find the key under the third stone beside the green door"
+    block = f"Opening hours\n\nHarbour\n{one}\nNotes\n{two}\nThank you"
+    rows = [
+        (1, block),
+        (2, block.replace("nine", "ten")),
+        (3, f"Own heading\n{one}\nNotes\nOwn end"),
+        (4, "Notes\nThank you"),
+        (5, f"Own start\n{block}\n\n"),
+    ]
+    cleaned = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert cleaned == {1: block, 2: "", 3: "Own heading\nOwn end", 4: rows[3][1], 5: "Own start\n\n"}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
