@@ -143,7 +143,7 @@ def judge_quality(
     max_repeated: float = 0.5,
     judged_words: int = 100,
     max_character_distance: float = 0.2,
-    max_word_distance: float = 0.35,
+    max_word_distance: float = 0.2,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -151,7 +151,8 @@ def judge_quality(
 
     A text fails the base rules with fewer than ``min_words`` words or more
     than a ``max_repeated`` share of words in repeated windows.  From
-    ``judged_words`` words on, it must also be within both distances.
+    ``judged_words`` words on, it must also be within both distances.  A text
+    without any listed common word has a word distance of 0.267.
     """
     base = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     near = (F.col("character_distance") <= max_character_distance) & (F.col("word_distance") <= max_word_distance)

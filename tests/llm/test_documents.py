@@ -203,5 +203,7 @@ def test_judged_quality(spark):
     names = [a + b + c for a in "abcdefgh" for b in "iou" for c in ("lm", "stern", "ver", "nd", "rk", "ss", "t", "g.")]
     prose = " ".join(common.get(i % 33, name) for i, name in enumerate(names))
     noise = " ".join(f"#{i}|{i * 7}$%" for i in range(200))
-    rows = spark.createDataFrame([(1, prose), (2, noise), (3, "too short"), (4, None)], "doc_id long, text string")
-    assert {r.doc_id: r.kept for r in judge_quality(rows).collect()} == {1: True, 2: False, 3: False, 4: False}
+    rows = spark.createDataFrame([(1, prose), (2, noise), (3, "too short"), (4, None), (5, " ".join(names))], "doc_id long, text string")
+    judged = {r.doc_id: r for r in judge_quality(rows).collect()}
+    assert {k: r.kept for k, r in judged.items()} == {1: True, 2: False, 3: False, 4: False, 5: False}
+    assert judged[5].character_distance < 0.2  # only its words give the list away
