@@ -45,7 +45,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Every document's token pieces with their places in training sequences."""
+    """Every document's token pieces, with their ids and their places in training sequences."""
     return pack_documents(docs)
 
 

@@ -28,18 +28,20 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def pack_documents(docs: DataFrame) -> DataFrame:
-    """Token pieces of ``docs`` with a checksum of their ids and their places in sequences of 2048 tokens.
+def document_pieces(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs``, none longer than a training sequence.  Documents are closed with token 0."""
+    return token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
 
-    Documents are closed with token 0.
-    """
-    pieces = token_pieces(docs, tokenizer_path("byte_bpe_50k.json"), SEQUENCE_TOKENS, end_id=0)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Token pieces of ``docs`` with their ``ids`` and their places in sequences of 2048 tokens."""
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
-    return pack_documents(table(spark, data_dir, "documents"))
+    """All documents packed, with a checksum for their ids: ``doc_id, piece, start, length, ids_crc32, sequence_id, offset``."""
+    pieces = document_pieces(table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from crashlens.llm import text as T
 from crashlens.llm.packing import pack_pieces, packing_plan, token_pieces
 from crashlens.llm.token_files import TokenFileWriter, read_token_file, read_token_files, write_token_files
@@ -90,3 +91,14 @@ def test_damaged_frame_is_noticed():
         list(read_token_file(io.BytesIO(bytes(whole))))
     with pytest.raises(ValueError):
         list(read_token_file(io.BytesIO(b"no token file")))
+
+
+@needs_tokenizers
+def test_packed_sequences_hold_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "a few words"), (2, "more words " * 3000), (3, None)], "doc_id long, text string")
+    sequences = {}
+    for row in corpus_pipeline.pack(spark, docs, "").collect():
+        assert len(row.ids) == 4 * row.length
+        sequences.setdefault(row.sequence_id, []).append((row.offset, row.length))
+    for places in sequences.values():
+        assert [offset for offset, _ in sorted(places)] == [sum(n for _, n in sorted(places)[:k]) for k in range(len(places))]
