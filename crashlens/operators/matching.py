@@ -8,40 +8,36 @@ The rows being filtered may hold a hot key: one crash can own a third of all
 rows.  A sort-merge join would send all of them to one task, and adaptive
 skew handling cannot be relied on.  It measures partitions in compressed bytes,
 and rows of one key compress very well.  So the filters split hot keys
-themselves:
-
-1. Hot keys are the keys of the filtered rows holding at least
-   ``hot_rows`` rows and more than a ``1 / (hot_limit + 1)`` share of them.
-   Spark's frequent-items aggregate finds them in one pass with bounded
-   memory, and an exact recount of the candidates confirms them.  The list is
-   bounded by ``hot_limit + 1``, so it is broadcast.
-2. Rows of a hot key (and rows with a null key, which match nothing) get a
-   salt from 0 to ``salts - 1``; other rows get 0.
-   On the key-set side, each hot key that is in the set is repeated once per
-   salt.  That adds at most ``hot_limit * salts`` rows.
-3. The join runs on (key, salt), so a hot key's rows spread over ``salts``
-   tasks.
-
-A key that is not found hot still gets the exact answer through the unsalted
-path; keys are matched by a 64-bit hash of the key only to decide which rows
-to spread, and the join itself compares the keys.  The salt is a hash of the
-row, so a retried task puts every row where its first attempt did.
+themselves, by one plan at every size:
+
+1. A key is hot if it holds more rows than a task's fair load, which is the
+   number of rows divided by the number of tasks.  Spark's top-k sketch finds
+   such keys and their shares in one pass with bounded memory.  There are fewer
+   of them than tasks, so the list is broadcast.
+2. Rows of a hot key are dealt over as many parts as fair loads fit into it;
+   all other keys have one part.  On the other side, each hot key is repeated
+   once per part.  All hot keys together have at most twice as many parts as
+   there are tasks.
+3. The join runs on (key, part).
+
+Keys are matched by a 64-bit hash only to decide which rows to spread; the join
+itself compares the keys.  A row's part is a hash of the row, so a retried task
+puts every row where its first attempt did.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_ROWS = 1_000_000
-HOT_LIMIT = 1024
-SALTS = 64
+#: Most keys that are split, and sketch counters kept for each of them.
+MOST_HOT_KEYS = 10_000
+COUNTERS_PER_KEY = 8
 
-_SALT = "_key_salt"
-_HOT = "_key_hot"
+_PART = "_key_part"
+_PARTS = "_key_parts"
 _HASH = "_key_hash"
 
 
@@ -59,117 +55,66 @@ def _key_hash(cols: list[str], types: DataFrame) -> Column:
     return F.xxhash64(*[F.col(c).cast(types.schema[c].dataType) for c in cols])
 
 
-def hot_keys(df: DataFrame, on: str | Sequence[str], hot_rows: int = HOT_ROWS, hot_limit: int = HOT_LIMIT) -> DataFrame:
-    """Hashes of the keys of ``df`` with at least ``hot_rows`` rows (column ``_key_hash``).
+def hot_keys(df: DataFrame, on: str | Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Hashes of the keys of ``df`` that hold more than one task's fair load, and how many loads: ``_key_hash, _key_parts``.
 
-    Candidates come from Spark's frequent-items aggregate over the key hash,
-    which keeps at most ``hot_limit + 1`` counters per task and finds every
-    key holding more than a ``1 / (hot_limit + 1)`` share of the rows.  The
-    candidates, bounded by that count, are broadcast and counted exactly in
-    one more pass, with no shuffle of per-key counts.  A key below that share
-    is at most about one task's worth of rows and is not split.
+    ``tasks`` defaults to the session's number of shuffle partitions.  The
+    sketch may overstate a count a little; then a key is split finer than needed.
     """
-    cols = _cols(on)
-    hashed = df.select(_key_hash(cols, df).alias(_HASH))
-    found = hashed.freqItems([_HASH], 1.0 / (hot_limit + 1))
-    candidates = found.select(F.explode(f"{_HASH}_freqItems").alias(_HASH))
-    counts = hashed.join(F.broadcast(candidates), _HASH).groupBy(_HASH).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.filter(F.col("_rows") >= hot_rows).select(_HASH)
-
-
-def _salted_join(
-    df: DataFrame,
-    keys: DataFrame,
-    on: str | Sequence[str],
-    how: str,
-    hot_rows: int,
-    hot_limit: int,
-    salts: int,
-    split_hot: bool,
-) -> DataFrame:
-    cols = _cols(on)
-    wanted = key_set(keys, cols)
-    if not split_hot:
-        return df.join(wanted, on=cols, how=how).select(*df.columns)
-    return _spread_hot(df, wanted, cols, how, hot_rows, hot_limit, salts).select(*df.columns)
+    tasks = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = min(tasks, MOST_HOT_KEYS)
+    top = F.expr(f"approx_top_k({_HASH}, {most}, {COUNTERS_PER_KEY * most})")
+    found = df.select(_key_hash(_cols(on), df).alias(_HASH)).agg(top.alias("top"), F.count(F.lit(1)).alias("all"))
+    shares = found.select(F.explode("top").alias("key"), "all")
+    parts = F.ceil(F.col("key.count") * tasks / F.col("all")).cast("int")
+    return shares.select(F.col("key.item").alias(_HASH), parts.alias(_PARTS)).filter(F.col(_PARTS) > 1)
+
 
+def _spread_hot(df: DataFrame, right: DataFrame, cols: list[str], how: str, tasks: int | None) -> DataFrame:
+    """Join ``df`` with ``right`` on ``cols``, dealing the hot keys of ``df`` over several tasks."""
+    hot = F.broadcast(hot_keys(df, cols, tasks))
+    parts = F.coalesce(F.col(_PARTS), F.lit(1))
+    left = df.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left")
+    left = left.withColumn(_PART, F.pmod(F.xxhash64(*df.columns), parts).cast("int")).drop(_HASH, _PARTS)
+    repeated = right.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left")
+    repeated = repeated.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1))).drop(_HASH, _PARTS)
+    return left.join(repeated, on=[*cols, _PART], how=how).drop(_PART)
 
-def join_spreading_hot_keys(
-    left: DataFrame,
-    right: DataFrame,
-    on: str | Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    hot_limit: int = HOT_LIMIT,
-    salts: int = SALTS,
-) -> DataFrame:
-    """Inner equi-join whose hot left keys are spread over ``salts`` tasks.
+
+def join_spreading_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner", tasks: int | None = None) -> DataFrame:
+    """Equi-join (``inner`` or ``left``) whose hot left keys are dealt over several tasks.
 
     Meant for a right side with few rows per key (one anchor, one label):
-    those rows are repeated once per salt for hot keys only, so a key holding
-    a large share of the left rows no longer lands in one task.  Returns the
-    join columns, then the other left columns, then the other right columns,
-    as ``DataFrame.join`` with ``on`` does.
+    those rows are repeated for hot keys only, so a key holding a large share of
+    the left rows does not land in one task.  Returns the join columns, then the
+    other left columns, then the other right columns, as ``DataFrame.join`` with
+    ``on`` does.
     """
     cols = _cols(on)
-    joined = _spread_hot(left, right, cols, "inner", hot_rows, hot_limit, salts)
     others = [c for c in left.columns if c not in cols] + [c for c in right.columns if c not in cols]
-    return joined.select(*cols, *others)
-
-
-def _spread_hot(
-    df: DataFrame,
-    right: DataFrame,
-    cols: list[str],
-    how: str,
-    hot_rows: int,
-    hot_limit: int,
-    salts: int,
-) -> DataFrame:
-    """Join ``df`` with ``right`` on ``cols``, salting the hot keys of ``df``."""
-    hot = F.broadcast(hot_keys(df, cols, hot_rows, hot_limit))
-    tagged = df.withColumn(_HASH, _key_hash(cols, df)).join(hot.withColumn(_HOT, F.lit(True)), _HASH, "left")
-    # Rows with a null key never match, so any salt is right for them; salting
-    # them too keeps a hot null key (kept by an anti join) off a single task.
-    spread_row = F.col(_HOT) | reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
-    salt = F.when(spread_row, F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")).otherwise(F.lit(0))
-    left = tagged.withColumn(_SALT, salt).drop(_HOT, _HASH)
-    hot_right = right.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left_semi").drop(_HASH)
-    spread = hot_right.withColumn(_SALT, F.explode(F.sequence(F.lit(1), F.lit(max(salts - 1, 1)))))
-    if salts <= 1:
-        spread = spread.filter(F.lit(False))
-    right_salted = right.withColumn(_SALT, F.lit(0)).unionByName(spread)
-    return left.join(right_salted, on=cols + [_SALT], how=how).drop(_SALT)
-
-
-def keep_matching(
-    df: DataFrame,
-    keys: DataFrame,
-    on: str | Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    hot_limit: int = HOT_LIMIT,
-    salts: int = SALTS,
-    split_hot: bool = True,
-) -> DataFrame:
+    return _spread_hot(left, right, cols, how, tasks).select(*cols, *others)
+
+
+def _filtered(df: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str, tasks: int | None, split_hot: bool) -> DataFrame:
+    cols = _cols(on)
+    wanted = key_set(keys, cols)
+    joined = _spread_hot(df, wanted, cols, how, tasks) if split_hot else df.join(wanted, on=cols, how=how)
+    return joined.select(*df.columns)
+
+
+def keep_matching(df: DataFrame, keys: DataFrame, on: str | Sequence[str], tasks: int | None = None, split_hot: bool = True) -> DataFrame:
     """Rows of ``df`` whose key occurs in ``keys`` (a left semi join); null keys never match.
 
     ``split_hot=False`` skips the hot-key split, for inputs that already hold
     at most a few rows per key (per-crash counts, distinct keys).
     """
-    return _salted_join(df, keys, on, "left_semi", hot_rows, hot_limit, salts, split_hot)
-
-
-def drop_matching(
-    df: DataFrame,
-    keys: DataFrame,
-    on: str | Sequence[str],
-    hot_rows: int = HOT_ROWS,
-    hot_limit: int = HOT_LIMIT,
-    salts: int = SALTS,
-    split_hot: bool = True,
-) -> DataFrame:
+    return _filtered(df, keys, on, "left_semi", tasks, split_hot)
+
+
+def drop_matching(df: DataFrame, keys: DataFrame, on: str | Sequence[str], tasks: int | None = None, split_hot: bool = True) -> DataFrame:
     """Rows of ``df`` whose key does not occur in ``keys`` (a left anti join).
 
     As with ``NOT EXISTS``, a row with a null key has no match and is kept.
     ``split_hot`` is as for ``keep_matching``.
     """
-    return _salted_join(df, keys, on, "left_anti", hot_rows, hot_limit, salts, split_hot)
+    return _filtered(df, keys, on, "left_anti", tasks, split_hot)

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.operators.components import connected_components
+from crashlens.operators.components import TASK_LINKS, connected_components
 from crashlens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from crashlens.plans.vehicles import repeat_vehicle_crash_groups
 from crashlens.sources.tables import load_crash_tables
@@ -75,18 +75,26 @@ def _brute_components(edges):
     return {x: find(x) for x in list(parent)}
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_components_match_union_find(spark, seed):
+@pytest.mark.parametrize(("seed", "task_links"), [(1, TASK_LINKS), (2, 64), (3, 8)])
+def test_components_match_union_find(spark, seed, task_links):
     rng = random.Random(seed)
     chain = [(i, i + 1) for i in range(40)]
     noise = [(rng.randrange(100, 400), rng.randrange(100, 400)) for _ in range(300)]
     edges = chain + noise
-    df = spark.createDataFrame(edges, "src bigint, dst bigint")
-    got = {r["node"]: r["component"] for r in connected_components(df).collect()}
+    rng.shuffle(edges)
+    df = spark.createDataFrame(edges, "src bigint, dst bigint").repartition(5)
+    got = {r["node"]: r["component"] for r in connected_components(df, task_links=task_links).collect()}
     expected = {k: v for k, v in _brute_components([(a, b) for a, b in edges if a != b]).items()}
     assert got == expected
 
 
+def test_components_of_odd_edges(spark):
+    """Made-up edges: a null end, a loop, a repeated edge, and none at all."""
+    edges = spark.createDataFrame([(1, None), (2, 2), (4, -3), (-3, 4)], "src bigint, dst bigint")
+    assert sorted(tuple(r) for r in connected_components(edges).collect()) == [(-3, -3), (4, -3)]
+    assert connected_components(edges.limit(0)).collect() == []
+
+
 def test_repeat_vehicle_groups_ignore_repeats_and_lone_crashes(spark):
     # Made-up VINs: V1 links crashes 1-2, V2 links 2-3, V3 is in crash 4 only.
     units = spark.createDataFrame(

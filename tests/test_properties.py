@@ -68,17 +68,16 @@ KEY = st.one_of(st.none(), st.integers(min_value=1, max_value=3))
 @given(
     rows=st.lists(st.tuples(KEY, st.integers(0, 9)), max_size=40),
     keys=st.lists(KEY, max_size=6),
-    salts=st.sampled_from([1, 2, 5]),
+    tasks=st.sampled_from([1, 2, 5]),
 )
-def test_salted_key_filters_equal_plain_set_membership(spark, rows, keys, salts):
+def test_salted_key_filters_equal_plain_set_membership(spark, rows, keys, tasks):
     from crashlens.operators import drop_matching, keep_matching
 
     df = spark.createDataFrame(rows, "k bigint, v int")
     key_df = spark.createDataFrame([(k,) for k in keys], "k bigint")
     wanted = {k for k in keys if k is not None}
-    options = {"hot_rows": 3, "hot_limit": 2, "salts": salts}
-    kept = sorted((tuple(r) for r in keep_matching(df, key_df, "k", **options).collect()), key=str)
-    dropped = sorted((tuple(r) for r in drop_matching(df, key_df, "k", **options).collect()), key=str)
+    kept = sorted((tuple(r) for r in keep_matching(df, key_df, "k", tasks).collect()), key=str)
+    dropped = sorted((tuple(r) for r in drop_matching(df, key_df, "k", tasks).collect()), key=str)
     assert kept == sorted((r for r in rows if r[0] is not None and r[0] in wanted), key=str)
     assert dropped == sorted((r for r in rows if r[0] is None or r[0] not in wanted), key=str)
 
@@ -93,7 +92,7 @@ def test_join_spreading_hot_keys_equals_the_plain_join(spark, left, right):
 
     l_df = spark.createDataFrame(left, "k bigint, v int")
     r_df = spark.createDataFrame(right, "k bigint, w int")
-    got = sorted((tuple(r) for r in join_spreading_hot_keys(l_df, r_df, "k", hot_rows=3, salts=4).collect()), key=str)
+    got = sorted((tuple(r) for r in join_spreading_hot_keys(l_df, r_df, "k", tasks=4).collect()), key=str)
     expected = sorted(((lk, v, w) for lk, v in left for rk, w in right if lk is not None and lk == rk), key=str)
     assert got == expected
 
@@ -104,10 +103,27 @@ def test_hot_keys_find_a_dominant_key_only(spark):
     # Made-up keys: 7 holds 3,000 of 6,000 rows, the others 1 or 2 rows each.
     rows = [(7,)] * 3000 + [(k,) for k in range(100, 3100)]
     df = spark.createDataFrame(rows, "k int").repartition(6)
-    hashes = [r[0] for r in hot_keys(df, "k", hot_rows=1000, hot_limit=8).collect()]
+    found = [tuple(r) for r in hot_keys(df, "k", tasks=16).collect()]
     expected = spark.createDataFrame([(7,)], "k int").select(F.xxhash64("k")).first()[0]
-    assert hashes == [expected]
+    assert found == [(expected, 8)]
     # The key side holds bigint keys while the filtered side holds int keys.
     keys = spark.createDataFrame([(7,), (100,)], "k bigint")
-    kept = keep_matching(df, keys, "k", hot_rows=1000, hot_limit=8, salts=16)
+    kept = keep_matching(df, keys, "k", tasks=16)
     assert kept.count() == 3001
+
+
+def test_no_task_holds_most_rows_of_a_hot_key(spark):
+    """A third of the made-up rows have one key; the join deals them over all tasks."""
+    from crashlens.operators import join_spreading_hot_keys
+
+    rows = spark.range(30000).select(F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("k"), "id")
+    labels = rows.select("k").distinct().withColumn("label", F.col("k") + 1)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join_spreading_hot_keys(rows, labels, "k").groupBy(F.spark_partition_id()).count()
+        loads = [r["count"] for r in joined.collect()]
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(loads) == 30000 and max(loads) < 2.5 * 30000 / 8
