@@ -1,19 +1,18 @@
 """Links between similar items that share buckets, without pairing whole buckets.
 
-Items that share a bucket may be similar.  In a small bucket every pair is a
-candidate.  In a larger one each item is first paired with the most central
-member only, the one that shares the most buckets with the most items: a group
-of copies varies around its original, which is also its most central member.
-The links found so far usually join a large bucket into one group, and pairs
-within a group need no further look.
-
-Where a large bucket still holds several groups, its members outside the
-largest group meet all members of other groups.  Blocks of members are compared
-bit by bit inside tasks, and only close pairs become rows.  At first each
-outside member is paired with two of the members close enough, which joins most
-of what belongs together; then every close pair that still lies between two
-groups is a candidate.  So no link between two groups is lost, whatever the
-size of a bucket.
+Items that share a bucket may be similar.  At first each item is paired only
+with one member of its bucket, the hub.  The links found so join most of a large
+bucket into one group, and pairs within a group need no further look.
+
+Where a bucket still holds several groups, its members outside the hub's group
+meet all members of other groups.  Blocks of members are compared bit by bit
+inside tasks, and only close pairs become rows.  At first each outside member is
+paired with two of the members close enough, which joins most of what belongs
+together; then every close pair that still lies between two groups is a
+candidate.  So no link between two groups is lost, whatever the size of a bucket.
+
+Groups that are known are never solved again: links between items become links
+between their groups, and only that small graph is joined up.
 """
 
 from __future__ import annotations
@@ -22,67 +21,50 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.bloom import build_filter, maybe_in
 from crashlens.operators.components import connected_components
+from crashlens.operators.matching import join_spreading_hot_keys
 
-#: Members up to which a bucket is paired in full.
-SMALL_BUCKET = 8
-#: Members of a large bucket that are packed into one row, on average.
+#: Members of a bucket that are packed into one row, on average.
 PACKED = 256
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    """Entries ``bucket, item`` of buckets with more than one item, with the bucket's ``size``.
+def shared_buckets(entries: DataFrame) -> DataFrame:
+    """Entries ``bucket, item`` of buckets with more than one item, with the bucket's ``size`` and ``hub``.
 
-    Sizes are counted with partial sums before the shuffle, and Spark can split
-    the join's large partitions, so one huge bucket does not land in one task.
-    Most items are alone in most buckets; a Bloom filter keeps those out of the
-    join.
+    Sizes are counted with partial sums before the shuffle, and a hot bucket's
+    entries are dealt over several tasks, so one huge bucket does not land in one.
     """
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).filter("size > 1").checkpoint()
-    return maybe_in(entries, "bucket", build_filter(sizes, "bucket")).join(sizes, "bucket")
-
-
-def _first_pairs(shared: DataFrame) -> DataFrame:
-    """Distinct pairs ``a, b`` with ``a < b``: all of small buckets, and those with the central member of larger ones."""
-    weight = shared.groupBy("item").agg(F.sum("size").alias("weight"))
-    order = Window.partitionBy("bucket").orderBy(F.desc("weight"), "item")
-    ranked = shared.join(weight, "item").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SMALL_BUCKET)
-    central = ranked.filter((F.col("size") <= SMALL_BUCKET) | (F.col("place") == 1)).select("bucket", F.col("item").alias("hub"))
-    return _ordered(shared.join(central, "bucket").filter(F.col("item") != F.col("hub")), "item", "hub")
-
-
-def _ordered(pairs: DataFrame, one: str, other: str) -> DataFrame:
-    return pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct()
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("hub")).filter("size > 1")
+    return join_spreading_hot_keys(entries, sizes, "bucket")
 
 
 def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Items, components, bits (a row of 64-bit words each) and reach of a block's members."""
+    """Items, groups, bits (a row of 64-bit words each) and reach of a block's members."""
     members = block.values
-    bits = members.field("bits").flatten().to_numpy().reshape(len(members), -1)
-    return members.field("item").to_numpy(), members.field("component").to_numpy(), bits, members.field("reach").to_numpy()
+    bits = members.field("bits").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
+    return members.field("item").to_numpy(), members.field("group").to_numpy(), bits, members.field("reach").to_numpy()
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``item, other, differ`` of close pairs in different components, for each pair of blocks."""
+    """``a, b, one, other, differ`` of close items in different groups, for each pair of blocks."""
     for batch in batches:
         for those, others in zip(*batch.columns):
             (item, group, bits, reach), (item_b, group_b, bits_b, reach_b) = _unpacked(those), _unpacked(others)
             differ = np.zeros((len(item), len(item_b)), np.int32)
             for word, word_b in zip(bits.T, bits_b.T):
                 differ += np.bitwise_count(word[:, None] ^ word_b)
-            one, other = np.nonzero((differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
-            columns = [pa.array(item[one]), pa.array(item_b[other]), pa.array(differ[one, other])]
-            yield pa.RecordBatch.from_arrays(columns, ["item", "other", "differ"])
+            a, b = np.nonzero((differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
+            columns = [item[a], item_b[b], group[a], group_b[b], differ[a, b]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "one", "other", "differ"])
 
 
 def _closest_and_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of each item's close pairs in a pair of blocks, the closest and the one with the least other item."""
     for pairs in _close_pairs(batches):
-        item, other, differ = (column.to_numpy() for column in pairs.columns)
+        item, other, differ = (pairs.column(k).to_numpy() for k in (0, 1, 4))
         chosen = []
         for order in (np.lexsort((other, differ, item)), np.lexsort((other, item))):
             chosen.append(order[np.diff(item[order], prepend=~item[order[:1]]) != 0])
@@ -90,56 +72,67 @@ def _closest_and_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, every: bool) -> DataFrame:
-    """Distinct close pairs ``a, b`` of large buckets whose members ``groups`` leaves in different components.
+    """Close items ``a, b`` of one bucket with their different groups ``one, other``.
 
-    Without ``every``, an item outside its bucket's largest component is paired
+    Without ``every``, an item outside the group of its bucket's hub is paired
     with the closest such member and with the least one only.
 
     A bucket's blocks are dealt over about the square root of their number of
     parts, and the blocks of outside members are repeated once per part.
     """
-    component = F.coalesce("component", "item").alias("component")
-    large = shared.filter(F.col("size") > SMALL_BUCKET).join(groups.withColumnRenamed("node", "item"), "item", "left")
-    large = large.select("bucket", "item", "size", component)
-    parts = large.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("members"))
-    split = parts.groupBy("bucket").agg(F.max_by("component", F.struct("members", "component")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    members = shared.join(groups, "item").checkpoint()
+    main = F.max(F.when(F.col("item") == F.col("hub"), F.col("group"))).alias("main")
+    split = members.groupBy("bucket").agg(main, F.min("group").alias("low"), F.max("group").alias("high"))
+    split = split.filter("low < high").select("bucket", "main")
     blocks = F.ceil(F.col("size") / PACKED)
-    members = (
-        large.join(split.filter("parts > 1").drop("parts"), "bucket")
+    several = (
+        join_spreading_hot_keys(members, split, "bucket")
         .join(traits, "item")
         .withColumns({"block": F.pmod(F.xxhash64("item"), blocks), "parts": F.ceil(F.sqrt(blocks))})
         .checkpoint()
     )
-    block = F.collect_list(F.struct("item", "component", "bits", "reach"))
-    packed = members.groupBy("bucket", "block", F.pmod("block", "parts").alias("part")).agg(block.alias("others"))
-    outside = members.filter("component != largest").groupBy("bucket", "block", "parts").agg(block.alias("those"))
+    block = F.collect_list(F.struct("item", "group", "bits", "reach"))
+    packed = several.groupBy("bucket", "block", F.pmod("block", "parts").alias("part")).agg(block.alias("others"))
+    outside = several.filter(F.col("group") != F.col("main")).groupBy("bucket", "block", "parts").agg(block.alias("those"))
     outside = outside.select("bucket", "those", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    met = outside.join(packed, ["bucket", "part"]).select("those", "others")
-    schema = "item long, other long, differ int"
-    if every:
-        return _ordered(met.mapInArrow(_close_pairs, schema), "item", "other")
-    found = met.mapInArrow(_closest_and_least, schema)
-    best = found.groupBy("item").agg(F.min_by("other", F.struct("differ", "other")).alias("closest"), F.min("other").alias("least"))
-    return _ordered(best.select("item", F.explode(F.array("closest", "least")).alias("other")), "item", "other")
-
-
-def link_items(entries: DataFrame, traits: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components ``node, component`` of the items that confirmed links join.
-
-    ``entries`` holds ``bucket, item``.  ``traits`` has ``item, bits, reach`` for
-    every item: an array of 64-bit words, and a number; similar items differ in
-    at most as many bits as their reaches add up to.  ``confirm`` takes candidate
-    pairs ``a, b`` and returns those that are links.
+    found = outside.join(packed, ["bucket", "part"]).select("those", "others")
+    found = found.mapInArrow(_close_pairs if every else _closest_and_least, "a long, b long, one long, other long, differ int")
+    if not every:
+        pair = F.struct("b", "one", "other")
+        best = found.groupBy("a").agg(F.min_by(pair, F.struct("differ", "b")).alias("closest"), F.min(pair).alias("least"))
+        found = best.select("a", F.explode(F.array("closest", "least")).alias("pair")).select("a", "pair.*")
+    ordered = F.col("a") < F.col("b")
+    a, b, one, other = (F.when(ordered, F.col(c)).otherwise(F.col(d)).alias(c) for c, d in ("ab", "ba", ("one", "other"), ("other", "one")))
+    return found.select(a, b, one, other).distinct()
+
+
+def star_pairs(shared: DataFrame) -> DataFrame:
+    """Each item with the hub of its buckets: ``a, b``."""
+    return shared.filter("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def link_items(shared: DataFrame, stars: DataFrame, traits: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Groups ``item, group`` of all items in ``shared``, joined by confirmed links.
+
+    ``shared`` holds the buckets with several items, stored, as ``shared_buckets``
+    finds them, and ``stars`` the pairs ``a, b`` of items and hubs that may be links.
+    ``traits`` has ``item, bits, reach`` for every item: an array of
+    64-bit words, and a number; similar items differ in at most as many bits as
+    their reaches add up to.  ``confirm`` takes candidate pairs ``a, b`` with
+    their groups ``one, other`` and returns the groups of those that are links.
     """
-    shared = _shared_buckets(entries).checkpoint()
-    groups = connected_components(confirm(_first_pairs(shared)), "a", "b").checkpoint()
+    links = confirm(stars.select("*", F.col("a").alias("one"), F.col("b").alias("other")).checkpoint())
+    groups = _regrouped(shared.select("item", F.col("item").alias("group")).distinct(), links)
     for every in (False, True):
         between = _pairs_between_groups(shared, groups, traits, every).checkpoint()
         if between.isEmpty():
             break
-        links = confirm(between).checkpoint()
-        if links.isEmpty():
-            continue
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = connected_components(known.unionByName(links), "a", "b").checkpoint()
+        groups = _regrouped(groups, confirm(between))
     return groups
+
+
+def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect."""
+    names = connected_components(links, "one", "other").select(F.col("node").alias("group"), F.col("component").alias("_new"))
+    joined = join_spreading_hot_keys(groups, names, "group", "left")
+    return joined.select("item", F.coalesce("_new", "group").alias("group")).checkpoint()

@@ -2,24 +2,26 @@
 
 Lines are compared without case, punctuation and white space, and with every
 digit as 0, so dates and counters do not hide a repetition.  Lines that then
-still differ a little have runs of neighbouring words in common, between the
-places that differ.  Each line picks its runs with the least hashes, so similar
-lines pick alike, and each run is a bucket to meet in.  Runs are measured in
-letters, as a few short words say little.  Short lines also pick shorter runs,
-since one changed word in their middle leaves no long one.
-Each line's pairs of neighbouring words also vote on a 64-bit SimHash, which
-tells most unrelated lines with a phrase in common apart without their texts.
-Pairs are confirmed by edit similarity and joined into groups.  Of every group
-only the first line stays, by document id and then by position.
-
-Short lines, such as headings and list entries, repeat for good reasons and stay.
-Only where they repeat together with a repeated long line next to them do they go
+still differ a little are cut into parts, by the pigeonhole principle: a few
+changed words leave some part as it was, and each part is a bucket to meet in.
+A line of many words has its runs of neighbouring words as parts and picks those
+with the least hashes, so similar lines pick alike.  A line of few words has no
+long run beside a changed word; its parts are the whole line without any one or
+two of its words.
+Each line's words vote on a 64-bit SimHash, which tells nearly all unrelated
+lines with a phrase in common apart without their texts.  Pairs are confirmed by
+edit similarity and joined into groups.  Of every group only the first line
+stays, by document id and then by position.
+
+Lines of one or two words, such as headings, repeat for good reasons and stay.
+Only where they repeat together with a repeated longer line next to them do they go
 with it, so a copied block leaves no fragments.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -28,17 +30,24 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bitmap import build_bitmap, may_hold
+from crashlens.llm.bloom import build_filter, maybe_in
 from crashlens.llm.candidates import link_items
+from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
-#: Words from which on a line is compared on its own; at least two.
-MIN_WORDS = 8
+#: Words from which on a line is compared on its own.
+MIN_WORDS = 3
+#: Words up to which a line's parts are the whole line without one or two words (without one, below ``TWO_LEFT_OUT``).
+FEW_WORDS = 12
+TWO_LEFT_OUT = 6
 #: Letters of a run of words, and the letters below which a line picks such runs.
-RUN_LETTERS = {3: 32, 6: 64, 12: 128, 24: np.inf}
+RUN_LETTERS = {12: 128, 24: np.inf}
 #: Runs of each length that a line picks.
-RUNS = 8
-#: SimHash bits that may differ.  Unrelated lines differ in 32 on average; two changed words in a line of ten, in about 20.
-MAX_BITS = 28
+RUNS = 6
+#: SimHash bits that a line may add to the difference of a pair, for few words and for many.  Unrelated lines differ
+#: in 31 bits on average, and similar long ones in 6.  Two changed words of ten can change 25; such lines rarely
+#: share a part by chance, so there the SimHash may be lax.
+REACH = (15, 11)
 
 #: Every byte value as eight bytes, one for each of its bits.
 _BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -68,13 +77,10 @@ def line_hashes(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of the wanted lines (a mask), each pair of neighbouring words voting once per occurrence.
-
-    Single words would let the commonest ones decide, and unrelated lines would look alike.
-    """
-    hashes, first = T.ngrams(words, 2)
-    row = words.row[first]
-    hashes, row = hashes[wanted[row]], row[wanted[row]]
+    """64-bit SimHash of the wanted lines (a mask); each word votes once for every four letters it has, rounded up."""
+    chosen = np.flatnonzero(wanted[words.row])
+    chosen = np.repeat(chosen, (words.end - words.start)[chosen] + 3 >> 2)
+    hashes, row = T.mix(words.hash[chosen]), words.row[chosen]
     if not len(row):
         return np.zeros(0, np.uint64)
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
@@ -88,13 +94,34 @@ def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
     return np.packbits(2 * votes > size[:, None], axis=1).view(np.uint64).ravel()
 
 
-def word_runs(words: T.Words, lines: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of the runs that the wanted lines (a mask) pick, by line, and how many each of these has."""
+def shortened(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the wanted lines of few words, whole and without one or two words, and the line of each hash."""
+    begin = np.cumsum(count) - count
+    hashes, rows = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for size in range(1, FEW_WORDS + 1):
+        lines = np.flatnonzero(wanted & (count == size))
+        if not len(lines):
+            continue
+        table = T.mix(words.hash[begin[lines][:, None] + np.arange(size)])
+        for left_out in range(min(size, 3 if size >= TWO_LEFT_OUT else 2)):
+            for gone in combinations(range(size), left_out):
+                total = np.zeros(len(lines), np.uint64)
+                for k in range(size):
+                    if k not in gone:
+                        total = total * np.uint64(T.MULTIPLIER) + table[:, k]
+                hashes.append(T.mix(total))
+                rows.append(lines)
+    return np.concatenate(hashes), np.concatenate(rows)
+
+
+def line_parts(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashes of the parts of the wanted lines (a mask), by line, and how many each of these has."""
+    lines, many = len(count), wanted & (count > FEW_WORDS)
     letters = np.concatenate([[0], np.cumsum(words.end - words.start)])
     of_line = np.bincount(words.row, words.end - words.start, lines)
-    hashes, rows = [], []
+    hashes, rows = map(list, zip(shortened(words, count, wanted)))
     for least, below in RUN_LETTERS.items():
-        first = np.flatnonzero((wanted & (of_line < below))[words.row])
+        first = np.flatnonzero((many & (of_line < below))[words.row])
         end = np.searchsorted(letters, letters[first] + least)
         whole = end < len(letters)
         first, end = first[whole], end[whole]
@@ -108,8 +135,12 @@ def word_runs(words: T.Words, lines: int, wanted: np.ndarray) -> tuple[np.ndarra
         picked = np.arange(len(row)) - np.searchsorted(row, row) < RUNS
         hashes.append(found[picked])
         rows.append(row[picked])
-    row = np.concatenate(rows)
-    return np.concatenate(hashes)[np.argsort(row, kind="stable")], np.bincount(row, minlength=lines)[wanted]
+    found, row = np.concatenate(hashes), np.concatenate(rows)
+    order = np.lexsort((found, row))
+    found, row = found[order], row[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+    return found[new], np.bincount(row[new], minlength=lines)[wanted]
 
 
 def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -140,11 +171,8 @@ def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, lon
     return by[order], short[order], stretch[order]
 
 
-def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, text_hash, line, hash, simhash, runs, beside`` of every line with at least ``min_words`` words.
-
-    ``beside`` lists the short lines next to it, as ``line, stretch``.
-    """
+def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """``hash, simhash, reach, parts, first`` of every line with at least ``min_words`` words; ``first`` is its place ``id, text_hash, line``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,33 +181,65 @@ def _long_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) ->
                 part, within = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 lines, row = line_offsets(part, within)
                 hashes, count, words = line_hashes(part, lines)
-                number = np.arange(len(row)) - np.searchsorted(row, row)
                 keep = count >= min_words
+                number = np.arange(len(row)) - np.searchsorted(row, row)
                 at = pa.array(row[keep] + a)
-                runs, picked = word_runs(words, len(row), keep)
+                place = [batch.column(0).take(at), batch.column(1).take(at), pa.array(number[keep].astype(np.int32))]
+                parts, picked = line_parts(words, count, keep)
                 ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
-                by, short, stretch = short_neighbours(hashes, count, row, keep)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[keep].view(np.int64)),
+                        pa.array(simhashes(words, len(row), keep).view(np.int64)),
+                        pa.array(np.where(count[keep] > FEW_WORDS, *REACH[::-1]).astype(np.int32)),
+                        pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64))),
+                        pa.StructArray.from_arrays(place, ["id", "text_hash", "line"]),
+                    ],
+                    ["hash", "simhash", "reach", "parts", "first"],
+                )
+
+    kind = docs.schema[id_col].dataType.simpleString()
+    keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
+    return keyed.mapInArrow(cut, f"hash long, simhash long, reach int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
+
+
+def _places(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
+    """``id, text_hash, line, hash, beside`` wherever a line in ``wanted`` (``hash``) stands, and perhaps a few others.
+
+    ``beside`` lists the short lines next to it, as ``line, stretch``.
+    """
+    bitmap = build_bitmap(wanted)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = T.text_buffer(batch.column(2))
+            for a, b in T.blocks(offsets):
+                part, within = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
+                lines, row = line_offsets(part, within)
+                hashes, count, _ = line_hashes(part, lines)
+                number = np.arange(len(row)) - np.searchsorted(row, row)
+                worded = count >= min_words
+                by, short, stretch = short_neighbours(hashes, count, row, worded)
+                keep = np.flatnonzero(worded & may_hold(bitmap, hashes))
                 beside = pa.StructArray.from_arrays(
                     [pa.array(number[short].astype(np.int32)), pa.array(stretch.view(np.int64))], ["line", "stretch"]
                 )
-                beside_ends = pa.array(np.append(np.searchsorted(by, np.flatnonzero(keep)), len(by)).astype(np.int32))
+                ends = pa.array(np.append(np.searchsorted(by, np.arange(len(row))), len(by)).astype(np.int32))
+                at = pa.array(row[keep] + a)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(at),
                         batch.column(1).take(at),
                         pa.array(number[keep].astype(np.int32)),
                         pa.array(hashes[keep].view(np.int64)),
-                        pa.array(simhashes(words, len(row), keep).view(np.int64)),
-                        pa.ListArray.from_arrays(ends, pa.array(runs.view(np.int64))),
-                        pa.ListArray.from_arrays(beside_ends, beside),
+                        pa.ListArray.from_arrays(ends, beside).take(pa.array(keep)),
                     ],
-                    ["id", "text_hash", "line", "hash", "simhash", "runs", "beside"],
+                    ["id", "text_hash", "line", "hash", "beside"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    schema = f"id {kind}, text_hash long, line int, hash long, simhash long, runs array<long>, beside array<struct<line: int, stretch: long>>"
-    return keyed.mapInArrow(cut, schema)
+    return keyed.mapInArrow(find, f"id {kind}, text_hash long, line int, hash long, beside array<struct<line: int, stretch: long>>")
 
 
 def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -201,15 +261,9 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
     return found.groupBy("hash").agg(F.min("body").alias("body")).join(wanted, "hash", "left_semi")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, lines: DataFrame, similarity: float, text_col: str) -> DataFrame:
-    """Pairs of line hashes whose SimHashes and then whose texts are nearly the same."""
-
-    def side(name: str) -> DataFrame:
-        return lines.select(F.col("hash").alias(name), F.col("simhash").alias(f"simhash_{name}"))
-
-    near = F.bit_count(F.col("simhash_a").bitwiseXOR(F.col("simhash_b"))) <= MAX_BITS
-    close = pairs.join(side("a"), "a").join(side("b"), "b").filter(near).select("a", "b").checkpoint()
-    wanted = close.select(F.col("a").alias("hash")).union(close.select("b")).distinct()
+def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: str) -> DataFrame:
+    """Groups ``one, other`` of the pairs of line hashes whose texts are nearly the same."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().checkpoint()
     texts = _texts_of(docs, wanted, text_col).checkpoint()
 
     def body(name: str) -> DataFrame:
@@ -217,21 +271,26 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, lines: DataFrame, similarity:
         return texts.select(F.col("hash").alias(name), plain.alias(f"body_{name}"))
 
     # With a limit the edit distance stops early; it is then -1 beyond the limit.
-    both = close.join(body("a"), "a").join(body("b"), "b")
+    both = join_spreading_hot_keys(pairs, body("b"), "b").join(body("a"), "a")
     edits = f"cast(floor(greatest(length(body_a), length(body_b)) * {1 - similarity:.6f}) as int)"
     # Replacing every word that differs in its place bounds the distance from above, at little cost.
     word_edits = "(x, y) -> if(x <=> y, 0, greatest(coalesce(length(x), 0), coalesce(length(y), 0)) + 1)"
     bound = f"aggregate(zip_with(split(body_a, ' '), split(body_b, ' '), {word_edits}), 0, (s, d) -> s + d)"
-    return both.filter(F.expr(f"{bound} <= {edits} OR levenshtein(body_a, body_b, {edits}) >= 0")).select("a", "b")
+    return both.filter(F.expr(f"{bound} <= {edits} OR levenshtein(body_a, body_b, {edits}) >= 0")).select("one", "other")
 
 
 def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Groups ``node, component`` of hashes of different lines (``hash, simhash, runs``) that are nearly the same."""
-    return link_items(
-        lines.select(F.explode("runs").alias("bucket"), F.col("hash").alias("item")),
-        lines.select(F.col("hash").alias("item"), F.array("simhash").alias("bits"), F.lit(MAX_BITS / 2).alias("reach")),
-        lambda pairs: _confirmed(pairs, docs, lines, similarity, text_col),
-    )
+    """Groups ``item, group`` of the hashes of different lines (``hash, simhash, reach, parts``) that are nearly the same."""
+    entries = lines.select(F.explode("parts").alias("bucket"), F.col("hash").alias("item"), "simhash", "reach")
+    # Most lines are alone in most buckets; a Bloom filter keeps those entries out of the join.
+    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("hub")).filter("size > 1").checkpoint()
+    shared = join_spreading_hot_keys(maybe_in(entries, "bucket", build_filter(sizes, "bucket")), sizes, "bucket").checkpoint()
+    hubs = shared.filter("item = hub").select("hub", F.col("simhash").alias("_simhash"), F.col("reach").alias("_reach")).distinct()
+    stars = join_spreading_hot_keys(shared.filter("item != hub").select("item", "simhash", "reach", "hub").distinct(), hubs, "hub")
+    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("_simhash"))) <= F.col("reach") + F.col("_reach")
+    traits = shared.select("item", F.array("simhash").alias("bits"), "reach").dropDuplicates(["item"])
+    pairs = stars.filter(near).select(F.col("item").alias("a"), F.col("hub").alias("b"))
+    return link_items(shared.drop("simhash", "reach"), pairs, traits, lambda found: _confirmed(found, docs, similarity, text_col))
 
 
 def drop_repeated_lines(
@@ -240,36 +299,37 @@ def drop_repeated_lines(
     """``docs`` with every group of repeated lines reduced to its first, and the number of ``dropped_lines``.
 
     A line with fewer than ``min_words`` words goes only as part of a repeated
-    block: the same lines also lie earlier between it and a repeated long line.
+    block: the same lines also lie earlier between it and a repeated longer line.
 
     Rows that are equal in id and text count as one document.  A null text stays
     null; a document whose lines all occur earlier gets an empty text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = _long_lines(docs, id_col, text_col, min_words).checkpoint()
     distinct = (
-        lines.groupBy("hash")
+        _worded_lines(docs, id_col, text_col, min_words)
+        .groupBy("hash")
         .agg(
             F.first("simhash").alias("simhash"),
-            F.first("runs").alias("runs"),
+            F.first("reach").alias("reach"),
+            F.first("parts").alias("parts"),
             F.count(F.lit(1)).alias("times"),
-            F.min(F.struct("id", "text_hash", "line")).alias("first"),
+            F.min("first").alias("first"),
         )
         .checkpoint()
     )
-    groups = link_lines(docs, distinct, similarity, text_col)
-    grouped = distinct.join(groups.withColumnRenamed("node", "hash"), "hash", "left").withColumn("component", F.coalesce("component", "hash"))
-    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).filter(F.col("all") > 1)
-    repeated = grouped.join(kept, "component").select("hash", "component", "kept")
+    groups = link_lines(docs, distinct, similarity, text_col).withColumnRenamed("item", "hash")
+    grouped = distinct.select("hash", "times", "first").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash"))
+    kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).filter(F.col("all") > 1)
+    repeated = join_spreading_hot_keys(grouped.select("group", "hash"), kept.select("group", "kept"), "group").checkpoint()
     place = F.struct("id", "text_hash", "line")
-    found = lines.select("id", "text_hash", "line", "hash", "beside").join(repeated, "hash").checkpoint()
-    beside = found.select("id", "text_hash", "component", F.explode("beside").alias("_short")).select(
-        "id", "text_hash", F.col("_short.line").alias("line"), F.xxhash64("component", "_short.stretch").alias("block")
+    found = join_spreading_hot_keys(_places(docs, repeated, id_col, text_col, min_words).checkpoint(), repeated, "hash").checkpoint()
+    beside = found.select("id", "text_hash", "group", F.explode("beside").alias("_short")).select(
+        "id", "text_hash", F.col("_short.line").alias("line"), F.xxhash64("group", "_short.stretch").alias("block")
     )
-    blocks = beside.groupBy("block").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("times")).filter("times > 1")
+    blocks = beside.groupBy("block").agg(F.min(place).alias("kept"), F.count(F.lit(1)).alias("times")).filter("times > 1").drop("times")
     surplus = (
         found.select("id", "text_hash", "line", "kept")
-        .unionByName(beside.join(blocks, "block").select("id", "text_hash", "line", "kept"))
+        .unionByName(join_spreading_hot_keys(beside, blocks, "block").select("id", "text_hash", "line", "kept"))
         .filter(~place.eqNullSafe(F.col("kept")))
     )
     per_doc = surplus.groupBy(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).agg(F.collect_set("line").alias("_drop"))

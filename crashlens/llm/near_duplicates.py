@@ -10,10 +10,10 @@ million.
 
 Documents with the same set are merged first.  Candidate pairs are sifted by
 size and by the similarity that their sketches suggest, corrected for registers
-that agree by chance.  Parity bits sift them further: every shingle flips one of
+that agree by chance.  What is left is confirmed on the full shingle sets.
+Confirmed links join documents into components.  Within large buckets, parity
+bits tell which members are close at all: every shingle flips one of
 ``PARITY_BITS`` bits, so two sets differ in at least as many shingles as bits.
-What is left is confirmed on the full shingle sets.  Confirmed links join
-documents into components.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bloom import build_filter, maybe_in
-from crashlens.llm.candidates import link_items
+from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
+from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 BAND = 5
@@ -98,11 +99,11 @@ def _reach(n: Column, similarity: float) -> Column:
 
 
 def _sketched(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id, n, node, sketch, parity`` per row; ``node`` is a hash of the shingle set, null if it is empty."""
+    """``id, text_hash, n, node, sketch, parity`` per row; ``node`` is a hash of the shingle set, null if it is empty."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = T.text_buffer(batch.column(1))
+            data, offsets = T.text_buffer(batch.column(2))
             for a, b in T.blocks(offsets):
                 shingles, count = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shingle_words)
                 registers = sketches(shingles, count)
@@ -110,16 +111,18 @@ def _sketched(docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
+                        batch.column(1).slice(a, b - a),
                         pa.array(count.astype(np.int64)),
                         pa.array(_set_hash(shingles, count).view(np.int64), mask=count == 0),
                         pa.array([r.tobytes() for r in registers], pa.binary()),
                         pa.ListArray.from_arrays(ends, pa.array(parities(shingles, count).view(np.int64))),
                     ],
-                    ["id", "n", "node", "sketch", "parity"],
+                    ["id", "text_hash", "n", "node", "sketch", "parity"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(sketch, f"id {kind}, n long, node long, sketch binary, parity array<long>")
+    keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
+    return keyed.mapInArrow(sketch, f"id {kind}, text_hash long, n long, node long, sketch binary, parity array<long>")
 
 
 def _set_hash(shingles: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -143,71 +146,83 @@ def _banded(sets: DataFrame) -> DataFrame:
     return sets.select("node", "sketch").mapInArrow(band, "bucket long, item long")
 
 
-def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """Candidate pairs whose sizes and parities allow the similarity and whose sketches suggest it."""
-
-    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (4, 5))
-                agree = ((left == right).mean(axis=1) - _CHANCE) / (1 - _CHANCE)
-                # Five standard errors below; short texts fill fewer registers of their own.
-                error = np.sqrt(similarity * (1 - similarity) / np.minimum(batch.column(2).to_numpy(), REGISTERS))
-                odd, odd_b = (batch.column(k).flatten().to_numpy().reshape(len(batch), -1) for k in (6, 7))
-                differ = np.bitwise_count(odd ^ odd_b).sum(axis=1)
-                close = (agree >= similarity - 5 * error) & (differ <= batch.column(3).to_numpy())
-                yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close))
-
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("n", "sketch", "parity")])
-
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    both = pairs.join(side("a"), "a").join(side("b"), "b").filter(small >= large * similarity)
-    reach = _reach(F.col("n_a") + F.col("n_b"), similarity).alias("reach")
-    return both.select("a", "b", small.alias("n"), reach, "sketch_a", "sketch_b", "parity_a", "parity_b").mapInArrow(sift, "a long, b long")
-
-
-def _confirmed(
-    pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: float, shingle_words: int, id_col: str, text_col: str
-) -> DataFrame:
-    """Pairs whose full shingle sets have at least the similarity."""
-    percent = round(100 * similarity)
+def _full_sets(sets: DataFrame, wanted: DataFrame, docs: DataFrame, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """``node, sketch, shingles`` of the ``wanted`` sets (``node``), read from the texts again."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = T.text_buffer(batch.column(1))
+            data, offsets = T.text_buffer(batch.column(2))
             node = batch.column(0).to_numpy()
             for a, b in T.blocks(offsets):
                 shingles, count = shingle_sets(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], shingle_words)
                 same = _set_hash(shingles, count).view(np.int64) == node[a:b]  # another text may have the same id
                 parts = np.split(shingles, np.cumsum(count)[:-1])
                 kept = [p.tobytes() for p, ok in zip(parts, same) if ok]
-                yield pa.RecordBatch.from_arrays([pa.array(node[a:b][same]), pa.array(kept, pa.binary())], ["node", "shingles"])
+                sketch = batch.column(1).slice(a, b - a).filter(pa.array(same))
+                yield pa.RecordBatch.from_arrays([pa.array(node[a:b][same]), sketch, pa.array(kept, pa.binary())], ["node", "sketch", "shingles"])
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            close = []
-            for left, right in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(left.as_buffer(), np.uint64), np.frombuffer(right.as_buffer(), np.uint64)
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                common = int((both[1:] == both[:-1]).sum())
-                close.append(100 * common >= percent * (len(both) - common))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["a", "b"]).filter(pa.array(close, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(sets.select("node", "first_id"), "node").checkpoint()
+    named = sets.join(wanted, "node", "left_semi").select("node", "first_id", "sketch").checkpoint()
     # A Bloom filter keeps the texts of all other documents out of the join's shuffle.
     key = F.xxhash64("first_id").alias("_key")
     listed = docs.select(F.col(id_col).alias("first_id"), text_col).select("*", key)
-    listed = maybe_in(listed, "_key", build_filter(wanted.select(key), "_key"))
-    texts = listed.join(wanted, "first_id").select("node", text_col)
-    full = texts.mapInArrow(shingle, "node long, shingles binary").dropDuplicates(["node"]).checkpoint()
+    listed = maybe_in(listed, "_key", build_filter(named.select(key), "_key"))
+    texts = listed.join(named, "first_id").select("node", "sketch", text_col)
+    return texts.mapInArrow(shingle, "node long, sketch binary, shingles binary").dropDuplicates(["node"])
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, similarity: float) -> DataFrame:
+    """Groups ``one, other`` of the pairs that are similar: first as their sketches suggest, then on full sets."""
+    percent = round(100 * similarity)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            left, right = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint16).reshape(-1, REGISTERS) for k in (2, 3))
+            agree = ((left == right).mean(axis=1) - _CHANCE) / (1 - _CHANCE)
+            close = np.zeros(len(batch), bool)
+            for k, (one, other) in enumerate(zip(batch.column(4), batch.column(5))):
+                a, b = np.frombuffer(one.as_buffer(), np.uint64), np.frombuffer(other.as_buffer(), np.uint64)
+                small, large = sorted((len(a), len(b)))
+                # Five standard errors below; short texts fill fewer registers of their own.
+                error = np.sqrt(similarity * (1 - similarity) / min(small, REGISTERS))
+                if 100 * small >= percent * large and agree[k] >= similarity - 5 * error:
+                    both = np.concatenate([a, b])
+                    both.sort(kind="stable")
+                    common = int((both[1:] == both[:-1]).sum())
+                    close[k] = 100 * common >= percent * (len(both) - common)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close))
 
     def side(name: str) -> DataFrame:
-        return full.select(F.col("node").alias(name), F.col("shingles").alias(f"set_{name}"))
+        return full.select(F.col("node").alias(name), F.col("sketch").alias(f"sketch_{name}"), F.col("shingles").alias(f"set_{name}"))
+
+    # Many pairs of a large group have one end in common, its hub.
+    both = join_spreading_hot_keys(pairs, side("b"), "b").join(side("a"), "a")
+    return both.select("one", "other", "sketch_a", "sketch_b", "set_a", "set_b").mapInArrow(confirm, "one long, other long")
+
+
+def _linked(docs: DataFrame, similarity: float, shingle_words: int, id_col: str, text_col: str) -> DataFrame:
+    """``id, text_hash, n, component_id`` per document row."""
+    ensure_checkpoint_dir(docs.sparkSession)
+    sketched = _sketched(docs, shingle_words, id_col, text_col).checkpoint()
+    sets = (
+        sketched.filter(F.col("node").isNotNull() & F.col("id").isNotNull())
+        .groupBy("node")
+        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
+        .checkpoint()
+    )
+    shared = shared_buckets(_banded(sets)).checkpoint()
+    full = _full_sets(sets, shared.select(F.col("item").alias("node")).distinct(), docs, shingle_words, id_col, text_col).checkpoint()
+    traits = sets.select(F.col("node").alias("item"), F.col("parity").alias("bits"), _reach(F.col("n"), similarity).alias("reach"))
+    groups = link_items(shared, star_pairs(shared), traits, lambda pairs: _confirmed(pairs, full, similarity)).withColumnRenamed("item", "node")
 
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.select("a", "b", "set_a", "set_b").mapInArrow(confirm, "a long, b long")
+    firsts = sets.select("node", "first_id")
+    least = groups.join(firsts, "node").groupBy("group").agg(F.min("first_id").alias("least"))
+    grouped = join_spreading_hot_keys(groups, least, "group").select("node", "least")
+    named = firsts.join(grouped, "node", "left").select("node", F.coalesce("least", "first_id").alias("least"))
+    found = join_spreading_hot_keys(sketched.select("node", "id", "text_hash", "n"), named, "node", "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("least", "id"))
+    return found.select("id", "text_hash", "n", component.alias("component_id"))
 
 
 def link_near_duplicates(
@@ -221,37 +236,22 @@ def link_near_duplicates(
     document.  A text without words is linked with nothing; so is a document
     without an id, which has no component and is kept.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
-    sketched = _sketched(docs, shingle_words, id_col, text_col).checkpoint()
-    sets = (
-        sketched.filter(F.col("node").isNotNull() & F.col("id").isNotNull())
-        .groupBy("node")
-        .agg(F.min("id").alias("first_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
-        .checkpoint()
-    )
-
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        likely = _likely(pairs, sets, similarity).checkpoint()
-        return _confirmed(likely, sets, docs, similarity, shingle_words, id_col, text_col)
-
-    traits = sets.select(F.col("node").alias("item"), F.col("parity").alias("bits"), _reach(F.col("n"), similarity).alias("reach"))
-    groups = link_items(_banded(sets), traits, confirmed)
-    joined = sets.select("node", "first_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = joined.join(least, "component").select("node", "component_id")
-    component = F.coalesce("component_id", "id")
-    return sketched.select("id", "n", "node").join(named, "node", "left").select(
+    return _linked(docs, similarity, shingle_words, id_col, text_col).select(
         F.col("id").alias(id_col),
         F.col("n").alias("n_shingles"),
-        component.alias("component_id"),
-        F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"),
+        "component_id",
+        F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"),
     )
 
 
 def drop_near_duplicates(
     docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs`` with only the first document of each component of near-copies; rows with equal ids count as one."""
-    linked = link_near_duplicates(docs, similarity, shingle_words, id_col, text_col)
-    surplus = linked.filter(~F.col("kept")).select(F.col(id_col).alias("_surplus")).distinct()
-    return docs.join(surplus, F.col(id_col) == F.col("_surplus"), "left_anti")
+    """``docs`` with only the first document of each component of near-copies.
+
+    Rows that are equal in id and text count as one document and stay together.
+    """
+    linked = _linked(docs, similarity, shingle_words, id_col, text_col)
+    surplus = linked.filter(F.col("id") != F.col("component_id")).select(F.col("id").alias("_surplus"), F.col("text_hash").alias("_hash"))
+    same = (F.col(id_col) == F.col("_surplus")) & (F.xxhash64(text_col) == F.col("_hash"))
+    return docs.join(surplus.distinct(), same, "left_anti")

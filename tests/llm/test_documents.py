@@ -9,11 +9,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.candidates import link_items
+from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
 from crashlens.llm.decontaminate import drop_contaminated, find_contamination
 from crashlens.llm.divergence import judge_quality, text_measures
 from crashlens.llm.lines import drop_repeated_lines
 from crashlens.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
+from crashlens.sources.storage import ensure_checkpoint_dir
 
 PROSE = " ".join(f"word{i % 37} and the other{i % 11} of it" for i in range(60))
 #: Made-up rows: null id, null, blank, repeated and clashing columns.
@@ -64,7 +65,7 @@ def test_near_duplicates_match_all_pairs(spark):
 
 def test_large_buckets_lose_no_link(spark):
     """Many groups in one bucket, most of them far from its central member."""
-    codes = random.Random(3).sample(range(1 << 12), 700)
+    codes = [c - (1 << 63) for c in random.Random(3).sample(range(1 << 12), 700)]  # negative as signed numbers
     least = dict(enumerate(codes))
     near = {a: [b for b, y in enumerate(codes) if (x ^ y).bit_count() <= 1] for a, x in enumerate(codes)}
     for _ in codes:
@@ -73,17 +74,32 @@ def test_large_buckets_lose_no_link(spark):
 
     def confirm(pairs):
         a, b = (items.select(F.col("item").alias(k), F.col("code").alias(f"code_{k}")) for k in "ab")
-        return pairs.join(a, "a").join(b, "b").filter("bit_count(code_a ^ code_b) <= 1").select("a", "b")
+        return pairs.join(a, "a").join(b, "b").filter("bit_count(code_a ^ code_b) <= 1").select("one", "other")
 
     entries = items.select(F.lit(1).cast("long").alias("bucket"), "item")
-    found = link_items(entries, items.select("item", F.array("code").alias("bits"), F.lit(0.5).alias("reach")), confirm)
+    ensure_checkpoint_dir(spark)
+    shared = shared_buckets(entries).checkpoint()
+    found = link_items(shared, star_pairs(shared), items.select("item", F.array("code").alias("bits"), F.lit(0.5).alias("reach")), confirm)
     groups = {}
     for row in found.collect():
-        groups.setdefault(row.component, set()).add(row.node)
+        groups.setdefault(row.group, set()).add(row.item)
     expected = {}
     for item, code in least.items():
         expected.setdefault(code, set()).add(item)
-    assert sorted(map(sorted, groups.values())) == sorted(sorted(g) for g in expected.values() if len(g) > 1)
+    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
+
+
+def test_near_duplicates_of_a_whole_table(spark, sf0001):
+    rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
+    found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.8, 2).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, 2, 0.8)
+
+
+def test_texts_with_one_id_are_told_apart(spark):
+    other = " ".join(f"else{i}" for i in range(30))
+    rows = [(1, PROSE, 0), (2, PROSE, 1), (2, other, 2)]  # made-up rows: only the copy of the first goes
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, n int"))
+    assert sorted(r.n for r in kept.collect()) == [0, 2]
 
 
 def test_near_duplicates_of_odd_rows(odd):
