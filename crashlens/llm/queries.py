@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from crashlens.llm.decontaminate import find_contamination
 from crashlens.llm.divergence import judge_quality
 from crashlens.llm.lines import drop_repeated_lines
+from crashlens.llm.mixing import mix_sources
 from crashlens.llm.near_duplicates import link_near_duplicates
 from crashlens.llm.packing import pack_pieces, token_pieces
+from crashlens.llm.phrases import mine_phrases
 from crashlens.llm.quality import fit_quality, score_quality
 from crashlens.llm.token_files import read_token_files, write_token_files
 from crashlens.llm.tokens import tokenizer_path
@@ -111,3 +113,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with lines that occur earlier, exactly or nearly, taken out: ``doc_id, text, dropped_lines``."""
     return drop_repeated_lines(table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's part in a mix of half as many words again, in which sources weigh 5, 2 and 1 in turn.
+
+    ``doc_id, size, source_size, target, copies, taken``.
+    """
+    return mix_sources(table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, most_copies=2)
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of every language: ``lang, rank, phrase, a, l, r, n, score``."""
+    return mine_phrases(table(spark, data_dir, "documents"))
