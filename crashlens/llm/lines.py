@@ -8,7 +8,7 @@ A line of many words has its runs of neighbouring words as parts and picks those
 with the least hashes, so similar lines pick alike.  A line of few words has no
 long run beside a changed word; its parts are the whole line without any one or
 two of its words.
-Each line's words vote on a 64-bit SimHash, which tells nearly all unrelated
+Each line's words vote on a 256-bit SimHash, which tells nearly all unrelated
 lines with a phrase in common apart without their texts.  Pairs are confirmed by
 edit similarity and joined into groups.  Of every group only the first line
 stays, by document id and then by position.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from crashlens.llm import text as T
 from crashlens.llm.bitmap import build_bitmap, may_hold
 from crashlens.llm.bloom import build_filter, maybe_in
-from crashlens.llm.candidates import link_items
+from crashlens.llm.candidates import link_items, star_pairs
 from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
@@ -44,10 +44,10 @@ TWO_LEFT_OUT = 6
 RUN_LETTERS = {12: 128, 24: np.inf}
 #: Runs of each length that a line picks.
 RUNS = 6
-#: SimHash bits that a line may add to the difference of a pair, for few words and for many.  Unrelated lines differ
-#: in 31 bits on average, and similar long ones in 6.  Two changed words of ten can change 25; such lines rarely
-#: share a part by chance, so there the SimHash may be lax.
-REACH = (15, 11)
+#: 64-bit words of a SimHash, and bits that each of two lines may add to their difference, if it has few words and if
+#: it has many.  Unrelated lines differ in 120 bits on average, similar ones in about 30, and in 60 if they are short.
+SIMHASH_WORDS = 4
+REACH = (40, 32)
 
 #: Every byte value as eight bytes, one for each of its bits.
 _BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -76,22 +76,25 @@ def line_hashes(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.nda
     return T.mix(sums[ends] - sums[ends - count]), count, words
 
 
-def simhashes(words: T.Words, lines: int, wanted: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of the wanted lines (a mask); each word votes once for every four letters it has, rounded up."""
-    chosen = np.flatnonzero(wanted[words.row])
-    chosen = np.repeat(chosen, (words.end - words.start)[chosen] + 3 >> 2)
-    hashes, row = T.mix(words.hash[chosen]), words.row[chosen]
+def simhashes(words: T.Words, wanted: np.ndarray) -> np.ndarray:
+    """A row of ``SIMHASH_WORDS`` 64-bit words for each wanted line (a mask); each of its words votes once per occurrence."""
+    chosen = wanted[words.row]
+    hashes, row = words.hash[chosen], words.row[chosen]
     if not len(row):
-        return np.zeros(0, np.uint64)
+        return np.zeros((0, SIMHASH_WORDS), np.uint64)
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
     size = np.diff(np.append(first, len(row)))
     # One byte counts the votes on one bit, for at most 255 votes at a time.
     pieces = -(-size // 255)
     at = np.cumsum(pieces) - pieces
     begin = np.repeat(first - 255 * at, pieces) + 255 * np.arange(pieces.sum())
-    counts = np.add.reduceat(_BIT_BYTES[hashes.view(np.uint8).reshape(-1, 8)], begin, axis=0)
-    votes = np.add.reduceat(counts.view(np.uint8), at, axis=0, dtype=np.int32)
-    return np.packbits(2 * votes > size[:, None], axis=1).view(np.uint64).ravel()
+    found = []
+    for k in range(SIMHASH_WORDS):
+        spread = T.mix(hashes + np.uint64(k))
+        counts = np.add.reduceat(_BIT_BYTES[spread.view(np.uint8).reshape(-1, 8)], begin, axis=0)
+        votes = np.add.reduceat(counts.view(np.uint8), at, axis=0, dtype=np.int32)
+        found.append(np.packbits(2 * votes > size[:, None], axis=1).view(np.uint64).ravel())
+    return np.stack(found, axis=1)
 
 
 def shortened(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,7 +175,7 @@ def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, lon
 
 
 def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``hash, simhash, reach, parts, first`` of every line with at least ``min_words`` words; ``first`` is its place ``id, text_hash, line``."""
+    """``hash, bits, reach, parts, first`` of every line with at least ``min_words`` words: its SimHash, parts and place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,21 +189,22 @@ def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -
                 at = pa.array(row[keep] + a)
                 place = [batch.column(0).take(at), batch.column(1).take(at), pa.array(number[keep].astype(np.int32))]
                 parts, picked = line_parts(words, count, keep)
+                bits = simhashes(words, keep).ravel()
                 ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes[keep].view(np.int64)),
-                        pa.array(simhashes(words, len(row), keep).view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * SIMHASH_WORDS), pa.array(bits.view(np.int64))),
                         pa.array(np.where(count[keep] > FEW_WORDS, *REACH[::-1]).astype(np.int32)),
                         pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64))),
                         pa.StructArray.from_arrays(place, ["id", "text_hash", "line"]),
                     ],
-                    ["hash", "simhash", "reach", "parts", "first"],
+                    ["hash", "bits", "reach", "parts", "first"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(cut, f"hash long, simhash long, reach int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
+    return keyed.mapInArrow(cut, f"hash long, bits array<long>, reach int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
 
 
 def _places(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -261,36 +265,82 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
     return found.groupBy("hash").agg(F.min("body").alias("body")).join(wanted, "hash", "left_semi")
 
 
+def _equal_start(a: str, b: str) -> int:
+    """How many characters the beginnings of two texts have in common."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
+def within_edits(a: str, b: str, limit: int) -> bool:
+    """Whether at most ``limit`` characters must be inserted, deleted or replaced to turn ``a`` into ``b``.
+
+    One column of the distance table is held as the bits of two numbers, up and
+    down steps, so a column costs a few operations whatever its height.
+    """
+    start = _equal_start(a, b)
+    a, b = a[start:][::-1], b[start:][::-1]
+    start = _equal_start(a, b)
+    a, b = sorted((a[start:], b[start:]), key=len)
+    if len(b) - len(a) > limit or not a:
+        return len(b) <= limit
+    places = {}
+    for k, letter in enumerate(b):
+        places[letter] = places.get(letter, 0) | 1 << k
+    full, last, distance = (1 << len(b)) - 1, len(b) - 1, len(b)
+    up, down = full, 0
+    for left, letter in zip(range(len(a) - 1, -1, -1), a):
+        same = places.get(letter, 0) | down
+        diagonal = ((up + (same & up)) ^ up | same) & full
+        right_up, right_down = down | full & ~(up | diagonal), up & diagonal
+        distance += (right_up >> last) - (right_down >> last)
+        if distance - left > limit:
+            return False
+        right_up = right_up << 1 & full | 1
+        up, down = right_down << 1 & full | full & ~(right_up | diagonal), right_up & diagonal
+    return distance <= limit
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: str) -> DataFrame:
     """Groups ``one, other`` of the pairs of line hashes whose texts are nearly the same."""
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bodies = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
+            close = [within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)) for a, b in bodies]
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close, pa.bool_()))
+
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().checkpoint()
-    texts = _texts_of(docs, wanted, text_col).checkpoint()
+    plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
+    texts = _texts_of(docs, wanted, text_col).select("hash", plain.alias("body")).checkpoint()
 
     def body(name: str) -> DataFrame:
-        plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
-        return texts.select(F.col("hash").alias(name), plain.alias(f"body_{name}"))
+        return texts.select(F.col("hash").alias(name), F.col("body").alias(f"body_{name}"))
 
-    # With a limit the edit distance stops early; it is then -1 beyond the limit.
     both = join_spreading_hot_keys(pairs, body("b"), "b").join(body("a"), "a")
-    edits = f"cast(floor(greatest(length(body_a), length(body_b)) * {1 - similarity:.6f}) as int)"
-    # Replacing every word that differs in its place bounds the distance from above, at little cost.
-    word_edits = "(x, y) -> if(x <=> y, 0, greatest(coalesce(length(x), 0), coalesce(length(y), 0)) + 1)"
-    bound = f"aggregate(zip_with(split(body_a, ' '), split(body_b, ' '), {word_edits}), 0, (s, d) -> s + d)"
-    return both.filter(F.expr(f"{bound} <= {edits} OR levenshtein(body_a, body_b, {edits}) >= 0")).select("one", "other")
+    # Spread by pair: long lines take longest, and equal ends would bring them together.
+    spread = both.select("one", "other", "body_a", "body_b").repartition("one", "other")
+    return spread.mapInArrow(confirm, "one long, other long")
 
 
 def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Groups ``item, group`` of the hashes of different lines (``hash, simhash, reach, parts``) that are nearly the same."""
-    entries = lines.select(F.explode("parts").alias("bucket"), F.col("hash").alias("item"), "simhash", "reach")
+    """Groups ``item, group`` of the hashes of different lines (``hash, bits, reach, parts``) that are nearly the same."""
+    entries = lines.select(F.explode("parts").alias("bucket"), F.col("hash").alias("item"))
     # Most lines are alone in most buckets; a Bloom filter keeps those entries out of the join.
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("hub")).filter("size > 1").checkpoint()
     shared = join_spreading_hot_keys(maybe_in(entries, "bucket", build_filter(sizes, "bucket")), sizes, "bucket").checkpoint()
-    hubs = shared.filter("item = hub").select("hub", F.col("simhash").alias("_simhash"), F.col("reach").alias("_reach")).distinct()
-    stars = join_spreading_hot_keys(shared.filter("item != hub").select("item", "simhash", "reach", "hub").distinct(), hubs, "hub")
-    near = F.bit_count(F.col("simhash").bitwiseXOR(F.col("_simhash"))) <= F.col("reach") + F.col("_reach")
-    traits = shared.select("item", F.array("simhash").alias("bits"), "reach").dropDuplicates(["item"])
-    pairs = stars.filter(near).select(F.col("item").alias("a"), F.col("hub").alias("b"))
-    return link_items(shared.drop("simhash", "reach"), pairs, traits, lambda found: _confirmed(found, docs, similarity, text_col))
+    items = shared.select("item").distinct()
+    traits = lines.select(F.col("hash").alias("item"), "bits", "reach").join(items, "item", "left_semi").checkpoint()
+
+    def bits(name: str) -> DataFrame:
+        return traits.select(F.col("item").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("reach").alias(f"reach_{name}"))
+
+    stars = join_spreading_hot_keys(star_pairs(shared).join(bits("a"), "a"), bits("b"), "b")
+    differ = " + ".join(f"bit_count(bits_a[{k}] ^ bits_b[{k}])" for k in range(SIMHASH_WORDS))
+    near = stars.filter(f"{differ} <= reach_a + reach_b").select("a", "b")
+    return link_items(shared, near, traits, lambda found: _confirmed(found, docs, similarity, text_col))
 
 
 def drop_repeated_lines(
@@ -309,7 +359,7 @@ def drop_repeated_lines(
         _worded_lines(docs, id_col, text_col, min_words)
         .groupBy("hash")
         .agg(
-            F.first("simhash").alias("simhash"),
+            F.first("bits").alias("bits"),
             F.first("reach").alias("reach"),
             F.first("parts").alias("parts"),
             F.count(F.lit(1)).alias("times"),

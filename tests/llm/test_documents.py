@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
 from crashlens.llm.decontaminate import drop_contaminated, find_contamination
 from crashlens.llm.divergence import judge_quality, text_measures
-from crashlens.llm.lines import drop_repeated_lines
+from crashlens.llm.lines import drop_repeated_lines, within_edits
 from crashlens.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from crashlens.sources.storage import ensure_checkpoint_dir
 
@@ -177,6 +177,15 @@ def edits(a, b):
     return row[-1]
 
 
+def test_edit_limits():
+    draw = random.Random(4)
+    for _ in range(400):
+        a, b = ("".join(draw.choices("abé", k=draw.randint(0, 9))) for _ in "ab")
+        ends = ["".join(draw.choices("ab", k=draw.randint(0, 70))) for _ in "ab"]
+        a, b = (ends[0] + text + ends[1] for text in (a, b))
+        assert [within_edits(a, b, limit) for limit in range(12)] == [edits(a, b) <= limit for limit in range(12)]
+
+
 def test_similar_lines_match_all_pairs(spark):
     """Made-up lines of 8 to 19 words, each with a copy that has one or two other words."""
     draw = random.Random(8)
