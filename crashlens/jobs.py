@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
+from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
 from crashlens.plans import vehicles as V
 from crashlens.plans import views as VW
+from crashlens.plans.deliveries import clean_tables
 from crashlens.plans.report import run_report
 from crashlens.plans.risk import fatality_risk
 from crashlens.sources.csv import (
@@ -370,3 +372,29 @@ def commonest_make_per_crash(spark: SparkSession, data_dir: str) -> DataFrame:
 def speeding_triples_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir, "person", "units", "charges")
     return A.speeding_triples_per_make(t.person, t.units, t.charges)
+
+
+# ------------------------------------------------- outcomes and cleaning
+
+
+def hit_and_run_by_body_style(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.hit_and_run_by_body_style(_tables(spark, data_dir, "units").units)
+
+
+def injury_severity_by_restraint(spark: SparkSession, data_dir: str) -> DataFrame:
+    return O.injury_severity_by_restraint(_tables(spark, data_dir, "person").person)
+
+
+def contributing_factor_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "units")
+    return O.contributing_factor_outcomes(t.units, t.person)
+
+
+def licence_restriction_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "endorsements", "restrictions")
+    return O.licence_restriction_profile(t.person, t.endorsements, t.restrictions)
+
+
+def clean_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the cleaned extract in a new folder and account for every row."""
+    return clean_tables(load_crash_tables(spark, data_dir), fresh_dir(spark, "clean_extract"))

@@ -13,6 +13,7 @@ import pytest
 
 from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
+from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
 from crashlens.plans import views as VW
@@ -21,6 +22,16 @@ from crashlens.sources.tables import TABLE_SUMMARY_SQL, load_crash_tables, table
 from tests.helpers import duck, duck_rows, normalise
 
 CASES = {
+    "hit_and_run_by_body_style": (lambda t: O.hit_and_run_by_body_style(t.units), O.HIT_AND_RUN_BY_BODY_STYLE_SQL),
+    "injury_severity_by_restraint": (lambda t: O.injury_severity_by_restraint(t.person), O.INJURY_SEVERITY_BY_RESTRAINT_SQL),
+    "contributing_factor_outcomes": (
+        lambda t: O.contributing_factor_outcomes(t.units, t.person),
+        O.CONTRIBUTING_FACTOR_OUTCOMES_SQL,
+    ),
+    "licence_restriction_profile": (
+        lambda t: O.licence_restriction_profile(t.person, t.endorsements, t.restrictions),
+        O.LICENCE_RESTRICTION_PROFILE_SQL,
+    ),
     "male_fatality_crash_count": (lambda t: A.male_fatality_crash_count(t.person), A.MALE_FATALITY_CRASH_COUNT_SQL),
     "two_wheeler_count": (lambda t: A.two_wheeler_count(t.units), A.TWO_WHEELER_COUNT_SQL),
     "top_makes_fatal_no_airbag": (
