@@ -308,8 +308,10 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: s
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bodies = zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())
-            close = [within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)) for a, b in bodies]
+            close = []
+            for one, other in zip(batch.column(2), batch.column(3)):  # one pair of texts in memory at a time
+                a, b = one.as_py(), other.as_py()
+                close.append(within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().checkpoint()
