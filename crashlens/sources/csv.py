@@ -17,22 +17,19 @@ _EXACT_WRITE = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 
 
 def scan_csv(spark: SparkSession, path: str, key: str = "CRASH_ID") -> DataFrame:
-    """Read a CSV table with a header, inferring column types from the whole file.
+    """Read a CSV table with a header; columns that hold only whole numbers are numbers, all others text.
 
-    Columns come in header order with header names.  Only empty fields are
-    null ('NA' and 'UNKNOWN' stay text) and spaces are kept as stored.  The
-    crash key is widened to bigint, the library's key type, when inference
-    found smaller integers.
+    Column types are inferred from the whole file.  Columns come in header order
+    with header names.  Only empty fields are null ('NA' and 'UNKNOWN' stay text)
+    and text is kept as stored, decimals, dates and spaces included.  The crash
+    key is widened to bigint, the library's key type.
     """
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    if key in df.columns and df.schema[key].dataType.simpleString() == "int":
-        df = df.withColumn(key, F.col(key).cast("bigint"))
-    return df
+    reader = spark.read.option("header", True).option("mode", "PERMISSIVE")
+    inferred = reader.option("inferSchema", True).csv(path).dtypes
+    kinds = {c: kind if kind in ("int", "bigint") else "string" for c, kind in inferred}
+    if kinds.get(key) == "int":
+        kinds[key] = "bigint"
+    return reader.schema(", ".join(f"`{c}` {kind}" for c, kind in kinds.items())).csv(path)
 
 
 def write_answer_table(df: DataFrame, path: str) -> None:

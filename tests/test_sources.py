@@ -83,6 +83,13 @@ def test_scan_csv_infers_types_and_keeps_text_as_written(spark, fresh):
     ]
 
 
+def test_csv_scan_keeps_other_values_as_text(spark, fresh):
+    folder = fresh("scan_text")
+    lines = ["CRASH_ID,SHARE,DAY,FLAG", "1,0.50,2021-01-02,true", "2,1.0,2021-01-03,false"]  # made-up rows
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(folder)
+    assert sorted_rows(scan_csv(spark, folder)) == [(1, "0.50", "2021-01-02", "true"), (2, "1.0", "2021-01-03", "false")]
+
+
 def test_answer_table_round_trip_replaces_older_output(spark, fresh):
     out = fresh("answer_table")
     # Made-up labels with a comma, inner double spaces, outer spaces and a null.
