@@ -2,20 +2,22 @@
 
 Layout of an output folder::
 
-    Analysis1 ... Analysis10   stored answers: a bare value line for counts,
-                               a CSV file with a header and label columns for
-                               ranked answers (in place order)
-    _answers/AnalysisN         the answer's rows (analysis, place, label,
-                               label2, n) with the input signature, as Parquet
-    _answers/AnalysisN.done    the input signature, written last
-
-Every answer is stored by one write that replaces older output.  The ``.done``
-marker is written after both the rows and the stored answer, and holds the
-signature of the inputs the answer was computed from.  A resumed run skips an
-answer only when its marker matches the current inputs, so an answer cut off
-mid-write, or computed from older inputs, is computed and stored again, and
-any number of stops and restarts ends with the same stored answers as one
-clean run.
+    Analysis1 ... Analysis10   stored answers, one folder for each version: a
+                               bare value line for counts, a CSV file with a
+                               header and label columns for ranked answers (in
+                               place order)
+    _answers/AnalysisN         the rows of each version (analysis, place, label,
+                               label2, n), as Parquet
+    _current/AnalysisN         which version counts, and the signature of the
+                               inputs it was computed from
+
+Nothing stored is ever changed.  A new answer goes beside the old one, and only
+when it is complete does one small file added to ``_current`` make it count.  So
+whenever a run stops, readers find either the old answer or the new one, whole:
+``answer_path`` says where.  A resumed run keeps the answers whose signature
+matches the current inputs and computes the others, so any number of stops and
+restarts ends with the same answers as one clean run.  Folders of older versions
+stay, for readers that have begun; their owner may delete them at any time.
 
 An answer's input signature is the row count and an order-independent sum of
 64-bit row hashes of each table that answer reads (over the columns the
@@ -26,10 +28,11 @@ rows arrive recompute only the answers those rows can change.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -40,6 +43,7 @@ from crashlens.sources.tables import REQUIRED_COLUMNS, CrashTables
 
 ANSWER_COLUMNS = ("analysis", "place", "label", "label2", "n")
 ANSWER_SCHEMA = "analysis string, place int, label string, label2 string, n bigint"
+_SWITCH_SCHEMA = "analysis string, number bigint, version string, inputs string"
 REPORT_TABLES = ("person", "units", "charges", "damages")
 
 
@@ -195,33 +199,37 @@ def answer_signature(name: str, signatures: dict[str, str]) -> str:
     return ";".join(signatures[t] for t in ANSWER_INPUTS[name])
 
 
-def _stored_signature(spark: SparkSession, marker: str) -> str | None:
+def current_answers(spark: SparkSession, out: str) -> dict[str, Row]:
+    """By name of each answer stored under ``out``: ``number, version, inputs`` of the version that counts."""
+    switches = spark.read.schema(_SWITCH_SCHEMA)
     try:
-        rows = spark.read.text(marker).collect()
-    except AnalysisException:
-        return None
-    return rows[0]["value"] if len(rows) == 1 else None
+        newest = switches.parquet(f"{out.rstrip('/')}/_current/*").groupBy("analysis").agg(F.max(F.struct("number", "version", "inputs")))
+    except AnalysisException:  # nothing stored yet
+        return {}
+    return dict(tuple(r) for r in newest.collect())
 
 
-def _mark(spark: SparkSession, state: str, signature: str) -> None:
-    spark.createDataFrame([(signature,)], "value string").coalesce(1).write.mode("overwrite").text(f"{state}.done")
+def answer_path(spark: SparkSession, out: str, name: str) -> str:
+    """Folder of the stored answer ``name`` that counts now."""
+    return f"{out.rstrip('/')}/{name}/{current_answers(spark, out)[name].version}"
 
 
-def _store(spark: SparkSession, name: str, rows: DataFrame, out: str, signature: str) -> None:
-    state = f"{out}/_answers/{name}"
-    # From here until the end the answer counts as missing, so a stop in between is noticed.
-    _mark(spark, state, "unfinished")
-    rows.withColumn("inputs", F.lit(signature)).coalesce(1).write.mode("overwrite").parquet(state)
-    saved = spark.read.parquet(state).drop("inputs")
+def _store(spark: SparkSession, name: str, rows: DataFrame, out: str, number: int, signature: str) -> str:
+    """Store an answer as a new version and make it count; returns the version."""
+    version = uuid.uuid4().hex
+    state = f"{out}/_answers/{name}/{version}"
+    rows.coalesce(1).write.parquet(state)
+    ordered = spark.read.schema(ANSWER_SCHEMA).parquet(state).coalesce(1).sortWithinPartitions("place")
     header = _ANSWERS[name][1]
-    ordered = saved.coalesce(1).sortWithinPartitions("place")
     if header is None:
         value = F.coalesce("label", F.lit("")) if name in _RANKED_KEYS else F.col("n")
-        write_answer_value(ordered.select(value.alias("value")), f"{out}/{name}")
+        write_answer_value(ordered.select(value.alias("value")), f"{out}/{name}/{version}")
     else:
         labels = [F.col(c).alias(h) for c, h in zip(("label", "label2"), header)]
-        write_answer_table(ordered.select(*labels), f"{out}/{name}")
-    _mark(spark, state, signature)
+        write_answer_table(ordered.select(*labels), f"{out}/{name}/{version}")
+    switch = spark.createDataFrame([(name, number, version, signature)], _SWITCH_SCHEMA)
+    switch.coalesce(1).write.mode("append").parquet(f"{out}/_current/{name}")
+    return version
 
 
 def store_answers(
@@ -236,23 +244,21 @@ def store_answers(
     """Store the answers named in ``signatures`` under ``out``; return their rows.
 
     ``compute`` gives an answer's rows; ``signatures`` identify the inputs
-    each answer is computed from.  With ``resume`` an answer whose marker
-    matches its signature is kept as stored.  Up to ``parallel`` answers run
+    each answer is computed from.  With ``resume`` a stored answer with the same
+    signature is kept.  Up to ``parallel`` answers run
     at once: each is its own Spark job, so their stages share the cluster
     instead of queueing behind one another.  ``after_store`` is called with
     each answer's name once it is stored; an exception from it (or from any
     answer) stops the run after the answers already in flight.
     """
     out = out.rstrip("/")
-    names = list(signatures)
-    pending = [
-        name
-        for name in names
-        if not (resume and _stored_signature(spark, f"{out}/_answers/{name}.done") == signatures[name])
-    ]
+    current = current_answers(spark, out)
+    versions = {name: current[name].version for name in signatures if resume and name in current and current[name].inputs == signatures[name]}
+    pending = [name for name in signatures if name not in versions]
 
     def run(name: str) -> str:
-        _store(spark, name, compute(name), out, signatures[name])
+        number = current[name].number + 1 if name in current else 0
+        versions[name] = _store(spark, name, compute(name), out, number, signatures[name])
         return name
 
     if parallel <= 1:
@@ -268,11 +274,7 @@ def store_answers(
                     after_store(done)
         finally:
             pool.shutdown(wait=True, cancel_futures=True)
-    stored = spark.read.schema(ANSWER_SCHEMA + ", inputs string").parquet(
-        *[f"{out}/_answers/{name}" for name in names]
-    )
-    expected = spark.createDataFrame(list(signatures.items()), "analysis string, inputs string")
-    return stored.join(F.broadcast(expected), ["analysis", "inputs"], "left_semi").select(*ANSWER_COLUMNS)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(*[f"{out}/_answers/{name}/{versions[name]}" for name in signatures])
 
 
 def run_report(

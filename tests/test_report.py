@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partialmethod
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from crashlens.plans.report import ANSWER_NAMES, answer_rows, resume_report, run_report
+from crashlens.plans.report import ANSWER_NAMES, answer_path, answer_rows, resume_report, run_report
 from crashlens.sources.csv import read_answer_table, read_answer_value
 from crashlens.sources.tables import load_crash_tables
 from tests.helpers import sorted_rows
@@ -35,13 +37,13 @@ def test_stored_forms(spark, clean):
     for row in stored:
         by_name.setdefault(row[0], []).append(row)
     for name in ("Analysis1", "Analysis2", "Analysis4", "Analysis9"):
-        value = [r["value"] for r in read_answer_value(spark, f"{out}/{name}").collect()]
+        value = [r["value"] for r in read_answer_value(spark, answer_path(spark, out, name)).collect()]
         assert value == [str(by_name[name][0][4])]
-    ranked = read_answer_table(spark, f"{out}/Analysis3")
+    ranked = read_answer_table(spark, answer_path(spark, out, "Analysis3"))
     assert ranked.columns == ["VEH_MAKE_ID"]
     in_place_order = [r[2] for r in sorted(by_name["Analysis3"], key=lambda r: r[1])]
     assert [r["VEH_MAKE_ID"] for r in ranked.collect()] == in_place_order
-    styles = read_answer_table(spark, f"{out}/Analysis7")
+    styles = read_answer_table(spark, answer_path(spark, out, "Analysis7"))
     assert styles.columns == ["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"]
     assert styles.count() == len(by_name["Analysis7"])
 
@@ -93,7 +95,7 @@ def test_command_line_stores_the_report(spark, sf0001, fresh, capsys):
     assert main(["--input", sf0001, "--output", out, "--parallel", "2"]) == 0
     printed = [line.split("\t") for line in capsys.readouterr().out.splitlines()]
     assert {line[0] for line in printed} == set(ANSWER_NAMES)
-    assert read_answer_value(spark, f"{out}/Analysis2").count() == 1
+    assert read_answer_value(spark, answer_path(spark, out, "Analysis2")).count() == 1
 
 
 def test_answers_do_not_depend_on_partitioning_or_row_order(spark, tables):
@@ -133,22 +135,38 @@ def test_changes_outside_the_answers_columns_keep_stored_answers(spark, tables,
     assert computed == []
 
 
-def test_stop_while_an_answer_is_replaced(spark, tables, clean, scratch, monkeypatch):
-    """A rerun that stops after an answer's folder is gone leaves nothing that resume would trust."""
-    from crashlens.plans import report
+def only_women(tables):
+    """Other inputs, which change the answers' signatures."""
+    return replace(tables, person=tables.person.filter("PRSN_GNDR_ID = 'FEMALE'"))
 
-    out = f"{scratch}/stopped"
-    run_report(tables, out)
 
-    def stop(*args):
-        raise RuntimeError("stopped")
-
-    with monkeypatch.context() as patched:
-        patched.setattr(report, "write_answer_table", stop)
-        with pytest.raises(RuntimeError):
-            run_report(tables, out, names=["Analysis3"])
-    spark.createDataFrame([], "analysis string, place int, label string, label2 string, n long, inputs string").write.mode(
-        "overwrite"
-    ).parquet(f"{out}/_answers/Analysis3")
-    resumed = resume_report(tables, out, names=["Analysis3"]).count()
-    assert resumed == run_report(tables, f"{scratch}/whole", names=["Analysis3"]).count() > 0
+@pytest.mark.parametrize("name", ["Analysis3", "Analysis5"])
+def test_a_stop_at_any_write_keeps_the_old_answer(spark, tables, scratch, monkeypatch, name):
+    out = f"{scratch}/stopped_{name}"
+    run_report(tables, out, names=[name])
+
+    def stored():
+        return [tuple(r) for r in spark.read.text(answer_path(spark, out, name)).collect()]
+
+    old = stored()
+    assert old
+    for step in ("/_answers/", f"/{name}/", "/_current/"):
+
+        def stop_at(writer, path, *args, _write=None, **kwargs):
+            if step in path:
+                raise _Stop(path)
+            return _write(writer, path, *args, **kwargs)
+
+        with monkeypatch.context() as patched:
+            for kind in ("parquet", "csv"):
+                if (kind == "csv") == (step == f"/{name}/"):
+                    patched.setattr(DataFrameWriter, kind, partialmethod(stop_at, _write=getattr(DataFrameWriter, kind)))
+            with pytest.raises(_Stop):
+                run_report(only_women(tables), out, names=[name], parallel=1)
+        assert stored() == old
+    computed = []
+    resume_report(tables, out, names=[name], after_store=computed.append)
+    assert computed == []  # the old answer is still that of the old inputs
+    rows = resume_report(only_women(tables), out, names=[name], after_store=computed.append)
+    assert computed == [name]
+    assert sorted_rows(rows) == sorted_rows(answer_rows(only_women(tables), [name]))
