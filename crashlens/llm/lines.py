@@ -357,6 +357,7 @@ def drop_repeated_lines(
     null; a document whose lines all occur earlier gets an empty text.
     """
     ensure_checkpoint_dir(docs.sparkSession)
+    T.use_small_batches(docs.sparkSession)
     distinct = (
         _worded_lines(docs, id_col, text_col, min_words)
         .groupBy("hash")

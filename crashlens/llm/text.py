@@ -14,10 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 #: Bytes of text handled at once; a longer row is handled alone.
 BLOCK_BYTES = 1 << 18
 BLOCK_ROWS = (1 << 16) - 1
+#: Spark's limit for the rows it hands to Python at once, and the one set for long texts.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(MULTIPLIER, -1, 1 << 64)
@@ -26,6 +29,16 @@ CASED_BYTES = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np
 _powers = {MULTIPLIER: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python a few megabytes at a time, unless the session sets its own limit.
+
+    Spark and Python each hold whole batches, which at Spark's default of 64 MB
+    adds up to much of a small executor.
+    """
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+
+
 class Words(NamedTuple):
     """Words of some rows: byte range in the buffer, row number and 64-bit hash, in text order."""
 
