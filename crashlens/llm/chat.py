@@ -56,12 +56,13 @@ def format_conversations(
     applies as ``(start, length)`` in characters from 0.
 
     Turns are ordered by turn number; turns with equal numbers by role and text.
-    A null role or text counts as empty.  The new turns of a window take up to
-    half of what ``history`` leaves of ``budget`` before its last turn is added.
-    So a window keeps the budget unless its system turn or one single turn is
-    itself longer than the space for it; such a turn is kept whole.
+    A null role or text counts as empty; a line feed in a role becomes a space.
+    The new turns of a window take up to half of what ``history`` and the system
+    turn leave of ``budget`` before its last turn is added.  So a window keeps the
+    budget unless one single turn is longer than that half, or the system turn
+    longer than half of what ``history`` leaves; such turns are kept whole.
     """
-    room = max(1, (budget - history) // 2)
+    space = max(4, budget - history)
     rows = turns.select(
         F.col(conv_col).alias("conv"),
         F.col(turn_col).alias("turn"),
@@ -71,38 +72,41 @@ def format_conversations(
 
     # Tokens before each turn: within its step, plus those of all earlier steps.
     earlier = Window.partitionBy("conv").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+    opening_turn = F.first("first").over(Window.partitionBy("conv").orderBy("step"))
+    repeated = F.when(F.col("opening.role") == "system", F.least(F.col("opening.tokens"), F.lit(space // 2))).otherwise(0)
     steps = (
         rows.groupBy("conv", "step")
-        .agg(F.sum("tokens").alias("sum"), F.min(F.struct("turn", "role", "body")).alias("first"))
-        .select("conv", "step", F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("base"), "sum", "first")
+        .agg(F.sum("tokens").alias("sum"), F.min(F.struct("turn", "role", "body", "tokens")).alias("first"))
+        .withColumns({"base": F.coalesce(F.sum("sum").over(earlier), F.lit(0)), "opening": opening_turn})
+        .select("conv", "step", "base", "sum", "first", F.floor((space - repeated) / 2).alias("room"))
     )
     within = Window.partitionBy("conv", "step").orderBy("turn", "role", "body").rowsBetween(Window.unboundedPreceding, -1)
-    bases = steps.select(F.col("conv").alias("step_conv"), F.col("step").alias("step_nr"), "base")
+    bases = steps.select(F.col("conv").alias("step_conv"), F.col("step").alias("step_nr"), "base", "room")
     same_step = F.col("conv").eqNullSafe(F.col("step_conv")) & F.col("step").eqNullSafe(F.col("step_nr"))
     placed = (
         rows.withColumns({"before": F.coalesce(F.sum("tokens").over(within), F.lit(0)), "nth": F.count(F.lit(1)).over(within)})
         .join(bases, same_step)
-        .select("conv", "step", "turn", "role", "body", "tokens", "nth", (F.col("base") + F.col("before")).alias("at"))
+        .select("conv", "step", "turn", "role", "body", "tokens", "nth", "room", (F.col("base") + F.col("before")).alias("at"))
         # A turn longer than the room starts a window of its own, after the turns before it.
-        .withColumn("window", 2 * F.floor(F.col("at") / room) + (F.col("tokens") > room).cast("int"))
+        .withColumn("window", 2 * F.floor(F.col("at") / F.col("room")) + (F.col("tokens") > F.col("room")).cast("int"))
     )
 
     # The conversation's first turn is repeated in every window if it is the system's.
-    opening = steps.groupBy("conv").agg(F.min(F.struct("step", "first")).alias("opening"), F.sum("sum").alias("total"))
+    opening = steps.groupBy("conv").agg(F.min(F.struct("step", "first")).alias("opening"), F.sum("sum").alias("total"), F.min("room").alias("room"))
     system = opening.filter(F.col("opening.first.role") == "system").select(
         "conv",
-        F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.floor(F.col("total") / room) + 1)).alias("window"),
+        F.explode(F.sequence(F.lit(1).cast("long"), 2 * F.floor(F.col("total") / F.col("room")) + 1)).alias("window"),
         F.lit(0).alias("part"),
         F.struct(F.lit(None).cast("long").alias("step"), F.lit(0).cast("long").alias("nth")).alias("order"),
         F.lit("system").alias("role"),
         F.col("opening.first.body").alias("body"),
+        (F.col("opening.first.tokens") > F.col("room")).cast("int").alias("own_window"),
     )
-    own_window = F.when(count_tokens(F.col("body")) > room, 1).otherwise(0)
-    system = system.filter(F.col("window") != own_window)
+    system = system.filter(F.col("window") != F.col("own_window")).drop("own_window")
     order = F.struct("step", "nth").alias("order")
     new = placed.select("conv", "window", F.lit(2).alias("part"), order, "role", "body")
     following = 2 * (F.floor(F.col("window") / 2) + 1)
-    past = placed.filter((F.col("at") >= following / 2 * room - history) & (F.col("window") % 2 == 0) & (F.col("at") > 0)).select(
+    past = placed.filter((F.col("at") >= following / 2 * F.col("room") - history) & (F.col("window") % 2 == 0) & (F.col("at") > 0)).select(
         "conv", following.alias("window"), F.lit(1).alias("part"), order, "role", "body"
     )
 

@@ -3,7 +3,8 @@
 A rule names a host and the start of a path.  It fits its host and all
 subdomains, for addresses whose path starts with the rule's; of several fitting
 rules the longest decides.  An address has few possible rules: one for each end
-of its host and each rule length of its path.  These go through a blocked
+of its host, up to as many labels as the longest listed host has, and each rule
+length of its path.  These go through a blocked
 Bloom filter of the listed rules first, and only possible hits are joined with
 the exact list, which removes the filter's false positives.
 """
@@ -45,10 +46,12 @@ def judge_urls(
     listed = rules.groupBy(F.col("host").alias("rule_host"), F.col("path").alias("rule_path")).agg(F.max("verdict").alias("verdict"))
     listed = listed.filter(F.col("rule_host").isNotNull() & F.col("rule_path").isNotNull())
     key = F.xxhash64("rule_host", "rule_path")
-    lengths = [r[0] for r in listed.select(F.length("rule_path")).distinct().collect()]  # at most the longest path
+    longest_host = F.max(F.size(F.split("rule_host", r"\.")))
+    lengths, labels_listed = listed.agg(F.collect_set(F.length("rule_path")), longest_host).first()  # at most the longest path
 
     labels = F.split("host", r"\.")
-    ends = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    end_sizes = F.sequence(F.lit(1), F.least(F.size(labels), F.lit(labels_listed or 1)))
+    ends = F.transform(end_sizes, lambda n: F.array_join(F.slice(labels, -n, n), "."))
     starts = F.array(*[F.when(F.length("path") >= n, F.substring("path", 1, n)) for n in sorted(lengths)])
     possible = (
         judged.select("host", "path")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.llm.chat import conversation_digests, format_conversations, read_windows
 from crashlens.llm.quality import fit_quality, score_quality
@@ -60,6 +61,26 @@ def test_chat_windows(spark):
     assert {r.conv_id: r.n_turns for r in conversation_digests(windows).collect()} == {1: 60, 2: 3, None: 1}
 
 
+@pytest.mark.parametrize("system", [10, 60, 90])
+def test_chat_windows_keep_the_budget(spark, system):
+    """New turns, history and the repeated system turn together; sizes in words of made-up turns."""
+    draw = random.Random(system)
+    rows = [(1, 0, "system", "s " * system)]
+    rows += [(1, k, ("assistant", "user")[k % 2], "w " * draw.randrange(1, 25)) for k in range(1, 80)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    windows = format_conversations(turns, budget=240, history=40, count_tokens=lambda text: F.floor(F.length(text) / 2))
+    sizes = [r[0] for r in windows.select(F.size(F.split("text", "[sw] ")) - 1).collect()]
+    assert len(sizes) > 4 and max(sizes) <= 240
+    assert [len(t.text) for w in sorted(read_windows(windows).collect(), key=lambda w: w.window) for t in w.turns] == [len(r[3]) for r in rows]
+
+
+def test_hosts_of_many_labels(spark):
+    rules = spark.createDataFrame([("b.com", "/", "block")], "host string, path string, verdict string")
+    hosts = ["x." * 50_000 + "b.com", "b.com." * 20_000 + "org", "com"]
+    pages = spark.createDataFrame([(k, f"http://{host}/") for k, host in enumerate(hosts)], "page_id long, url string")
+    assert {r.page_id: r.rule for r in judge_urls(pages, rules).collect()} == {0: "b.com/", 1: None, 2: None}
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("a.com", "/x/", "block"), ("b.a.com", "/x/", "allow"), ("a.com", "/x/y", "block")],
