@@ -18,7 +18,7 @@ import pyarrow as pa
 from crashlens.llm import text as T
 
 #: Distinct pieces remembered by a Python worker, about 80 bytes each, before it starts anew.
-REMEMBERED_PIECES = 2_000_000
+REMEMBERED_PIECES = 500_000
 
 _SPACE = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 _ASCII_INK = (np.arange(256) < 128) & (np.arange(256) > 32)
