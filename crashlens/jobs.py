@@ -12,12 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from crashlens.operators.sketches import approx_distinct, approx_distinct_per_group, heavy_hitters
 from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
+from crashlens.plans import circumstances as CI
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
 from crashlens.plans import vehicles as V
 from crashlens.plans import views as VW
+from crashlens.plans.columns import profile_columns
 from crashlens.plans.deliveries import clean_tables
+from crashlens.plans.release import release_persons
 from crashlens.plans.report import run_report
 from crashlens.plans.risk import fatality_risk
 from crashlens.sources.csv import (
@@ -398,3 +401,26 @@ def licence_restriction_profile(spark: SparkSession, data_dir: str) -> DataFrame
 def clean_crash_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned extract in a new folder and account for every row."""
     return clean_tables(load_crash_tables(spark, data_dir), fresh_dir(spark, "clean_extract"))
+
+
+def death_circumstances(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "units")
+    return CI.death_circumstances(t.person, t.units)
+
+
+def collision_partner_deaths(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir, "person", "units")
+    return CI.collision_partner_deaths(t.units, t.person)
+
+
+def vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    return V.vehicle_register(_tables(spark, data_dir, "units").units)
+
+
+def public_person_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the publishable person records in a new folder and return them."""
+    return release_persons(_tables(spark, data_dir, "person").person, fresh_dir(spark, "public_persons"))
+
+
+def crash_extract_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile_columns(load_crash_tables(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Vehicles seen in several crashes, and the clusters of crashes they link.
+"""Vehicles seen in several crashes: one record for each, and the clusters of crashes they link.
 
 Two crashes are linked when one VIN appears in units rows of both.  Instead of
 pairing all crashes of a VIN (quadratic in the number of crashes a VIN has),
@@ -46,3 +46,38 @@ reach(x, y) AS (SELECT x, y FROM edges
 grp AS (SELECT x AS CRASH_ID, least(x, min(y)) AS group_id FROM reach GROUP BY x)
 SELECT CRASH_ID, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM grp
 """
+
+
+SETTLED_COLUMNS = ("VEH_MAKE_ID", "VEH_MOD_ID", "VEH_MOD_YEAR", "VEH_COLOR_ID", "VEH_BODY_STYL_ID")
+#: Entries that stand for a missing value.
+NOT_RECORDED = ("NA", "UNKNOWN", "Unknown", "NOT STATED")
+NO_YEAR = 9999
+
+
+def vehicle_register(units: DataFrame) -> DataFrame:
+    """One row per VIN: its units and crashes, its commonest recorded make, model, year, colour and body style, and how many of these conflict.
+
+    Ties go to the smallest value.  A column conflicts if the vehicle's units
+    record more than one value.  Repeated rows count once.  Counts per VIN are
+    summed within tasks first, so a VIN that stands for very many units does not
+    gather in one.
+    """
+    seen = units.filter("VIN is not null").dropDuplicates(["VIN", "CRASH_ID", "UNIT_NBR"])
+    known = {c: F.when(F.col(c) != NO_YEAR if c == "VEH_MOD_YEAR" else ~F.col(c).isin(*NOT_RECORDED), F.col(c)) for c in SETTLED_COLUMNS}
+    settled = [F.mode(c, True).alias(c) for c in SETTLED_COLUMNS]
+    conflicts = sum(F.coalesce((F.min(c) != F.max(c)).cast("int"), F.lit(0)) for c in SETTLED_COLUMNS)
+    return (
+        seen.select("VIN", "CRASH_ID", *[value.alias(c) for c, value in known.items()])
+        .groupBy("VIN")
+        .agg(F.count(F.lit(1)).alias("units"), F.count_distinct("CRASH_ID").alias("crashes"), *settled, conflicts.alias("conflicts"))
+    )
+
+
+_SETTLED_SQL = """(SELECT VIN, arg_min({c}, (-n, {c})) AS {c}, CAST(count(*) > 1 AS INTEGER) AS more_{c} FROM (
+SELECT VIN, {c}, count(*) AS n FROM v WHERE CAST({c} AS VARCHAR) NOT IN ('NA', 'UNKNOWN', 'Unknown', 'NOT STATED', '9999') GROUP BY ALL) GROUP BY VIN)"""
+VEHICLE_REGISTER_SQL = f"""
+WITH v AS (SELECT DISTINCT ON (VIN, CRASH_ID, UNIT_NBR) * FROM units WHERE VIN IS NOT NULL)
+SELECT VIN, units, crashes, {", ".join(SETTLED_COLUMNS)}, {" + ".join(f"coalesce(more_{c}, 0)" for c in SETTLED_COLUMNS)} AS conflicts
+FROM (SELECT VIN, count(*) AS units, count(DISTINCT CRASH_ID) AS crashes FROM v GROUP BY VIN)
+{" ".join(f"LEFT JOIN {_SETTLED_SQL.format(c=c)} USING (VIN)" for c in SETTLED_COLUMNS)}
+"""

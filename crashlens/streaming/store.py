@@ -3,11 +3,12 @@
 Structured Streaming replays a micro-batch after a failure with the same
 epoch id and the same input.  Writing each epoch's output to its own folder,
 ``<store>/epoch=<id>``, with overwrite makes the replay replace the earlier
-attempt instead of adding to it.  Two read views are provided:
+attempt instead of adding to it.  Three read views are provided:
 
 * snapshots: a complete-mode result per epoch; the answer is the latest epoch;
 * change logs: update-mode rows per epoch; the answer holds, per key, the row
-  of the latest epoch that changed that key.
+  of the latest epoch that changed that key;
+* every row: append-mode rows, each written by one epoch only.
 
 A change log grows with every epoch that touches a key.  ``compact`` writes
 the latest row per key up to an epoch as a snapshot beside the log
@@ -63,6 +64,11 @@ def latest_snapshot(spark: SparkSession, store: str, schema: str | StructType) -
     return df.filter(F.col(EPOCH) == last).drop(EPOCH)
 
 
+def every_row(spark: SparkSession, store: str, schema: str | StructType) -> DataFrame:
+    """Rows of all epochs together, for append-mode results."""
+    return _read(spark, store, schema).drop(EPOCH)
+
+
 UPTO = "upto"
 
 

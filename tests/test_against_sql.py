@@ -13,15 +13,26 @@ import pytest
 
 from crashlens.plans import analyses as A
 from crashlens.plans import checks as C
+from crashlens.plans import circumstances as CI
 from crashlens.plans import outcomes as O
 from crashlens.plans import profiles as PR
 from crashlens.plans import relations as R
 from crashlens.plans import views as VW
-from crashlens.plans.vehicles import REPEAT_VEHICLE_CRASH_GROUPS_SQL, repeat_vehicle_crash_groups
+from crashlens.plans.columns import COLUMN_PROFILE_SQL, profile_columns
+from crashlens.plans.vehicles import (
+    REPEAT_VEHICLE_CRASH_GROUPS_SQL,
+    VEHICLE_REGISTER_SQL,
+    repeat_vehicle_crash_groups,
+    vehicle_register,
+)
 from crashlens.sources.tables import TABLE_SUMMARY_SQL, load_crash_tables, table_summary
 from tests.helpers import duck, duck_rows, normalise
 
 CASES = {
+    "death_circumstances": (lambda t: CI.death_circumstances(t.person, t.units), CI.DEATH_CIRCUMSTANCES_SQL),
+    "collision_partner_deaths": (lambda t: CI.collision_partner_deaths(t.units, t.person), CI.COLLISION_PARTNER_DEATHS_SQL),
+    "vehicle_register": (lambda t: vehicle_register(t.units), VEHICLE_REGISTER_SQL),
+    "column_profile": (profile_columns, COLUMN_PROFILE_SQL),
     "hit_and_run_by_body_style": (lambda t: O.hit_and_run_by_body_style(t.units), O.HIT_AND_RUN_BY_BODY_STYLE_SQL),
     "injury_severity_by_restraint": (lambda t: O.injury_severity_by_restraint(t.person), O.INJURY_SEVERITY_BY_RESTRAINT_SQL),
     "contributing_factor_outcomes": (

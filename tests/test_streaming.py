@@ -12,6 +12,7 @@ from crashlens.plans import analyses as A
 from crashlens.plans.report import run_report
 from crashlens.sources.tables import load_crash_tables
 from crashlens.streaming import counts
+from crashlens.streaming.alerts import airbag_alerts, start_airbag_alerts
 from crashlens.streaming.ingest import UNITS_COLUMNS, ingested_units, quarantined_lines, start_units_ingest
 from crashlens.streaming.report import compact_summaries, refresh_report
 from tests.helpers import rows, sorted_rows
@@ -132,3 +133,25 @@ def test_compacted_change_log_reads_the_same_counts(spark, fresh):
     assert sorted_rows(latest_per_key(spark, store, schema, ["k"])) == sorted_rows(
         spark.createDataFrame(expected, schema)
     )
+
+
+def test_airbag_alerts_come_once_and_in_any_order(spark, fresh):
+    # Made-up arrivals: the first driver comes before their unit, the second after it, the third never has one.
+    base, vehicle = fresh("alerts"), {"VIN": "v", "VEH_MOD_ID": None, "VEH_MOD_YEAR": 2010}
+    columns = {c: F.lit(v).cast("int" if c == "VEH_MOD_YEAR" else "string") for c, v in vehicle.items()}
+    driver, unit = {"PRSN_NBR": 1}, {"UNIT_NBR": 2}
+    waves = [
+        ([driver, driver, {"PRSN_NBR": 2, "PRSN_AIRBAG_ID": "DEPLOYED"}], [unit]),
+        ([driver, unit, {"UNIT_NBR": 3}], [{}, unit]),
+        ([driver, unit], [{}, {}, {"CRASH_ID": 2}]),
+    ]
+    seen = []
+    for persons, units in waves:
+        person, units = rows(spark, "person", persons), rows(spark, "units", units).withColumns(columns)
+        person.write.mode("append").parquet(f"{base}/person")
+        units.write.mode("append").parquet(f"{base}/units")
+        streams = (spark.readStream.schema(df.schema).parquet(f"{base}/{name}") for name, df in (("person", person), ("units", units)))
+        start_airbag_alerts(*streams, f"{base}/store", f"{base}/cp").awaitTermination()
+        seen.append(sorted_rows(airbag_alerts(spark, f"{base}/store")))
+    both = [(1, 1, 1, "v", "A", None, 2010), (1, 2, 1, "v", "A", None, 2010)]
+    assert seen == [[], both, both]
