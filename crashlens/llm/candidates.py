@@ -41,22 +41,24 @@ def shared_buckets(entries: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(entries, sizes, "bucket")
 
 
-def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Items, groups, bits (a row of 64-bit words each) and reach of a block's members."""
+def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
+    """Items, groups, bits (a row of 64-bit words each), reach, and least and full size of a block's members."""
     members = block.values
     bits = members.field("bits").flatten().to_numpy().view(np.uint64).reshape(len(members), -1)
-    return members.field("item").to_numpy(), members.field("group").to_numpy(), bits, members.field("reach").to_numpy()
+    item, group, reach, least, size = (members.field(name).to_numpy() for name in ("item", "group", "reach", "least", "full"))
+    return item, group, bits, reach, least, size
 
 
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``a, b, one, other, differ`` of close items in different groups, for each pair of blocks."""
     for batch in batches:
         for those, others in zip(*batch.columns):
-            (item, group, bits, reach), (item_b, group_b, bits_b, reach_b) = _unpacked(those), _unpacked(others)
+            (item, group, bits, reach, least, full), (item_b, group_b, bits_b, reach_b, least_b, full_b) = _unpacked(those), _unpacked(others)
             differ = np.zeros((len(item), len(item_b)), np.int32)
             for word, word_b in zip(bits.T, bits_b.T):
                 differ += np.bitwise_count(word[:, None] ^ word_b)
-            a, b = np.nonzero((differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
+            alike = (least[:, None] <= full_b) & (least_b <= full[:, None])
+            a, b = np.nonzero(alike & (differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
             columns = [item[a], item_b[b], group[a], group_b[b], differ[a, b]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "one", "other", "differ"])
 
@@ -91,7 +93,7 @@ def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFram
         .withColumns({"block": F.pmod(F.xxhash64("item"), blocks), "parts": F.ceil(F.sqrt(blocks))})
         .checkpoint()
     )
-    block = F.collect_list(F.struct("item", "group", "bits", "reach"))
+    block = F.collect_list(F.struct("item", "group", "bits", "reach", "least", "full"))
     packed = several.groupBy("bucket", "block", F.pmod("block", "parts").alias("part")).agg(block.alias("others"))
     outside = several.filter(F.col("group") != F.col("main")).groupBy("bucket", "block", "parts").agg(block.alias("those"))
     outside = outside.select("bucket", "those", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
@@ -118,9 +120,13 @@ def link_items(shared: DataFrame, stars: DataFrame, traits: DataFrame, confirm:
     finds them, and ``stars`` the pairs ``a, b`` of items and hubs that may be links.
     ``traits`` has ``item, bits, reach`` for every item: an array of
     64-bit words, and a number; similar items differ in at most as many bits as
-    their reaches add up to.  ``confirm`` takes candidate pairs ``a, b`` with
-    their groups ``one, other`` and returns the groups of those that are links.
+    their reaches add up to.  It may also have their size, ``full``, and the
+    ``least`` size of an item that is similar to them.  ``confirm`` takes candidate
+    pairs ``a, b`` with their groups ``one, other`` and returns the groups of those
+    that are links.
     """
+    if "full" not in traits.columns:
+        traits = traits.withColumns({"least": F.lit(0), "full": F.lit(0)})
     links = confirm(stars.select("*", F.col("a").alias("one"), F.col("b").alias("other")).checkpoint())
     groups = _regrouped(shared.select("item", F.col("item").alias("group")).distinct(), links)
     for every in (False, True):

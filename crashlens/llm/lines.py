@@ -8,9 +8,9 @@ A line of many words has its runs of neighbouring words as parts and picks those
 with the least hashes, so similar lines pick alike.  A line of few words has no
 long run beside a changed word; its parts are the whole line without any one or
 two of its words.
-Each line's words vote on a 256-bit SimHash, which tells nearly all unrelated
-lines with a phrase in common apart without their texts.  Pairs are confirmed by
-edit similarity and joined into groups.  Of every group only the first line
+Each line's words vote on a 256-bit SimHash.  Together with the lines'
+lengths it tells nearly all unrelated lines with a phrase in common apart without
+their texts.  Pairs are confirmed by edit similarity and joined into groups.  Of every group only the first line
 stays, by document id and then by position.
 
 Lines of one or two words, such as headings, repeat for good reasons and stay.
@@ -97,6 +97,13 @@ def simhashes(words: T.Words, wanted: np.ndarray) -> np.ndarray:
     return np.stack(found, axis=1)
 
 
+def plain_lengths(data: np.ndarray, words: T.Words, count: np.ndarray) -> np.ndarray:
+    """Characters of each line's words, with one space between them."""
+    characters = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])
+    letters = np.bincount(words.row, characters[words.end] - characters[words.start], len(count))
+    return letters.astype(np.int64) + np.maximum(count - 1, 0)
+
+
 def shortened(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the wanted lines of few words, whole and without one or two words, and the line of each hash."""
     begin = np.cumsum(count) - count
@@ -175,7 +182,7 @@ def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, lon
 
 
 def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``hash, bits, reach, parts, first`` of every line with at least ``min_words`` words: its SimHash, parts and place."""
+    """``hash, bits, reach, full, parts, first`` of every line with at least ``min_words`` words: its SimHash, length, parts and place."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -196,15 +203,16 @@ def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -
                         pa.array(hashes[keep].view(np.int64)),
                         pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * SIMHASH_WORDS), pa.array(bits.view(np.int64))),
                         pa.array(np.where(count[keep] > FEW_WORDS, *REACH[::-1]).astype(np.int32)),
+                        pa.array(plain_lengths(part, words, count)[keep].astype(np.int32)),
                         pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64))),
                         pa.StructArray.from_arrays(place, ["id", "text_hash", "line"]),
                     ],
-                    ["hash", "bits", "reach", "parts", "first"],
+                    ["hash", "bits", "reach", "full", "parts", "first"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(cut, f"hash long, bits array<long>, reach int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
+    return keyed.mapInArrow(cut, f"hash long, bits array<long>, reach int, full int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
 
 
 def _places(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
@@ -328,20 +336,22 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: s
 
 
 def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Groups ``item, group`` of the hashes of different lines (``hash, bits, reach, parts``) that are nearly the same."""
+    """Groups ``item, group`` of the hashes of different lines (``hash, bits, reach, full, parts``) that are nearly the same."""
     entries = lines.select(F.explode("parts").alias("bucket"), F.col("hash").alias("item"))
     # Most lines are alone in most buckets; a Bloom filter keeps those entries out of the join.
     sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("hub")).filter("size > 1").checkpoint()
     shared = join_spreading_hot_keys(maybe_in(entries, "bucket", build_filter(sizes, "bucket")), sizes, "bucket").checkpoint()
     items = shared.select("item").distinct()
-    traits = lines.select(F.col("hash").alias("item"), "bits", "reach").join(items, "item", "left_semi").checkpoint()
+    # Each character more or less is an edit.
+    least = F.ceil(F.col("full") * F.lit(similarity) - F.lit(1e-6)).cast("int").alias("least")
+    traits = lines.select(F.col("hash").alias("item"), "bits", "reach", least, "full").join(items, "item", "left_semi").checkpoint()
 
-    def bits(name: str) -> DataFrame:
-        return traits.select(F.col("item").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("reach").alias(f"reach_{name}"))
+    def side(name: str) -> DataFrame:
+        return traits.select(F.col("item").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("bits", "reach", "least", "full")])
 
-    stars = join_spreading_hot_keys(star_pairs(shared).join(bits("a"), "a"), bits("b"), "b")
+    stars = join_spreading_hot_keys(star_pairs(shared).join(side("a"), "a"), side("b"), "b")
     differ = " + ".join(f"bit_count(bits_a[{k}] ^ bits_b[{k}])" for k in range(SIMHASH_WORDS))
-    near = stars.filter(f"{differ} <= reach_a + reach_b").select("a", "b")
+    near = stars.filter(f"least_a <= full_b and least_b <= full_a and {differ} <= reach_a + reach_b").select("a", "b")
     return link_items(shared, near, traits, lambda found: _confirmed(found, docs, similarity, text_col))
 
 
@@ -364,6 +374,7 @@ def drop_repeated_lines(
         .agg(
             F.first("bits").alias("bits"),
             F.first("reach").alias("reach"),
+            F.first("full").alias("full"),
             F.first("parts").alias("parts"),
             F.count(F.lit(1)).alias("times"),
             F.min("first").alias("first"),

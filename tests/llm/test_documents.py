@@ -89,6 +89,23 @@ def test_large_buckets_lose_no_link(spark):
     assert sorted(map(sorted, groups.values())) == sorted(map(sorted, expected.values()))
 
 
+def test_items_of_too_different_size_are_no_candidates(spark):
+    """Forty items alike but for their size, where only neighbours in size can be similar."""
+    ensure_checkpoint_dir(spark)
+    sizes = [(k, 2**k) for k in range(40)]
+    items = spark.createDataFrame(sizes, "item long, full long")
+    traits = items.select("item", F.array(F.lit(0).cast("long")).alias("bits"), F.lit(0).alias("reach"), (F.col("full") / 2).cast("long").alias("least"), "full")
+    seen = []
+
+    def confirm(pairs):
+        seen.extend((r.a, r.b) for r in pairs.collect())
+        return pairs.select("one", "other").filter("false")
+
+    shared = shared_buckets(items.select(F.lit(1).cast("long").alias("bucket"), "item")).checkpoint()
+    link_items(shared, star_pairs(shared).filter("false"), traits, confirm)
+    assert set(seen) == {(k, k + 1) for k in range(39)}
+
+
 def test_near_duplicates_of_a_whole_table(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.8, 2).collect()
