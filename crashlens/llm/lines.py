@@ -8,7 +8,7 @@ A line of many words has its runs of neighbouring words as parts and picks those
 with the least hashes, so similar lines pick alike.  A line of few words has no
 long run beside a changed word; its parts are the whole line without any one or
 two of its words.
-Each line's words vote on a 256-bit SimHash.  Together with the lines'
+Each line's different words vote on a 256-bit SimHash.  Together with the lines'
 lengths it tells nearly all unrelated lines with a phrase in common apart without
 their texts.  Pairs are confirmed by edit similarity and joined into groups.  Of every group only the first line
 stays, by document id and then by position.
@@ -47,7 +47,7 @@ RUNS = 6
 #: 64-bit words of a SimHash, and bits that each of two lines may add to their difference, if it has few words and if
 #: it has many.  Unrelated lines differ in 120 bits on average, similar ones in about 30, and in 60 if they are short.
 SIMHASH_WORDS = 4
-REACH = (40, 32)
+REACH = (40, 36)
 
 #: Every byte value as eight bytes, one for each of its bits.
 _BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
@@ -77,11 +77,19 @@ def line_hashes(data: np.ndarray, lines: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def simhashes(words: T.Words, wanted: np.ndarray) -> np.ndarray:
-    """A row of ``SIMHASH_WORDS`` 64-bit words for each wanted line (a mask); each of its words votes once per occurrence."""
+    """A row of ``SIMHASH_WORDS`` 64-bit words for each wanted line (a mask); each of its different words has one vote.
+
+    With a vote per occurrence, the commonest words of a language would make all its long lines alike.
+    """
     chosen = wanted[words.row]
     hashes, row = words.hash[chosen], words.row[chosen]
     if not len(row):
         return np.zeros((0, SIMHASH_WORDS), np.uint64)
+    order = np.lexsort((hashes, row))
+    hashes, row = hashes[order], row[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])
+    hashes, row = hashes[new], row[new]
     first = np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]]))
     size = np.diff(np.append(first, len(row)))
     # One byte counts the votes on one bit, for at most 255 votes at a time.

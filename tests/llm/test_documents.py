@@ -6,14 +6,17 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
 from crashlens.llm.decontaminate import drop_contaminated, find_contamination
 from crashlens.llm.divergence import judge_quality, text_measures
-from crashlens.llm.lines import drop_repeated_lines, within_edits
+from crashlens.llm.lines import REACH, drop_repeated_lines, line_hashes, simhashes, within_edits
 from crashlens.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
+from crashlens.llm.text import text_buffer
 from crashlens.sources.storage import ensure_checkpoint_dir
 
 PROSE = " ".join(f"word{i % 37} and the other{i % 11} of it" for i in range(60))
@@ -203,6 +206,14 @@ def test_edit_limits():
         assert [within_edits(a, b, limit) for limit in range(12)] == [edits(a, b) <= limit for limit in range(12)]
 
 
+def test_common_words_do_not_make_lines_alike():
+    """Two made-up lines that share only their commonest words, which are most of each."""
+    lines = [" ".join(f"the {side}{letter} of the and of the and" for letter in "abcdefghijklmnopqrst") for side in ("north", "south")]
+    data, offsets = text_buffer(pa.array(lines))
+    one, other = simhashes(line_hashes(data, offsets)[2], np.ones(2, bool))
+    assert np.bitwise_count(one ^ other).sum() > 2 * REACH[1]
+
+
 def test_similar_lines_match_all_pairs(spark):
     """Made-up lines of 8 to 19 words, each with a copy that has one or two other words."""
     draw = random.Random(8)
