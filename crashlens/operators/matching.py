@@ -20,6 +20,10 @@ themselves, by one plan at every size:
    there are tasks.
 3. The join runs on (key, part).
 
+A filter's key set grows with its table, while Spark's estimate of it, made from
+compressed file sizes, may be hundreds of times too small.  So filters ask for a
+merge join: a broadcast would gather all keys in the driver's memory.
+
 Keys are matched by a 64-bit hash only to decide which rows to spread; the join
 itself compares the keys.  A row's part is a hash of the row, so a retried task
 puts every row where its first attempt did.
@@ -78,6 +82,8 @@ def _spread_hot(df: DataFrame, right: DataFrame, cols: list[str], how: str, task
     left = left.withColumn(_PART, F.pmod(F.xxhash64(*df.columns), parts).cast("int")).drop(_HASH, _PARTS)
     repeated = right.withColumn(_HASH, _key_hash(cols, df)).join(hot, _HASH, "left")
     repeated = repeated.withColumn(_PART, F.explode(F.sequence(F.lit(0), parts - 1))).drop(_HASH, _PARTS)
+    if how in ("left_semi", "left_anti"):
+        repeated = repeated.hint("merge")
     return left.join(repeated, on=[*cols, _PART], how=how).drop(_PART)
 
 
@@ -98,7 +104,7 @@ def join_spreading_hot_keys(left: DataFrame, right: DataFrame, on: str | Sequenc
 def _filtered(df: DataFrame, keys: DataFrame, on: str | Sequence[str], how: str, tasks: int | None, split_hot: bool) -> DataFrame:
     cols = _cols(on)
     wanted = key_set(keys, cols)
-    joined = _spread_hot(df, wanted, cols, how, tasks) if split_hot else df.join(wanted, on=cols, how=how)
+    joined = _spread_hot(df, wanted, cols, how, tasks) if split_hot else df.join(wanted.hint("merge"), on=cols, how=how)
     return joined.select(*df.columns)
 
 

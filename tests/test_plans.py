@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
+from crashlens.plans import checks as C
 from crashlens.plans import profiles as PR
 from crashlens.sources.tables import load_crash_tables
 
@@ -75,6 +76,13 @@ def test_top_lists_are_the_only_broadcast_hints(tables):
     assert all("GlobalLimit" in part.split("ResolvedHint")[0][:400] for part in hinted_inputs)
 
 
+def test_key_sets_are_not_gathered_in_one_place(tables):
+    df = C.orphan_charge_rows(tables.charges, tables.person)
+    df.collect()  # the plan may change while it runs
+    joins = [line for line in plan_text(df, "simple").split("== Initial Plan ==")[0].splitlines() if "LeftAnti" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+
+
 def test_pile_up_crash_is_counted_without_forming_pairs(spark):
     # One made-up crash with 20,000 persons and 5,000 units: 100 million
     # pairs, counted from per-crash counts in well under a minute.
