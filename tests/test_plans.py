@@ -83,6 +83,14 @@ def test_key_sets_are_not_gathered_in_one_place(tables):
     assert joins and all("SortMergeJoin" in line for line in joins)
 
 
+def test_repeated_rows_are_grouped_without_their_texts(spark, tables):
+    exchanges = [line for line in plan_text(C.repeated_unit_rows(tables.units), "simple").splitlines() if "hashpartitioning" in line]
+    assert exchanges and all("VIN" not in line for line in exchanges)
+    rows = [(1, 1, "a", None), (1, 1, None, "a"), (1, 2, None, "a"), (1, 2, None, "a"), (None, 2, "a", "a"), (None, 2, "a", "a")]
+    found = C.repeated_unit_rows(spark.createDataFrame(rows, "CRASH_ID long, UNIT_NBR int, VIN string, VEH_MAKE_ID string"))
+    assert sorted(map(str, map(tuple, found.collect()))) == ["(1, 2, 2)", "(None, 2, 2)"]
+
+
 def test_pile_up_crash_is_counted_without_forming_pairs(spark):
     # One made-up crash with 20,000 persons and 5,000 units: 100 million
     # pairs, counted from per-crash counts in well under a minute.
