@@ -122,19 +122,19 @@ def _sum_by(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
 
 
 def answers_from_summaries(
-    summaries: Mapping[str, DataFrame], states: int = 25, colours: int = 10
+    summaries: Mapping[str, DataFrame], states: int = 25, colours: int = 10, summed: bool = False
 ) -> dict[str, DataFrame]:
     """Each answer's rows (analysis, place, label, label2, n) from the summaries.
 
     Summaries may hold several rows per key (one per slice they were built
-    from); they are summed per key before use.
+    from); they are summed per key before use, unless they are ``summed``.
     """
-    keyed = {s.name: s for s in SUMMARIES}
-    summed = {
-        name: _sum_by(df, list(keyed[name].keys), [c for c in df.columns if c not in keyed[name].keys])
-        for name, df in summaries.items()
-    }
-    summaries = summed
+    if not summed:
+        keyed = {s.name: s for s in SUMMARIES}
+        summaries = {
+            name: _sum_by(df, list(keyed[name].keys), [c for c in df.columns if c not in keyed[name].keys])
+            for name, df in summaries.items()
+        }
     person = summaries["person_by_crash_state"]
     units = summaries["units_by_crash_make_colour"]
     per_crash = _sum_by(

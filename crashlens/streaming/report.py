@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.plans.report import REPORT_TABLES, store_answers
 from crashlens.plans.summaries import SUMMARIES, answers_from_summaries
+from crashlens.sources.storage import ensure_checkpoint_dir
 from crashlens.streaming.store import compact, epoch_writer, latest_epoch, latest_per_key
 
 
@@ -85,6 +86,9 @@ def refresh_report(
     for query in start_summary_streams(streams, state):
         query.awaitTermination()
     epochs = ";".join(f"{s.name}:{latest_epoch(spark, _summary_store(state, s.name))}" for s in SUMMARIES)
-    answers = answers_from_summaries(current_summaries(spark, streams, state))
+    ensure_checkpoint_dir(spark)
+    # Several answers read each summary, so its change log is read once and the counts are kept.
+    current = {name: df.checkpoint() for name, df in current_summaries(spark, streams, state).items()}
+    answers = answers_from_summaries(current, summed=True)
     signatures = {name: epochs for name in answers}
     return store_answers(spark, out, lambda name: answers[name], signatures, resume=True, parallel=parallel)

@@ -33,3 +33,10 @@ def test_summaries_of_slices_add_up(spark, sf0001):
     ]
     stacked = {s.name: halves[0][s.name].unionByName(halves[1][s.name]) for s in SUMMARIES}
     assert sorted_rows(union_answers(answers_from_summaries(stacked))) == sorted_rows(answer_rows(tables))
+
+
+def test_counts_that_are_summed_already_are_not_shuffled_again(spark, sf0001):
+    tables = load_crash_tables(spark, sf0001)
+    summaries = {name: df.localCheckpoint() for name, df in summarise(tables).items()}
+    answers = answers_from_summaries(summaries, summed=True)
+    assert sorted_rows(union_answers(answers)) == sorted_rows(answer_rows(tables))
