@@ -10,6 +10,8 @@ inside tasks, and only close pairs become rows.  At first each outside member is
 paired with two of the members close enough, which joins most of what belongs
 together; then every close pair that still lies between two groups is a
 candidate.  So no link between two groups is lost, whatever the size of a bucket.
+Items that come with a text are compared inside the tasks at this last step, as
+many texts with a passage in common may be close and yet not similar.
 
 Groups that are known are never solved again: links between items become links
 between their groups, and only that small graph is joined up.
@@ -29,6 +31,7 @@ from crashlens.operators.matching import join_spreading_hot_keys
 
 #: Members of a bucket that are packed into one row, on average.
 PACKED = 256
+_PAIR = "a long, b long, one long, other long, differ int"
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
@@ -49,17 +52,24 @@ def _unpacked(block: pa.ListScalar) -> tuple[np.ndarray, ...]:
     return item, group, bits, reach, least, size
 
 
+def _close(those: pa.ListScalar, others: pa.ListScalar) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of close members of two blocks that are in different groups, and the number of bits they differ in."""
+    (_, group, bits, reach, least, full), (_, group_b, bits_b, reach_b, least_b, full_b) = _unpacked(those), _unpacked(others)
+    differ = np.zeros((len(group), len(group_b)), np.int32)
+    for word, word_b in zip(bits.T, bits_b.T):
+        differ += np.bitwise_count(word[:, None] ^ word_b)
+    alike = (least[:, None] <= full_b) & (least_b <= full[:, None])
+    a, b = np.nonzero(alike & (differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
+    return a, b, differ[a, b]
+
+
 def _close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``a, b, one, other, differ`` of close items in different groups, for each pair of blocks."""
     for batch in batches:
         for those, others in zip(*batch.columns):
-            (item, group, bits, reach, least, full), (item_b, group_b, bits_b, reach_b, least_b, full_b) = _unpacked(those), _unpacked(others)
-            differ = np.zeros((len(item), len(item_b)), np.int32)
-            for word, word_b in zip(bits.T, bits_b.T):
-                differ += np.bitwise_count(word[:, None] ^ word_b)
-            alike = (least[:, None] <= full_b) & (least_b <= full[:, None])
-            a, b = np.nonzero(alike & (differ <= reach[:, None] + reach_b) & (group[:, None] != group_b))
-            columns = [item[a], item_b[b], group[a], group_b[b], differ[a, b]]
+            a, b, differ = _close(those, others)
+            (item, group), (item_b, group_b) = _unpacked(those)[:2], _unpacked(others)[:2]
+            columns = [item[a], item_b[b], group[a], group_b[b], differ]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "one", "other", "differ"])
 
 
@@ -73,47 +83,116 @@ def _closest_and_least(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pairs.take(pa.array(np.concatenate(chosen)))
 
 
-def _pairs_between_groups(shared: DataFrame, groups: DataFrame, traits: DataFrame, every: bool) -> DataFrame:
-    """Close items ``a, b`` of one bucket with their different groups ``one, other``.
+def _close_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``item`` of a pair of blocks that is in any close pair."""
+    for pairs in _close_pairs(batches):
+        yield pa.RecordBatch.from_arrays([pa.array(np.union1d(pairs.column(0).to_numpy(), pairs.column(1).to_numpy()))], ["item"])
 
-    Without ``every``, an item outside the group of its bucket's hub is paired
-    with the closest such member and with the least one only.
 
-    A bucket's blocks are dealt over about the square root of their number of
-    parts, and the blocks of outside members are repeated once per part.
-    """
+def _split_members(shared: DataFrame, groups: DataFrame, traits: DataFrame) -> DataFrame:
+    """Entries of the buckets that hold several groups, with their traits and the hub's group, ``main``."""
     members = shared.join(groups, "item").checkpoint()
     main = F.max(F.when(F.col("item") == F.col("hub"), F.col("group"))).alias("main")
     split = members.groupBy("bucket").agg(main, F.min("group").alias("low"), F.max("group").alias("high"))
     split = split.filter("low < high").select("bucket", "main")
-    blocks = F.ceil(F.col("size") / PACKED)
-    several = (
-        join_spreading_hot_keys(members, split, "bucket")
-        .join(traits, "item")
-        .withColumns({"block": F.pmod(F.xxhash64("item"), blocks), "parts": F.ceil(F.sqrt(blocks))})
-        .checkpoint()
-    )
-    block = F.collect_list(F.struct("item", "group", "bits", "reach", "least", "full"))
+    return join_spreading_hot_keys(members, split, "bucket").join(traits, "item").checkpoint()
+
+
+def _paired_blocks(several: DataFrame, *more: str) -> DataFrame:
+    """Blocks of members outside their bucket's main group with all blocks of the bucket: ``those, others, bucket``.
+
+    A bucket's blocks are dealt over about the square root of their number of
+    parts, and the blocks of outside members are repeated once per part.
+    """
+    tasks, blocks = int(several.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.ceil(F.col("size") / PACKED)
+    several = several.withColumns({"block": F.pmod(F.xxhash64("item"), blocks), "parts": F.ceil(F.sqrt(blocks))})
+    block = F.collect_list(F.struct("item", "group", "bits", "reach", "least", "full", *more))
     packed = several.groupBy("bucket", "block", F.pmod("block", "parts").alias("part")).agg(block.alias("others"))
     outside = several.filter(F.col("group") != F.col("main")).groupBy("bucket", "block", "parts").agg(block.alias("those"))
     outside = outside.select("bucket", "those", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    found = outside.join(packed, ["bucket", "part"]).select("those", "others")
-    found = found.mapInArrow(_close_pairs if every else _closest_and_least, "a long, b long, one long, other long, differ int")
-    if not every:
-        pair = F.struct("b", "one", "other")
-        best = found.groupBy("a").agg(F.min_by(pair, F.struct("differ", "b")).alias("closest"), F.min(pair).alias("least"))
-        found = best.select("a", F.explode(F.array("closest", "least")).alias("pair")).select("a", "pair.*")
+    # Few rows may take long to compare, so they are dealt over all tasks.
+    outside, packed = (side.repartition(tasks, "bucket", "part") for side in (outside, packed))
+    return outside.join(packed, ["bucket", "part"]).select("those", "others", "bucket")
+
+
+def _closest_between_groups(several: DataFrame) -> DataFrame:
+    """Items outside the group of their bucket's hub, each with the closest and the least close member of another group.
+
+    Returns ``a, b`` with their groups ``one, other``.
+    """
+    found = _paired_blocks(several).select("those", "others").mapInArrow(_closest_and_least, _PAIR)
+    pair = F.struct("b", "one", "other")
+    best = found.groupBy("a").agg(F.min_by(pair, F.struct("differ", "b")).alias("closest"), F.min(pair).alias("least"))
+    return _ordered(best.select("a", F.explode(F.array("closest", "least")).alias("pair")).select("a", "pair.*"))
+
+
+def _ordered(found: DataFrame) -> DataFrame:
     ordered = F.col("a") < F.col("b")
     a, b, one, other = (F.when(ordered, F.col(c)).otherwise(F.col(d)).alias(c) for c, d in ("ab", "ba", ("one", "other"), ("other", "one")))
     return found.select(a, b, one, other).distinct()
 
 
+def _links_in_blocks(similar: Callable[[str, str], bool]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Compares the texts of close members of two blocks; gives links ``one, other`` that join all groups with similar members.
+
+    A pair with several buckets in common is compared in the least of them only.
+    """
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for those, others, bucket in zip(*batch.columns):
+                a, b, differ = _close(those, others)
+                nearest, found, bucket = np.argsort(differ, kind="stable"), [], bucket.as_py()
+                (item, group), (item_b, group_b) = ([part.tolist() for part in _unpacked(block)[:2]] for block in (those, others))
+                text, text_b = (block.values.field("text").to_pylist() for block in (those, others))
+                held, held_b = (list(map(set, block.values.field("buckets").to_pylist())) for block in (those, others))
+                outside = others.values.field("outside").to_pylist()
+                joined = {}
+
+                def name(one: int) -> int:
+                    while one in joined:
+                        one = joined[one]
+                    return one
+
+                for i, j in zip(a[nearest].tolist(), b[nearest].tolist()):
+                    one, other = name(group[i]), name(group_b[j])
+                    # Two outside members meet twice, once from either side.
+                    if one == other or (outside[j] and item_b[j] < item[i]) or min(held[i] & held_b[j]) != bucket:
+                        continue
+                    if similar(text[i], text_b[j]):
+                        joined[one] = other
+                        found.append((group[i], group_b[j]))
+                ends = np.array(found, np.int64).reshape(-1, 2)
+                yield pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["one", "other"])
+
+    return link
+
+
+def _links_by_text(several: DataFrame, texts_of: Callable[[DataFrame], DataFrame], similar: Callable[[str, str], bool]) -> DataFrame:
+    """Groups ``one, other`` with similar members, whose texts are compared where the members meet."""
+    wanted = _paired_blocks(several).select("those", "others").mapInArrow(_close_items, "item long").distinct().checkpoint()
+    held = several.join(texts_of(wanted), "item").withColumn("outside", ~F.col("group").eqNullSafe(F.col("main")))
+    # Texts take long to compare and much memory, so their blocks are smaller, above all those of long texts.
+    load = F.greatest(F.count(F.lit(1)) * 4, F.sum(F.octet_length("text")) / 1024).alias("size")
+    sizes = held.groupBy("bucket").agg(load)
+    buckets = held.groupBy("item").agg(F.collect_set("bucket").alias("buckets"))
+    held = join_spreading_hot_keys(held.drop("size"), sizes, "bucket").join(buckets, "item").checkpoint()
+    return _paired_blocks(held, "text", "buckets", "outside").mapInArrow(_links_in_blocks(similar), "one long, other long")
+
+
 def star_pairs(shared: DataFrame) -> DataFrame:
     """Each item with the hub of its buckets: ``a, b``."""
     return shared.filter("item != hub").select(F.col("item").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def link_items(shared: DataFrame, stars: DataFrame, traits: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_items(
+    shared: DataFrame,
+    stars: DataFrame,
+    traits: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    texts_of: Callable[[DataFrame], DataFrame] | None = None,
+    similar: Callable[[str, str], bool] | None = None,
+) -> DataFrame:
     """Groups ``item, group`` of all items in ``shared``, joined by confirmed links.
 
     ``shared`` holds the buckets with several items, stored, as ``shared_buckets``
@@ -123,18 +202,23 @@ def link_items(shared: DataFrame, stars: DataFrame, traits: DataFrame, confirm:
     their reaches add up to.  It may also have their size, ``full``, and the
     ``least`` size of an item that is similar to them.  ``confirm`` takes candidate
     pairs ``a, b`` with their groups ``one, other`` and returns the groups of those
-    that are links.
+    that are links.  If ``texts_of`` finds the ``item, text`` of a table of items, the
+    last candidates, which may be very many, are not listed: ``similar`` compares
+    their texts.
     """
     if "full" not in traits.columns:
         traits = traits.withColumns({"least": F.lit(0), "full": F.lit(0)})
     links = confirm(stars.select("*", F.col("a").alias("one"), F.col("b").alias("other")).checkpoint())
     groups = _regrouped(shared.select("item", F.col("item").alias("group")).distinct(), links)
-    for every in (False, True):
-        between = _pairs_between_groups(shared, groups, traits, every).checkpoint()
-        if between.isEmpty():
-            break
-        groups = _regrouped(groups, confirm(between))
-    return groups
+    between = _closest_between_groups(_split_members(shared, groups, traits)).checkpoint()
+    if between.isEmpty():
+        return groups
+    groups = _regrouped(groups, confirm(between))
+    several = _split_members(shared, groups, traits)
+    if texts_of is not None:
+        return _regrouped(groups, _links_by_text(several, texts_of, similar).checkpoint())
+    between = _ordered(_paired_blocks(several).select("those", "others").mapInArrow(_close_pairs, _PAIR)).checkpoint()
+    return groups if between.isEmpty() else _regrouped(groups, confirm(between))
 
 
 def _regrouped(groups: DataFrame, links: DataFrame) -> DataFrame:

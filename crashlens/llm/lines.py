@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bitmap import build_bitmap, may_hold
-from crashlens.llm.bloom import build_filter, maybe_in
+from crashlens.operators.bloom import build_filter, maybe_in
 from crashlens.llm.candidates import link_items, star_pairs
 from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
@@ -319,6 +319,16 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
+def _plain_texts(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """``hash, body``: the text that is compared for each line hash in ``wanted``."""
+    plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
+    return _texts_of(docs, wanted, text_col).select("hash", plain.alias("body")).checkpoint()
+
+
+def _similar(a: str, b: str, similarity: float) -> bool:
+    return within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9))
+
+
 def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: str) -> DataFrame:
     """Groups ``one, other`` of the pairs of line hashes whose texts are nearly the same."""
 
@@ -326,13 +336,11 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: s
         for batch in batches:
             close = []
             for one, other in zip(batch.column(2), batch.column(3)):  # one pair of texts in memory at a time
-                a, b = one.as_py(), other.as_py()
-                close.append(within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9)))
+                close.append(_similar(one.as_py(), other.as_py(), similarity))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close, pa.bool_()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().checkpoint()
-    plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
-    texts = _texts_of(docs, wanted, text_col).select("hash", plain.alias("body")).checkpoint()
+    texts = _plain_texts(docs, wanted, text_col)
 
     def body(name: str) -> DataFrame:
         return texts.select(F.col("hash").alias(name), F.col("body").alias(f"body_{name}"))
@@ -360,7 +368,13 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
     stars = join_spreading_hot_keys(star_pairs(shared).join(side("a"), "a"), side("b"), "b")
     differ = " + ".join(f"bit_count(bits_a[{k}] ^ bits_b[{k}])" for k in range(SIMHASH_WORDS))
     near = stars.filter(f"least_a <= full_b and least_b <= full_a and {differ} <= reach_a + reach_b").select("a", "b")
-    return link_items(shared, near, traits, lambda found: _confirmed(found, docs, similarity, text_col))
+
+    def texts_of(items: DataFrame) -> DataFrame:
+        return _plain_texts(docs, items.select(F.col("item").alias("hash")), text_col).toDF("item", "text")
+
+    return link_items(
+        shared, near, traits, lambda found: _confirmed(found, docs, similarity, text_col), texts_of, lambda a, b: _similar(a, b, similarity)
+    )
 
 
 def drop_repeated_lines(

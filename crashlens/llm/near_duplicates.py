@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
-from crashlens.llm.bloom import build_filter, maybe_in
+from crashlens.operators.bloom import build_filter, maybe_in
 from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
 from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir

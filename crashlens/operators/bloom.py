@@ -39,8 +39,17 @@ def build_filter(keys: DataFrame, hash_col: str, max_blocks: int = MAX_BLOCKS) -
     return BloomFilter(rows.groupBy("_block").agg(*[F.bit_or(f"_word{k}").alias(f"_word{k}") for k in range(WORDS)]), blocks)
 
 
+def _held(hash_col: str) -> Column:
+    return reduce(lambda a, b: a & b, [F.col(f"_word{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_word_bits(hash_col))])
+
+
 def maybe_in(rows: DataFrame, hash_col: str, bloom: BloomFilter) -> DataFrame:
     """Rows whose ``hash_col`` may be a key of the filter; rows of other keys pass rarely."""
     joined = rows.withColumn("_block", F.pmod(hash_col, F.lit(bloom.blocks))).join(F.broadcast(bloom.rows), "_block")
-    held = [F.col(f"_word{k}").bitwiseAND(bit) != 0 for k, bit in enumerate(_word_bits(hash_col))]
-    return joined.filter(reduce(lambda a, b: a & b, held)).select(*rows.columns)
+    return joined.filter(_held(hash_col)).select(*rows.columns)
+
+
+def surely_not_in(rows: DataFrame, hash_col: str, bloom: BloomFilter) -> DataFrame:
+    """All rows that ``maybe_in`` leaves out."""
+    joined = rows.withColumn("_block", F.pmod(hash_col, F.lit(bloom.blocks))).join(F.broadcast(bloom.rows), "_block", "left")
+    return joined.filter(~F.coalesce(_held(hash_col), F.lit(False))).select(*rows.columns)

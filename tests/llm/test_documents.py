@@ -109,6 +109,26 @@ def test_items_of_too_different_size_are_no_candidates(spark):
     assert set(seen) == {(k, k + 1) for k in range(39)}
 
 
+def test_texts_are_compared_where_items_meet(spark):
+    """A chain of items in two buckets, broken in the middle by their texts alone; no listed pair is a link."""
+    ensure_checkpoint_dir(spark)
+    items = spark.createDataFrame([(k, [(1 << k) - 1]) for k in range(60)], "item long, bits array<long>").withColumn("reach", F.lit(0.5))
+    shared = shared_buckets(items.select(F.explode(F.array(F.lit(1), F.lit(2))).cast("long").alias("bucket"), "item")).checkpoint()
+    stars = star_pairs(shared).filter("false")
+
+    def texts_of(wanted):
+        return wanted.select("item", F.col("item").cast("string").alias("text"))
+
+    def similar(a, b):
+        return {int(a), int(b)} != {29, 30}
+
+    found = link_items(shared, stars, items, lambda pairs: pairs.select("one", "other").filter("false"), texts_of, similar)
+    groups = {}
+    for row in found.collect():
+        groups.setdefault(row.group, set()).add(row.item)
+    assert sorted(map(sorted, groups.values())) == [list(range(30)), list(range(30, 60))]
+
+
 def test_near_duplicates_of_a_whole_table(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     found = link_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 0.8, 2).collect()
