@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from crashlens.functions import labels as L
 from crashlens.functions.levels import first_integer
+from crashlens.sources.storage import fresh_dir
 
 PERSON_KEY = ("CRASH_ID", "UNIT_NBR", "PRSN_NBR")
 
@@ -112,7 +113,10 @@ def held_out_crash(divisor: int = 5) -> Column:
 
 def fit_fatality_model(person: DataFrame, units: DataFrame, model_path: str | None = None) -> PipelineModel:
     """Fit on labelled persons of crashes that are not held out; store if a path is given."""
-    rows = feature_rows(person, units)
+    return _fit(feature_rows(person, units), model_path)
+
+
+def _fit(rows: DataFrame, model_path: str | None) -> PipelineModel:
     train = rows.filter(~held_out_crash() & F.col("label").isNotNull())
     model = risk_pipeline().fit(train)
     if model_path is not None:
@@ -127,7 +131,13 @@ def score_persons(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fatality_risk(person: DataFrame, units: DataFrame, model_path: str) -> DataFrame:
-    """Train on non-held-out persons, store the model, score every held-out person."""
-    fit_fatality_model(person, units, model_path)
-    held_out = feature_rows(person, units).filter(held_out_crash())
-    return score_persons(PipelineModel.load(model_path), held_out)
+    """Train on non-held-out persons, store the model, score every held-out person.
+
+    Every fitting step and the scoring read the features, so these are stored
+    once instead of being joined again each time.
+    """
+    folder = fresh_dir(person.sparkSession, "risk_features")
+    feature_rows(person, units).write.parquet(folder)
+    rows = person.sparkSession.read.parquet(folder)
+    _fit(rows, model_path)
+    return score_persons(PipelineModel.load(model_path), rows.filter(held_out_crash()))

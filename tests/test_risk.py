@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from crashlens.plans import risk
 from crashlens.plans.risk import OUTCOME_COLUMNS, categorical_features, fatality_risk, feature_rows, held_out_crash
 from crashlens.sources.tables import load_crash_tables
 
@@ -37,3 +38,11 @@ def test_model_is_stored_for_later_scoring(spark, sf0001, fresh):
     reloaded = PipelineModel.load(path)
     rows = feature_rows(tables.person, tables.units).filter(held_out_crash())
     assert reloaded.transform(rows).count() == rows.count()
+
+
+def test_features_are_joined_once(spark, sf0001, fresh, monkeypatch):
+    joined = []
+    monkeypatch.setattr(risk, "feature_rows", lambda *tables: joined.append(1) or feature_rows(*tables))
+    tables = load_crash_tables(spark, sf0001)
+    fatality_risk(tables.person, tables.units, fresh("joined_once")).count()
+    assert len(joined) == 1
