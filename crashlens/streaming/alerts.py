@@ -3,8 +3,7 @@
 Two streams are joined: killed drivers, of whom there are few, and units.  A unit
 may follow its driver, or the other way round, after any time, so the join keeps
 both sides in its state without a time limit.  It holds only the columns that an
-alert shows.  For many crashes, run the session with the RocksDB state store
-provider, which spills to disk.
+alert shows, and lies on disk, as units may outgrow the executors' memory.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions import predicates as P
-from crashlens.streaming.store import epoch_writer, every_row
+from crashlens.streaming.store import epoch_writer, every_row, start_with_state_on_disk
 
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 VEHICLE = ["VIN", "VEH_MAKE_ID", "VEH_MOD_ID", "VEH_MOD_YEAR"]
@@ -31,7 +30,7 @@ def start_airbag_alerts(person: DataFrame, units: DataFrame, store: str, checkpo
     drivers = person.filter(P.is_killed_driver_without_airbag()).select(*PERSON_KEY)
     alerts = drivers.join(units.select("CRASH_ID", "UNIT_NBR", *VEHICLE), ["CRASH_ID", "UNIT_NBR"]).dropDuplicates(PERSON_KEY)
     writer = alerts.select(*PERSON_KEY, *VEHICLE).writeStream.foreachBatch(epoch_writer(store)).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer).start()
+    return start_with_state_on_disk(writer.trigger(availableNow=True) if available_now else writer, units.sparkSession)
 
 
 def airbag_alerts(spark: SparkSession, store: str) -> DataFrame:

@@ -23,10 +23,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 EPOCH = "epoch"
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def epoch_writer(store: str) -> Callable[[DataFrame, int], None]:
@@ -38,6 +41,20 @@ def epoch_writer(store: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def start_with_state_on_disk(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a query whose state may outgrow memory, keeping it in RocksDB on the executors' disks.
+
+    A restarted query goes on with the kind of state that its checkpoint began with.
+    The session's own setting is the same afterwards.
+    """
+    before = spark.conf.get(_STATE_PROVIDER)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_STATE_PROVIDER, before)
+
+
 def _read(spark: SparkSession, store: str, schema: str | StructType) -> DataFrame:
     try:
         return spark.read.parquet(store)

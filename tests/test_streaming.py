@@ -6,6 +6,8 @@ first wave and a new query resumes from the same checkpoint.
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from crashlens.plans import analyses as A
@@ -155,3 +157,5 @@ def test_airbag_alerts_come_once_and_in_any_order(spark, fresh):
         seen.append(sorted_rows(airbag_alerts(spark, f"{base}/store")))
     both = [(1, 1, 1, "v", "A", None, 2010), (1, 2, 1, "v", "A", None, 2010)]
     assert seen == [[], both, both]
+    # State in memory is saved as .delta files.
+    assert Path(f"{base}/cp/state").exists() and not list(Path(f"{base}/cp/state").rglob("*.delta"))
