@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from crashlens.operators import drop_matching
+from crashlens.operators.bloom import BloomFilter, build_filter, maybe_in, surely_not_in
 from crashlens.sources.storage import ensure_checkpoint_dir
 from crashlens.sources.tables import TABLE_NAMES, CrashTables
 
@@ -28,6 +29,8 @@ from crashlens.sources.tables import TABLE_NAMES, CrashTables
 CRASHES_PER_PART = 1_000_000
 _LIST_SCHEMA = "number long, crashes_per_part long, versions map<long, string>, schemas map<string, string>"
 _PART = "_crash_part"
+#: Blocks of the largest filter of delivered crashes: 16 MB, for eight million crashes.
+_MOST_BLOCKS = 1 << 18
 
 
 def _current(spark: SparkSession, store: str) -> Row | None:
@@ -63,6 +66,13 @@ def _row_counts(tables: dict[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias(label)) for name, df in tables.items()])
 
 
+def _without_crashes(rows: DataFrame, crashes: DataFrame, delivered: BloomFilter) -> DataFrame:
+    """Rows of other crashes than ``crashes``; only those that the filter cannot tell apart are joined with the crash ids."""
+    hashed = rows.withColumn("_hash", F.xxhash64("CRASH_ID"))
+    unsure = drop_matching(maybe_in(hashed, "_hash", delivered), crashes, "CRASH_ID")
+    return surely_not_in(hashed, "_hash", delivered).unionByName(unsure).drop("_hash")
+
+
 def merge_delivery(spark: SparkSession, store: str, delivery: CrashTables, crashes_per_part: int = CRASHES_PER_PART) -> DataFrame:
     """Replace all stored rows of the delivered crashes by the delivered rows, in all six tables.
 
@@ -84,14 +94,19 @@ def merge_delivery(spark: SparkSession, store: str, delivery: CrashTables, crash
 
     crashes = reduce(DataFrame.union, [df.select("CRASH_ID").distinct() for df in given.values()]).distinct().checkpoint()
     touched = {row[0] for row in crashes.select(part()).distinct().collect()}
+    delivered = build_filter(crashes.select(F.xxhash64("CRASH_ID").alias("_hash")), "_hash", _MOST_BLOCKS) if touched & set(before.versions) else None
     schemas = {}
     for name, rows in given.items():
-        kept = drop_matching(_stored(spark, store, before, name, touched), crashes, "CRASH_ID")
-        merged = kept.unionByName(rows, allowMissingColumns=True)
-        schemas[name] = merged.schema.json()
+        stored = _stored(spark, store, before, name, touched)
+        schemas[name] = stored.filter("false").unionByName(rows, allowMissingColumns=True).schema.json()
+        folder = f"{store}/{version}/{name}"
         # Ranges give each task few parts; the hash divides a crash with very many rows.
-        ranged = merged.withColumn(_PART, part()).repartitionByRange("CRASH_ID", F.xxhash64(*merged.columns))
-        ranged.write.partitionBy(_PART).parquet(f"{store}/{version}/{name}")
+        added = stored.filter("false").unionByName(rows, allowMissingColumns=True).withColumn(_PART, part())
+        added.repartitionByRange("CRASH_ID", F.xxhash64(*added.columns)).write.partitionBy(_PART).parquet(folder)
+        if touched & set(before.versions):
+            # Stored rows lie in their parts already, so they stay with the task that reads them.
+            kept = _without_crashes(stored, crashes, delivered).unionByName(rows.filter("false"), allowMissingColumns=True)
+            kept.withColumn(_PART, part()).write.mode("append").partitionBy(_PART).parquet(folder)
     after = Row(
         number=before.number + 1, crashes_per_part=before.crashes_per_part, versions={**before.versions, **dict.fromkeys(touched, version)}, schemas=schemas
     )
