@@ -113,7 +113,7 @@ def test_texts_are_compared_where_items_meet(spark):
     """A chain of items in two buckets, broken in the middle by their texts alone; no listed pair is a link."""
     ensure_checkpoint_dir(spark)
     items = spark.createDataFrame([(k, [(1 << k) - 1]) for k in range(60)], "item long, bits array<long>").withColumn("reach", F.lit(0.5))
-    shared = shared_buckets(items.select(F.explode(F.array(F.lit(1), F.lit(2))).cast("long").alias("bucket"), "item")).checkpoint()
+    shared = shared_buckets(items.select(F.explode(F.expr("array(1L, 2L)")).alias("bucket"), "item")).checkpoint()
     stars = star_pairs(shared).filter("false")
 
     def texts_of(wanted):
