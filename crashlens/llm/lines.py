@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm import text as T
 from crashlens.llm.bitmap import build_bitmap, may_hold
-from crashlens.operators.bloom import build_filter, maybe_in
-from crashlens.llm.candidates import link_items, star_pairs
+from crashlens.llm.candidates import link_items, meeting_items, star_pairs
 from crashlens.operators.matching import join_spreading_hot_keys
 from crashlens.sources.storage import ensure_checkpoint_dir
 
@@ -48,12 +47,24 @@ RUNS = 6
 #: it has many.  Unrelated lines differ in 120 bits on average, similar ones in about 30, and in 60 if they are short.
 SIMHASH_WORDS = 4
 REACH = (40, 36)
+#: Letters from which on texts are compared one pair at a time, and pairs below which all are.
+LONG_TEXT = 4096
+FEW_TEXTS = 12
+#: Letters of a passage that two texts are split at.
+SHARED = 10
 
 #: Every byte value as eight bytes, one for each of its bits.
 _BIT_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view(np.uint64).ravel()
 
+#: Factors of a line's words by their distance from its end, and the one that moves a word a place nearer to it.
+_PLACES = np.array([pow(T.MULTIPLIER, k, 1 << 64) for k in range(FEW_WORDS)], np.uint64)
+_BACK = np.uint64(pow(T.MULTIPLIER, -1, 1 << 64))
+
 _DIGIT_FREE = T.PLAIN_WORDS._replace(value=T.PLAIN_WORDS.value.copy())
 _DIGIT_FREE.value[list(b"123456789")] = T.PLAIN_WORDS.value[ord("0")]
+#: Every byte as it is compared: in lower case, digits as 0, and a space for what is not in a word.
+_PLAIN_BYTES = bytes(ord("0") if chr(b).isdigit() and b < 128 else ord(chr(b).lower()) if b < 128 else b for b in range(256))
+_PLAIN_BYTES = bytes(b if T.PLAIN_WORDS.inside[k] else ord(" ") for k, b in enumerate(_PLAIN_BYTES))
 
 
 def line_offsets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -120,20 +131,37 @@ def shortened(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np
         lines = np.flatnonzero(wanted & (count == size))
         if not len(lines):
             continue
-        table = T.mix(words.hash[begin[lines][:, None] + np.arange(size)])
+        # A line's hash is a polynomial of its words; those before a word that is left out move on by one place.
+        table = T.mix(words.hash[begin[lines] + np.arange(size)[:, None]])
+        ends = [np.zeros((size + 1, len(lines)), np.uint64)]
+        for k in range(size):
+            ends[0][k + 1] = ends[0][k] + table[k] * _PLACES[size - 1 - k]
+        ends += [ends[0] * _BACK, ends[0] * _BACK * _BACK]
         for left_out in range(min(size, 3 if size >= TWO_LEFT_OUT else 2)):
             for gone in combinations(range(size), left_out):
-                total = np.zeros(len(lines), np.uint64)
-                for k in range(size):
-                    if k not in gone:
-                        total = total * np.uint64(T.MULTIPLIER) + table[:, k]
-                hashes.append(T.mix(total))
+                total, first = np.zeros(len(lines), np.uint64), 0
+                for k, end in enumerate((*gone, size)):
+                    if end > first:
+                        total += ends[left_out - k][end] - ends[left_out - k][first]
+                    first = end + 1
+                hashes.append(total)
                 rows.append(lines)
-    return np.concatenate(hashes), np.concatenate(rows)
+    return T.mix(np.concatenate(hashes)), np.concatenate(rows)
+
+
+def least_hashes(row: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ``RUNS`` least different hashes of each row, with their rows."""
+    order = np.lexsort((found, row))
+    row, found = row[order], found[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+    row, found = row[new], found[new]
+    picked = np.arange(len(row)) - np.searchsorted(row, row) < RUNS
+    return row[picked], found[picked]
 
 
 def line_parts(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes of the parts of the wanted lines (a mask), by line, and how many each of these has."""
+    """Hashes of the parts of the wanted lines (a mask), by line, and how many each of these has; some may be listed twice."""
     lines, many = len(count), wanted & (count > FEW_WORDS)
     letters = np.concatenate([[0], np.cumsum(words.end - words.start)])
     of_line = np.bincount(words.row, words.end - words.start, lines)
@@ -145,20 +173,16 @@ def line_parts(words: T.Words, count: np.ndarray, wanted: np.ndarray) -> tuple[n
         first, end = first[whole], end[whole]
         whole = words.row[end - 1] == words.row[first]
         row, found = words.row[first[whole]], T.run_hashes(words.hash, first[whole], end[whole]) + np.uint64(least)
-        order = np.lexsort((found, row))
-        row, found = row[order], found[order]
-        new = np.ones(len(row), bool)
-        new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
-        row, found = row[new], found[new]
-        picked = np.arange(len(row)) - np.searchsorted(row, row) < RUNS
-        hashes.append(found[picked])
-        rows.append(row[picked])
+        # The least hashes of a long line are nearly always among the small ones; lines where they are not are sorted whole.
+        small = found < (2.0**64 * np.minimum(3 * RUNS / np.maximum(np.bincount(row, minlength=lines), 4 * RUNS), 0.75))[row]
+        some_row, some = least_hashes(row[small], found[small])
+        enough = np.bincount(some_row, minlength=lines) == RUNS
+        sure, rest = enough[some_row], ~enough[row]
+        rest_row, others = least_hashes(row[rest], found[rest])
+        hashes += [some[sure], others]
+        rows += [some_row[sure], rest_row]
     found, row = np.concatenate(hashes), np.concatenate(rows)
-    order = np.lexsort((found, row))
-    found, row = found[order], row[order]
-    new = np.ones(len(row), bool)
-    new[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
-    return found[new], np.bincount(row[new], minlength=lines)[wanted]
+    return found[np.argsort(row, kind="stable")], np.bincount(row, minlength=lines)[wanted]
 
 
 def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, long: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -190,61 +214,28 @@ def short_neighbours(hashes: np.ndarray, count: np.ndarray, row: np.ndarray, lon
 
 
 def _worded_lines(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``hash, bits, reach, full, parts, first`` of every line with at least ``min_words`` words: its SimHash, length, parts and place."""
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = T.text_buffer(batch.column(2))
-            for a, b in T.blocks(offsets):
-                part, within = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
-                lines, row = line_offsets(part, within)
-                hashes, count, words = line_hashes(part, lines)
-                keep = count >= min_words
-                number = np.arange(len(row)) - np.searchsorted(row, row)
-                at = pa.array(row[keep] + a)
-                place = [batch.column(0).take(at), batch.column(1).take(at), pa.array(number[keep].astype(np.int32))]
-                parts, picked = line_parts(words, count, keep)
-                bits = simhashes(words, keep).ravel()
-                ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(hashes[keep].view(np.int64)),
-                        pa.ListArray.from_arrays(pa.array(np.arange(keep.sum() + 1, dtype=np.int32) * SIMHASH_WORDS), pa.array(bits.view(np.int64))),
-                        pa.array(np.where(count[keep] > FEW_WORDS, *REACH[::-1]).astype(np.int32)),
-                        pa.array(plain_lengths(part, words, count)[keep].astype(np.int32)),
-                        pa.ListArray.from_arrays(ends, pa.array(parts.view(np.int64))),
-                        pa.StructArray.from_arrays(place, ["id", "text_hash", "line"]),
-                    ],
-                    ["hash", "bits", "reach", "full", "parts", "first"],
-                )
-
-    kind = docs.schema[id_col].dataType.simpleString()
-    keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(cut, f"hash long, bits array<long>, reach int, full int, parts array<long>, first struct<id: {kind}, text_hash: long, line: int>")
-
-
-def _places(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id, text_hash, line, hash, beside`` wherever a line in ``wanted`` (``hash``) stands, and perhaps a few others.
+    """``id, text_hash, line, hash, parts, beside`` of every line with at least ``min_words`` words.
 
     ``beside`` lists the short lines next to it, as ``line, stretch``.
     """
-    bitmap = build_bitmap(wanted)
 
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = T.text_buffer(batch.column(2))
             for a, b in T.blocks(offsets):
                 part, within = data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a]
                 lines, row = line_offsets(part, within)
-                hashes, count, _ = line_hashes(part, lines)
+                hashes, count, words = line_hashes(part, lines)
                 number = np.arange(len(row)) - np.searchsorted(row, row)
                 worded = count >= min_words
                 by, short, stretch = short_neighbours(hashes, count, row, worded)
-                keep = np.flatnonzero(worded & may_hold(bitmap, hashes))
                 beside = pa.StructArray.from_arrays(
                     [pa.array(number[short].astype(np.int32)), pa.array(stretch.view(np.int64))], ["line", "stretch"]
                 )
                 ends = pa.array(np.append(np.searchsorted(by, np.arange(len(row))), len(by)).astype(np.int32))
+                parts, picked = line_parts(words, count, worded)
+                part_ends = pa.array(np.concatenate([[0], np.cumsum(picked)]).astype(np.int32))
+                keep = np.flatnonzero(worded)
                 at = pa.array(row[keep] + a)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -252,19 +243,22 @@ def _places(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, min_
                         batch.column(1).take(at),
                         pa.array(number[keep].astype(np.int32)),
                         pa.array(hashes[keep].view(np.int64)),
+                        pa.ListArray.from_arrays(part_ends, pa.array(parts.view(np.int64))),
                         pa.ListArray.from_arrays(ends, beside).take(pa.array(keep)),
                     ],
-                    ["id", "text_hash", "line", "hash", "beside"],
+                    ["id", "text_hash", "line", "hash", "parts", "beside"],
                 )
 
     kind = docs.schema[id_col].dataType.simpleString()
     keyed = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return keyed.mapInArrow(find, f"id {kind}, text_hash long, line int, hash long, beside array<struct<line: int, stretch: long>>")
+    return keyed.mapInArrow(
+        cut, f"id {kind}, text_hash long, line int, hash long, parts array<long>, beside array<struct<line: int, stretch: long>>"
+    )
 
 
-def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
-    """``hash, body``: one text for each line hash in ``wanted``."""
-    bitmap = build_bitmap(wanted)
+def _traits(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
+    """``item, bits, reach, full, text`` of each line hash in ``wanted`` (``item``): its SimHash, length and the text that is compared."""
+    bitmap = build_bitmap(wanted, "item")
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,13 +266,24 @@ def _texts_of(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
             for a, b in T.blocks(offsets):
                 part = data[offsets[a] : offsets[b]]
                 lines, _ = line_offsets(part, offsets[a : b + 1] - offsets[a])
-                hashes, _, _ = line_hashes(part, lines)
-                likely = np.flatnonzero(may_hold(bitmap, hashes))
-                bodies = [part[lines[k] : lines[k + 1]].tobytes().decode() for k in likely]
-                yield pa.RecordBatch.from_arrays([pa.array(hashes[likely].view(np.int64)), pa.array(bodies, pa.string())], ["hash", "body"])
+                hashes, count, words = line_hashes(part, lines)
+                likely = may_hold(bitmap, hashes) & (count > 0)
+                keep = np.flatnonzero(likely)
+                bits = simhashes(words, likely).ravel()
+                texts = [b" ".join(part[lines[k] : lines[k + 1]].tobytes().translate(_PLAIN_BYTES).split()).decode() for k in keep]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(hashes[keep].view(np.int64)),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(keep) + 1, dtype=np.int32) * SIMHASH_WORDS), pa.array(bits.view(np.int64))),
+                        pa.array(np.where(count[keep] > FEW_WORDS, *REACH[::-1]).astype(np.int32)),
+                        pa.array(plain_lengths(part, words, count)[keep].astype(np.int32)),
+                        pa.array(texts, pa.string()),
+                    ],
+                    ["item", "bits", "reach", "full", "text"],
+                )
 
-    found = docs.select(text_col).mapInArrow(pick, "hash long, body string")
-    return found.groupBy("hash").agg(F.min("body").alias("body")).join(wanted, "hash", "left_semi")
+    found = docs.select(text_col).mapInArrow(pick, "item long, bits array<long>, reach int, full int, text string")
+    return found.join(wanted, "item", "left_semi").dropDuplicates(["item"]).withColumn("text", F.lower("text"))
 
 
 def _equal_start(a: str, b: str) -> int:
@@ -319,48 +324,118 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return distance <= limit
 
 
-def _plain_texts(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
-    """``hash, body``: the text that is compared for each line hash in ``wanted``."""
-    plain = F.translate(F.trim(F.regexp_replace(F.lower("body"), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")), "123456789", "000000000")
-    return _texts_of(docs, wanted, text_col).select("hash", plain.alias("body")).checkpoint()
+def _different_parts(a: str, b: str) -> tuple[str, str]:
+    """Two texts without the beginning and the end that they have in common."""
+    start = _equal_start(a, b)
+    a, b = a[start:][::-1], b[start:][::-1]
+    start = _equal_start(a, b)
+    return a[start:][::-1], b[start:][::-1]
+
 
+def enough_edits(a: str, b: str) -> int:
+    """A number of edits that surely turns ``a`` into ``b``, often close to the least: texts are split at passages they share."""
+    a, b = _different_parts(a, b)
+    for place in (2, 1, 3) if min(len(a), len(b)) > 2 * SHARED else ():
+        at = len(a) * place // 4
+        found = b.find(a[at : at + SHARED], max(0, at - len(a) // 4), at + len(a) // 4 + SHARED)
+        if found >= 0:
+            return enough_edits(a[:at], b[:found]) + enough_edits(a[at:], b[found:])
+    return max(len(a), len(b))
 
-def _similar(a: str, b: str, similarity: float) -> bool:
-    return within_edits(a, b, int((1 - similarity) * max(len(a), len(b)) + 1e-9))
 
+def _edits_of_many(ones: list[str], others: list[str]) -> np.ndarray:
+    """Edit distance of each two texts, none of them empty.
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, similarity: float, text_col: str) -> DataFrame:
-    """Groups ``one, other`` of the pairs of line hashes whose texts are nearly the same."""
+    As in ``within_edits``, a column is held as bits, but 64 to a block.  Each step
+    moves every block of every pair on by one column; a block is one column behind
+    the block above, whose last step it needs.
+    """
+    height, width = (np.array(list(map(len, texts))) for texts in (ones, others))
+    high = -(-height // 64)
+    top = np.cumsum(high) - high
+    letters = np.frombuffer("".join(ones + others).encode("utf-32-le"), np.uint32)
+    known = np.zeros(letters.max() + 1, np.int64)
+    known[letters] = 1
+    known = np.cumsum(known)  # 0 is left for places before a text
+    kinds, letters = known[-1] + 1, known[letters]
+    pattern, text = letters[: height.sum()], letters[height.sum() :]
+    place = np.arange(len(pattern)) - np.repeat(np.cumsum(height) - height, height)
+    places = np.zeros(high.sum() * kinds, np.uint64)
+    np.add.at(places, (np.repeat(top, height) + place // 64) * kinds + pattern, np.uint64(1) << (place % 64).astype(np.uint64))
+
+    begin = np.cumsum(high + width) - width
+    padded = np.zeros((high + width).sum(), np.int64)
+    padded[np.arange(len(text)) + np.repeat(begin - (np.cumsum(width) - width), width)] = text
+    depth = np.arange(high.sum()) - np.repeat(top, high)
+    at, row = np.repeat(begin, high) - depth, np.arange(high.sum()) * kinds
+    bottom, last, one = top + high - 1, ((height - 1) % 64).astype(np.uint64), np.uint64(1)
+    up, down = np.full(high.sum(), ~np.uint64(0)), np.zeros(high.sum(), np.uint64)
+    more, less = np.zeros((2, high.sum() + 1), np.uint64)
+    distance = height.copy()
+    for step in range((width + high).max() - 1):
+        more[top], less[top] = 1, 0
+        same = places[row + padded[np.minimum(at + step, len(padded) - 1)]]
+        either = same | down
+        same |= less[:-1]
+        diagonal = (((same & up) + up) ^ up) | same
+        right_up, right_down = down | ~(diagonal | up), up & diagonal
+        change = (right_up[bottom] >> last & one).astype(np.int64) - (right_down[bottom] >> last & one).astype(np.int64)
+        distance += np.where(step < width + high - 1, change, 0)
+        shifted_up, shifted_down = right_up << one | more[:-1], right_down << one | less[:-1]
+        more[1:], less[1:] = right_up >> np.uint64(63), right_down >> np.uint64(63)
+        up, down = shifted_down | ~(either | shifted_up), shifted_up & either
+    return distance
+
+
+def all_similar(ones: list[str], others: list[str], similarity: float) -> np.ndarray:
+    """For each two texts, whether their edit similarity is at least ``similarity``."""
+    limits = [int((1 - similarity) * max(len(a), len(b)) + 1e-9) for a, b in zip(ones, others)]
+    alike, left = np.zeros(len(ones), bool), []
+    for k, (a, b, limit) in enumerate(zip(ones, others, limits)):
+        b, a = sorted(_different_parts(a, b), key=len)
+        if len(a) - len(b) > limit or enough_edits(a, b) <= limit:
+            alike[k] = len(a) - len(b) <= limit
+        elif len(a) > LONG_TEXT:
+            alike[k] = within_edits(a, b, limit)
+        else:
+            left.append((len(a), k, a, b))
+    left.sort()
+    while left:
+        many = max(1, LONG_TEXT * 64 // left[-1][0])
+        left, some = left[:-many], left[-many:]
+        _, at, those, these = map(list, zip(*some))
+        if len(some) < FEW_TEXTS:
+            alike[at] = [within_edits(a, b, limits[k]) for k, a, b in zip(at, those, these)]
+        else:
+            alike[at] = _edits_of_many(those, these) <= np.array(limits)[at]
+    return alike
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Groups ``one, other`` of the pairs of items whose texts are nearly the same."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            close = []
-            for one, other in zip(batch.column(2), batch.column(3)):  # one pair of texts in memory at a time
-                close.append(_similar(one.as_py(), other.as_py(), similarity))
-            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close, pa.bool_()))
-
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().checkpoint()
-    texts = _plain_texts(docs, wanted, text_col)
+            close = all_similar(batch.column(2).to_pylist(), batch.column(3).to_pylist(), similarity)
+            yield pa.RecordBatch.from_arrays(batch.columns[:2], ["one", "other"]).filter(pa.array(close))
 
-    def body(name: str) -> DataFrame:
-        return texts.select(F.col("hash").alias(name), F.col("body").alias(f"body_{name}"))
+    def text(name: str) -> DataFrame:
+        return texts.select(F.col("item").alias(name), F.col("text").alias(f"text_{name}"))
 
-    both = join_spreading_hot_keys(pairs, body("b"), "b").join(body("a"), "a")
+    both = join_spreading_hot_keys(pairs, text("b"), "b").join(text("a"), "a")
     # Spread by pair: long lines take longest, and equal ends would bring them together.
-    spread = both.select("one", "other", "body_a", "body_b").repartition("one", "other")
+    spread = both.select("one", "other", "text_a", "text_b").repartition("one", "other")
     return spread.mapInArrow(confirm, "one long, other long")
 
 
 def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: str = "text") -> DataFrame:
-    """Groups ``item, group`` of the hashes of different lines (``hash, bits, reach, full, parts``) that are nearly the same."""
-    entries = lines.select(F.explode("parts").alias("bucket"), F.col("hash").alias("item"))
-    # Most lines are alone in most buckets; a Bloom filter keeps those entries out of the join.
-    sizes = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), F.min("item").alias("hub")).filter("size > 1").checkpoint()
-    shared = join_spreading_hot_keys(maybe_in(entries, "bucket", build_filter(sizes, "bucket")), sizes, "bucket").checkpoint()
-    items = shared.select("item").distinct()
+    """Groups ``item, group`` of the hashes of different lines (``hash, parts``) that are nearly the same."""
+    # Most lines are alone in all their buckets; only the others need a SimHash and a text.
+    shared = meeting_items(lines.select(F.col("hash").alias("item"), F.col("parts").alias("buckets"))).checkpoint()
     # Each character more or less is an edit.
-    least = F.ceil(F.col("full") * F.lit(similarity) - F.lit(1e-6)).cast("int").alias("least")
-    traits = lines.select(F.col("hash").alias("item"), "bits", "reach", least, "full").join(items, "item", "left_semi").checkpoint()
+    least = F.ceil(F.col("full") * F.lit(similarity) - F.lit(1e-6)).cast("int")
+    items = _traits(docs, shared.select("item").distinct().checkpoint(), text_col).withColumn("least", least).checkpoint()
+    traits, texts = items.drop("text"), items.select("item", "text")
 
     def side(name: str) -> DataFrame:
         return traits.select(F.col("item").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in ("bits", "reach", "least", "full")])
@@ -368,12 +443,13 @@ def link_lines(docs: DataFrame, lines: DataFrame, similarity: float, text_col: s
     stars = join_spreading_hot_keys(star_pairs(shared).join(side("a"), "a"), side("b"), "b")
     differ = " + ".join(f"bit_count(bits_a[{k}] ^ bits_b[{k}])" for k in range(SIMHASH_WORDS))
     near = stars.filter(f"least_a <= full_b and least_b <= full_a and {differ} <= reach_a + reach_b").select("a", "b")
-
-    def texts_of(items: DataFrame) -> DataFrame:
-        return _plain_texts(docs, items.select(F.col("item").alias("hash")), text_col).toDF("item", "text")
-
     return link_items(
-        shared, near, traits, lambda found: _confirmed(found, docs, similarity, text_col), texts_of, lambda a, b: _similar(a, b, similarity)
+        shared,
+        near,
+        traits,
+        lambda found: _confirmed(found, texts, similarity),
+        lambda wanted: texts.join(wanted, "item", "left_semi"),
+        all_similar=lambda ones, others: all_similar(ones, others, similarity),
     )
 
 
@@ -390,25 +466,13 @@ def drop_repeated_lines(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     T.use_small_batches(docs.sparkSession)
-    distinct = (
-        _worded_lines(docs, id_col, text_col, min_words)
-        .groupBy("hash")
-        .agg(
-            F.first("bits").alias("bits"),
-            F.first("reach").alias("reach"),
-            F.first("full").alias("full"),
-            F.first("parts").alias("parts"),
-            F.count(F.lit(1)).alias("times"),
-            F.min("first").alias("first"),
-        )
-        .checkpoint()
-    )
-    groups = link_lines(docs, distinct, similarity, text_col).withColumnRenamed("item", "hash")
-    grouped = distinct.select("hash", "times", "first").join(groups, "hash", "left").withColumn("group", F.coalesce("group", "hash"))
+    lines, place = _worded_lines(docs, id_col, text_col, min_words).checkpoint(), F.struct("id", "text_hash", "line")
+    groups = link_lines(docs, lines, similarity, text_col).withColumnRenamed("item", "hash")
+    distinct = lines.groupBy("hash").agg(F.count(F.lit(1)).alias("times"), F.min(place).alias("first"))
+    grouped = distinct.join(groups, "hash", "left").filter("times > 1 or group is not null").withColumn("group", F.coalesce("group", "hash")).checkpoint()
     kept = grouped.groupBy("group").agg(F.min("first").alias("kept"), F.sum("times").alias("all")).filter(F.col("all") > 1)
     repeated = join_spreading_hot_keys(grouped.select("group", "hash"), kept.select("group", "kept"), "group").checkpoint()
-    place = F.struct("id", "text_hash", "line")
-    found = join_spreading_hot_keys(_places(docs, repeated, id_col, text_col, min_words).checkpoint(), repeated, "hash").checkpoint()
+    found = join_spreading_hot_keys(lines.drop("parts"), repeated, "hash").checkpoint()
     beside = found.select("id", "text_hash", "group", F.explode("beside").alias("_short")).select(
         "id", "text_hash", F.col("_short.line").alias("line"), F.xxhash64("group", "_short.stretch").alias("block")
     )
