@@ -11,10 +11,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crashlens.llm.candidates import link_items, shared_buckets, star_pairs
+from crashlens.llm.candidates import link_items, meeting_items, shared_buckets, star_pairs
 from crashlens.llm.decontaminate import drop_contaminated, find_contamination
 from crashlens.llm.divergence import judge_quality, text_measures
-from crashlens.llm.lines import REACH, drop_repeated_lines, line_hashes, simhashes, within_edits
+from crashlens.llm.lines import REACH, all_similar, drop_repeated_lines, line_hashes, simhashes, within_edits
 from crashlens.llm.near_duplicates import drop_near_duplicates, link_near_duplicates
 from crashlens.llm.text import text_buffer
 from crashlens.sources.storage import ensure_checkpoint_dir
@@ -280,3 +280,29 @@ def test_judged_quality(spark):
     judged = {r.doc_id: r for r in judge_quality(rows).collect()}
     assert {k: r.kept for k, r in judged.items()} == {1: True, 2: False, 3: False, 4: False, 5: False}
     assert judged[5].character_distance < 0.2  # only its words give the list away
+
+
+def test_meeting_items_in_small_batches(spark):
+    """Items with a bucket of their own, some of them twice, and every third also in one of two large buckets."""
+    rows = [(k, [k, k, -1 - k % 2] if k % 3 == 0 else [k]) for k in range(1000)] * 2
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        found = meeting_items(spark.createDataFrame(rows, "item long, buckets array<long>")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted((r.bucket, r.item) for r in found) == sorted((-1 - k % 2, k) for k in range(0, 1000, 3))
+    assert len({(r.bucket, r.hub) for r in found}) == 2
+
+
+def test_many_texts_are_compared_as_single_ones():
+    draw = random.Random(6)
+    ones = ["".join(draw.choices("abcé漢 ", k=draw.randint(0, 150))) for _ in range(200)]
+    others = []
+    for one in ones:
+        other = list(one)
+        for _ in range(draw.randint(0, len(one) // 3)):
+            other[draw.randrange(len(other))] = draw.choice(["", "a", "xy"])
+        others.append("".join(other))
+    expected = [edits(a, b) <= int(0.2 * max(len(a), len(b)) + 1e-9) for a, b in zip(ones, others)]
+    assert 20 < sum(expected) < 180
+    assert all_similar(ones, others, 0.8).tolist() == expected
